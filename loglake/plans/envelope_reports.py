@@ -272,7 +272,9 @@ def late_record_report(spark: SparkSession, root: str, limit_seconds: float = 36
     )
 
 
-def _compact_table(spark: SparkSession, root: str, *extra) -> DataFrame:
+def compact_table(spark: SparkSession, root: str, *extra) -> DataFrame:
+    """Rows of the compact log table (one per valid distinct position),
+    optionally with ``extra`` columns of the decoded row."""
     return _distinct(_compact_with(inputs.decoded_envelopes(spark, root), *extra))
 
 
@@ -315,7 +317,7 @@ def compaction_size_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 def restore_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
     """Which compact fields restore to the payload text, per compact row."""
-    rows = _compact_table(
+    rows = compact_table(
         spark,
         root,
         _p("user_id").alias("_uid"),
@@ -352,7 +354,7 @@ def serialize_columns(df: DataFrame) -> DataFrame:
 
 
 def serialize_payload(spark: SparkSession, root: str) -> DataFrame:
-    return serialize_columns(_compact_table(spark, root))
+    return serialize_columns(compact_table(spark, root))
 
 
 def encrypt_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -381,12 +383,12 @@ def hourly_activity_counts_of(compact: DataFrame) -> DataFrame:
 
 
 def hourly_activity_counts(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_activity_counts_of(_compact_table(spark, root))
+    return hourly_activity_counts_of(compact_table(spark, root))
 
 
 def distinct_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct compact user ids and records per event hour."""
-    compact = _compact_table(spark, root)
+    compact = compact_table(spark, root)
     keyed = compact.select(
         fields.event_hour(F.col("year"), F.col("month"), F.col("day"), F.col("hour")).alias("event_hour"), "user_id"
     )
