@@ -14,10 +14,21 @@ from pyspark.sql import functions as F
 
 from loglake.functions import fields
 
-BY_BATCH = Window.partitionBy("batch_id")
-IN_ORDER = Window.partitionBy("batch_id").orderBy("pos")
-UP_TO_HERE = IN_ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-BEFORE_HERE = IN_ORDER.rowsBetween(Window.unboundedPreceding, -1)
+
+def by_batch():
+    return Window.partitionBy("batch_id")
+
+
+def in_order():
+    return Window.partitionBy("batch_id").orderBy("pos")
+
+
+def up_to_here():
+    return in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before_here():
+    return in_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def run_numbers(df: DataFrame, key: Column, name: str = "segment_no") -> DataFrame:
@@ -28,12 +39,12 @@ def run_numbers(df: DataFrame, key: Column, name: str = "segment_no") -> DataFra
     """
     with_key = df.withColumn("_run_key", key)
     changed = F.when(
-        F.lag("_run_key").over(IN_ORDER).isNull()
-        | (F.lag("_run_key").over(IN_ORDER) == F.col("_run_key")),
+        F.lag("_run_key").over(in_order()).isNull()
+        | (F.lag("_run_key").over(in_order()) == F.col("_run_key")),
         F.lit(0),
     ).otherwise(F.lit(1))
     flagged = with_key.withColumn("_changed", changed)
-    numbered = flagged.withColumn(name, F.sum("_changed").over(UP_TO_HERE).cast("int"))
+    numbered = flagged.withColumn(name, F.sum("_changed").over(up_to_here()).cast("int"))
     return numbered.drop("_run_key", "_changed")
 
 
@@ -46,7 +57,7 @@ def head_slices(df: DataFrame, hour: Column, time_known: Column | None = None) -
     """
     known = hour.isNotNull() if time_known is None else time_known
     with_hour = df.withColumn("_hour", hour).withColumn("_known", known)
-    anchor = F.min_by("_hour", F.when(F.col("_known"), F.col("pos"))).over(BY_BATCH)
+    anchor = F.min_by("_hour", F.when(F.col("_known"), F.col("pos"))).over(by_batch())
     labelled = with_hour.withColumn(
         "slice",
         F.when(~F.col("_known"), F.lit(None).cast("string"))
@@ -58,7 +69,7 @@ def head_slices(df: DataFrame, hour: Column, time_known: Column | None = None) -
 
 def first_rows(df: DataFrame) -> DataFrame:
     """The row with the smallest ``pos`` of every batch."""
-    ranked = df.withColumn("_rank", F.row_number().over(IN_ORDER))
+    ranked = df.withColumn("_rank", F.row_number().over(in_order()))
     return ranked.where("_rank = 1").drop("_rank")
 
 

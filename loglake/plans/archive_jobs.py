@@ -323,3 +323,13 @@ def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None)
     return spark.read.parquet(f"{out}/elements").select(
         "archive_name", "pos", "recordId", "ArrivalTimeStamp", "rekeyed", "data"
     )
+
+
+# SQL that states the same report over archives (DuckDB dialect).
+ARCHIVE_VERSION_SQL = """
+SELECT archive_path, max(archive_name) AS archive_name, count(*) AS n_versions,
+       min(stored_at) AS first_stored, max(stored_at) AS last_stored,
+       arg_max(object_id, (stored_at, object_id)) AS latest_object_id,
+       count(DISTINCT body) = 1 AS same_body
+FROM archives GROUP BY archive_path HAVING count(*) >= 2
+"""

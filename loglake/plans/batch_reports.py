@@ -93,3 +93,63 @@ def duplicate_envelope_report(spark: SparkSession, root: str) -> DataFrame:
         "last_batch",
         ((F.col("_n_data") == F.col("n_copies")) & (F.col("_n_tokens") == 1)).alias("same_token"),
     )
+
+
+# SQL that states the same results over the raw tables (DuckDB dialect);
+# tests compare the Spark jobs with it.
+
+DROP_ENVELOPE_SQL = """
+SELECT batch_id, pos, landed_at, data FROM envelopes
+"""
+
+BATCH_HEAD_ROWS_SQL = """
+SELECT batch_id, pos, landed_at, recordId, ArrivalTimeStamp, data
+FROM (SELECT DISTINCT * FROM envelopes)
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY pos) = 1
+"""
+
+FIXED_SIZE_CHUNKS_SQL = """
+SELECT batch_id, CAST(pos // 100 AS INTEGER) AS chunk_no, count(DISTINCT pos) AS n_rows,
+       min(pos) AS first_pos, max(pos) AS last_pos
+FROM envelopes GROUP BY 1, 2
+"""
+
+BATCH_INTEGRITY_SQL = """
+SELECT batch_id, count(*) AS n_rows, count(DISTINCT pos) AS n_positions,
+       count(*) - count(DISTINCT pos) AS n_repeated, max(pos) AS max_pos,
+       max(pos) + 1 - count(DISTINCT pos) AS n_missing, count(DISTINCT pos) > 100 AS oversize,
+       min(ArrivalTimeStamp) AS first_arrival, max(ArrivalTimeStamp) AS last_arrival,
+       max(landed_at) AS landed_at,
+       epoch_us(max(landed_at)) / 1e6 - max(ArrivalTimeStamp) AS landing_delay
+FROM envelopes GROUP BY batch_id
+"""
+
+DUPLICATE_ENVELOPES_SQL = """
+WITH copies AS (SELECT DISTINCT batch_id, pos, recordId, data FROM envelopes WHERE recordId IS NOT NULL)
+SELECT recordId, count(*) AS n_copies, count(DISTINCT batch_id) AS n_batches,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       count(data) = count(*) AND count(DISTINCT data) = 1 AS same_token
+FROM copies GROUP BY recordId HAVING count(*) >= 2
+"""
+
+ARRIVAL_MINUTE_LABELS_SQL = """
+SELECT DISTINCT batch_id, pos, ArrivalTimeStamp,
+       strftime(make_timestamp(CAST(floor(ArrivalTimeStamp) AS BIGINT) * 1000000), '%y%m%d%H%M') AS label
+FROM envelopes
+"""
+
+BATCH_ARRIVAL_RANGES_SQL = """
+WITH per_batch AS (
+  SELECT batch_id,
+         arg_min(ArrivalTimeStamp, pos) FILTER (WHERE ArrivalTimeStamp IS NOT NULL) AS first_at,
+         arg_max(ArrivalTimeStamp, pos) FILTER (WHERE ArrivalTimeStamp IS NOT NULL) AS last_at,
+         count(DISTINCT pos) AS n_rows
+  FROM envelopes GROUP BY batch_id)
+SELECT batch_id,
+       strftime(make_timestamp(CAST(floor(first_at) AS BIGINT) * 1000000), '%y%m%d%H%M') AS first_label,
+       strftime(make_timestamp(CAST(floor(last_at) AS BIGINT) * 1000000), '%y%m%d%H%M') AS last_label,
+       strftime(make_timestamp(CAST(floor(first_at) AS BIGINT) * 1000000), '%y%m%d%H%M') || '-' ||
+       strftime(make_timestamp(CAST(floor(last_at) AS BIGINT) * 1000000), '%y%m%d%H%M') AS name,
+       n_rows
+FROM per_batch
+"""

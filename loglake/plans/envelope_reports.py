@@ -259,7 +259,7 @@ def late_record_report(spark: SparkSession, root: str, limit_seconds: float = 36
     """Records whose event time is more than ``limit_seconds`` before arrival."""
     rows = _timed_rows(spark, root)
     hour = F.date_trunc("hour", F.col("event_time"))
-    earlier_max = F.max(hour).over(batching.BEFORE_HERE)
+    earlier_max = F.max(hour).over(batching.before_here())
     flagged = rows.withColumn("hour_returned", F.coalesce(earlier_max > hour, F.lit(False)))
     late = flagged.where(F.col("ArrivalTimeStamp").isNotNull()).withColumn("lag_seconds", _lag())
     return late.where(F.col("lag_seconds") > F.lit(limit_seconds)).select(

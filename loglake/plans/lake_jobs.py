@@ -212,8 +212,8 @@ def with_arrival_ranges(envelopes: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct envelopes with their batch's ``first-last`` arrival minute name."""
     rows = decode.distinct_positions(envelopes)
     timed = F.when(F.col("ArrivalTimeStamp").isNotNull(), F.col("pos"))
-    first = F.min_by("ArrivalTimeStamp", timed).over(batching.BY_BATCH)
-    last = F.max_by("ArrivalTimeStamp", timed).over(batching.BY_BATCH)
+    first = F.min_by("ArrivalTimeStamp", timed).over(batching.by_batch())
+    last = F.max_by("ArrivalTimeStamp", timed).over(batching.by_batch())
     name = F.concat_ws("-", fields.minute_label(first, tz), fields.minute_label(last, tz))
     return rows.withColumn("arrival_range", F.when(first.isNotNull(), name)).select(*RAW_COLUMNS)
 
@@ -346,3 +346,23 @@ def gzip_archive_sink(spark: SparkSession, root: str) -> DataFrame:
     rows = archive_rows(inputs.table(spark, root, "envelopes"), inputs.keys(spark, root))
     write_archives(rows, f"{out}/archives")
     return read_archives(spark, f"{out}/archives").select(*SINK_COLUMNS)
+
+
+# SQL that states the same published rows over lake_rows (DuckDB dialect).
+
+LAKE_PUBLISH_SQL = """
+SELECT range_name, '20' || substr(inDate, 1, 2) AS year, substr(inDate, 3, 2) AS month,
+       substr(inDate, 5, 2) AS day, substr(inDate, 7, 2) AS hour,
+       user_id, record_id, activity, url, method, name, inDate, detail
+FROM lake_rows
+"""
+
+LAKE_DEDUP_SQL = """
+SELECT record_id, range_name, n_copies, user_id, activity, url, method, name, inDate, detail,
+       '20' || substr(inDate, 1, 2) AS year, substr(inDate, 3, 2) AS month,
+       substr(inDate, 5, 2) AS day, substr(inDate, 7, 2) AS hour
+FROM (SELECT *, count(*) OVER (PARTITION BY record_id) AS n_copies FROM lake_rows WHERE record_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY range_name, user_id NULLS FIRST,
+  activity NULLS FIRST, url NULLS FIRST, method NULLS FIRST, name NULLS FIRST, inDate NULLS FIRST,
+  detail NULLS FIRST) = 1
+"""

@@ -249,3 +249,163 @@ def deduplicated_lake(lake: DataFrame) -> DataFrame:
     return best.select(
         "record_id", "range_name", "n_copies", *lake_ops.COPY_ORDER, *fields.hour_columns(F.col("inDate"))
     )
+
+
+# SQL that states the same results over lake_rows (DuckDB dialect); tests
+# compare the Spark jobs with it.  A real compact time is 12 digits that
+# parse as yyyyMMddHHmmss after the century 20.
+
+_EVENT_TIME = "(CASE WHEN regexp_full_match(inDate, '[0-9]{12}') THEN try_strptime('20' || inDate, '%Y%m%d%H%M%S') END)"
+_ACTIVITY = "lower(regexp_replace(activity, '^\\s+|\\s+$', '', 'g'))"
+_COUNTED = """
+  SELECT * FROM lake_rows WHERE record_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY range_name, user_id NULLS FIRST,
+    activity NULLS FIRST, url NULLS FIRST, method NULLS FIRST, name NULLS FIRST, inDate NULLS FIRST,
+    detail NULLS FIRST) = 1
+  UNION ALL SELECT * FROM lake_rows WHERE record_id IS NULL
+"""
+
+DECODE_METHODS_SQL = """
+SELECT method, CASE method WHEN 1 THEN 'GET' WHEN 2 THEN 'POST' END AS verb, count(*) AS n_rows
+FROM lake_rows GROUP BY method
+"""
+
+DECODE_URL_PATHS_SQL = """
+WITH u AS (SELECT url, count(*) AS n_rows FROM lake_rows GROUP BY url),
+p AS (SELECT url, n_rows, list_filter(string_split(url, '/'), lambda x: x <> '') AS parts FROM u)
+SELECT url,
+       CASE WHEN url IS NULL THEN NULL
+            WHEN len(list_filter(parts, lambda x: x NOT IN ('0', '1', '2', '3', '4', '5'))) > 0 THEN NULL
+            ELSE array_to_string(list_transform(parts, lambda x: CASE x WHEN '0' THEN 'api' WHEN '1' THEN 'users'
+                 WHEN '2' THEN 'products' WHEN '3' THEN 'data' WHEN '4' THEN 'product' ELSE 'log' END), '/')
+       END AS path,
+       n_rows
+FROM p
+"""
+
+RESTORE_TIMES_SQL = """
+SELECT DISTINCT inDate,
+       '20' || substr(inDate, 1, 2) || '-' || substr(inDate, 3, 2) || '-' || substr(inDate, 5, 2) || 'T' ||
+       substr(inDate, 7, 2) || ':' || substr(inDate, 9, 2) || ':' || substr(inDate, 11, 2) || '.' ||
+       substr(inDate, 13) || 'Z' AS restored
+FROM lake_rows
+"""
+
+PARSE_COMPACT_TIMES_SQL = f"""
+SELECT inDate, {_EVENT_TIME} AS dt, hour({_EVENT_TIME}) AS hour
+FROM (SELECT DISTINCT inDate FROM lake_rows)
+"""
+
+HOUR_PARTITION_PATH_SQL = """
+SELECT range_name, record_id, inDate, '20' || substr(inDate, 1, 2) AS year, substr(inDate, 3, 2) AS month,
+       substr(inDate, 5, 2) AS day, substr(inDate, 7, 2) AS hour,
+       'data/20' || substr(inDate, 1, 2) || '/' || substr(inDate, 3, 2) || '/' || substr(inDate, 5, 2) || '/' ||
+       substr(inDate, 7, 2) || '/' || range_name AS path
+FROM lake_rows
+"""
+
+MISFILED_LAKE_ROWS_SQL = """
+SELECT range_name, year, month, day, hour, count(*) AS n_rows,
+       sum(CASE WHEN coalesce(('20' || substr(inDate, 1, 2)) || substr(inDate, 3, 2) || substr(inDate, 5, 2)
+            || substr(inDate, 7, 2) <> year || month || day || hour, true) THEN 1 ELSE 0 END) AS n_misfiled,
+       count(DISTINCT ('20' || substr(inDate, 1, 2), substr(inDate, 3, 2), substr(inDate, 5, 2),
+                       substr(inDate, 7, 2))) AS n_hours
+FROM lake_rows GROUP BY range_name, year, month, day, hour
+"""
+
+METHOD_MIX_SQL = f"""
+SELECT {_ACTIVITY} AS activity,
+       sum(CASE WHEN method = 1 THEN 1 ELSE 0 END) AS n_get,
+       sum(CASE WHEN method = 2 THEN 1 ELSE 0 END) AS n_post,
+       sum(CASE WHEN method IS NULL OR method NOT IN (1, 2) THEN 1 ELSE 0 END) AS n_other,
+       count(*) AS n_rows
+FROM lake_rows GROUP BY 1
+"""
+
+TOP_PATHS_PER_DAY_SQL = f"""
+WITH c AS (SELECT CAST({_EVENT_TIME} AS DATE) AS event_day, url, count(*) AS n_rows
+           FROM lake_rows WHERE {_EVENT_TIME} IS NOT NULL GROUP BY 1, 2)
+SELECT event_day, CAST(row_number() OVER (PARTITION BY event_day ORDER BY n_rows DESC, url ASC NULLS LAST)
+       AS INTEGER) AS rank, url, n_rows
+FROM c QUALIFY rank <= 5
+"""
+
+TOP_USERS_SQL = """
+WITH r AS (SELECT DISTINCT user_id, record_id FROM lake_rows WHERE record_id IS NOT NULL),
+u AS (SELECT user_id, count(*) AS n_records FROM r GROUP BY user_id),
+t AS (SELECT count(DISTINCT record_id) AS total FROM lake_rows WHERE record_id IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, user_id ASC NULLS LAST) AS INTEGER) AS rank,
+       user_id, n_records, n_records / total AS share
+FROM u, t QUALIFY rank <= 10
+"""
+
+HOUR_COVERAGE_GAPS_SQL = f"""
+WITH h AS (SELECT DISTINCT date_trunc('hour', {_EVENT_TIME}) AS h FROM lake_rows WHERE {_EVENT_TIME} IS NOT NULL),
+s AS (SELECT min(h) AS lo, max(h) AS hi FROM h),
+g AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS gap_hour FROM s),
+e AS (SELECT gap_hour FROM g WHERE gap_hour NOT IN (SELECT h FROM h)),
+f AS (SELECT gap_hour, CASE WHEN lag(gap_hour) OVER (ORDER BY gap_hour) = gap_hour - INTERVAL 1 HOUR
+                            THEN 0 ELSE 1 END AS start FROM e)
+SELECT gap_hour, CAST(sum(start) OVER (ORDER BY gap_hour) AS INTEGER) AS gap_no FROM f
+"""
+
+USER_HOURLY_ACTIVITY_SQL = f"""
+WITH c AS ({_COUNTED})
+SELECT user_id, date_trunc('hour', {_EVENT_TIME}) AS event_hour, count(*) AS n_records,
+       count(DISTINCT {_ACTIVITY}) AS n_activities, min(inDate) AS first_time, max(inDate) AS last_time
+FROM c WHERE {_EVENT_TIME} IS NOT NULL GROUP BY 1, 2
+"""
+
+USER_SESSIONS_SQL = f"""
+WITH c AS ({_COUNTED}),
+t AS (SELECT user_id, url, {_EVENT_TIME} AS t FROM c WHERE {_EVENT_TIME} IS NOT NULL),
+d AS (SELECT DISTINCT user_id, t FROM t),
+s AS (SELECT user_id, t, CASE WHEN lag(t) OVER w IS NULL OR epoch(t) - epoch(lag(t) OVER w) > 1800
+                              THEN 1 ELSE 0 END AS start
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+n AS (SELECT user_id, t, CAST(sum(start) OVER (PARTITION BY user_id ORDER BY t) AS INTEGER) AS session_no FROM s)
+SELECT t.user_id, n.session_no, min(t.t) AS start_time, max(t.t) AS end_time, count(*) AS n_records,
+       count(DISTINCT t.url) AS n_paths
+FROM t JOIN n ON t.user_id = n.user_id AND t.t = n.t GROUP BY 1, 2
+"""
+
+RESTORE_USER_IDS_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM lake_rows),
+h AS (SELECT user_id,
+             CASE WHEN regexp_full_match(user_id, '[A-Za-z0-9_-]{44}') THEN
+               from_base64(translate(substr(user_id, 1, 22), '-_', '+/') || '==') END AS a,
+             CASE WHEN regexp_full_match(user_id, '[A-Za-z0-9_-]{44}') THEN
+               from_base64(translate(substr(user_id, 23, 22), '-_', '+/') || '==') END AS b
+      FROM u)
+SELECT user_id,
+       CASE WHEN translate(to_base64(a), '+/=', '-_') = substr(user_id, 1, 22)
+             AND translate(to_base64(b), '+/=', '-_') = substr(user_id, 23, 22)
+            THEN lower(hex(a) || hex(b)) END AS restored
+FROM h
+"""
+
+RESTORE_LAKE_RECORDS_SQL = """
+WITH p AS (SELECT *, list_filter(string_split(url, '/'), lambda x: x <> '') AS parts,
+             CASE WHEN regexp_full_match(user_id, '[A-Za-z0-9_-]{44}') THEN
+               from_base64(translate(substr(user_id, 1, 22), '-_', '+/') || '==') END AS a,
+             CASE WHEN regexp_full_match(user_id, '[A-Za-z0-9_-]{44}') THEN
+               from_base64(translate(substr(user_id, 23, 22), '-_', '+/') || '==') END AS b
+           FROM lake_rows)
+SELECT range_name,
+       CASE WHEN translate(to_base64(a), '+/=', '-_') = substr(user_id, 1, 22)
+             AND translate(to_base64(b), '+/=', '-_') = substr(user_id, 23, 22)
+            THEN lower(hex(a) || hex(b)) END AS user_id,
+       record_id, activity,
+       CASE WHEN url IS NULL THEN NULL
+            WHEN len(list_filter(parts, lambda x: x NOT IN ('0', '1', '2', '3', '4', '5'))) > 0 THEN NULL
+            ELSE array_to_string(list_transform(parts, lambda x: CASE x WHEN '0' THEN 'api' WHEN '1' THEN 'users'
+                 WHEN '2' THEN 'products' WHEN '3' THEN 'data' WHEN '4' THEN 'product' ELSE 'log' END), '/')
+       END AS url,
+       CASE method WHEN 1 THEN 'GET' WHEN 2 THEN 'POST' END AS method,
+       name,
+       '20' || substr(inDate, 1, 2) || '-' || substr(inDate, 3, 2) || '-' || substr(inDate, 5, 2) || 'T' ||
+       substr(inDate, 7, 2) || ':' || substr(inDate, 9, 2) || ':' || substr(inDate, 11, 2) || '.' ||
+       substr(inDate, 13) || 'Z' AS inDate,
+       detail
+FROM p
+"""
