@@ -126,7 +126,8 @@ def seal_token(plaintext: Column, key: bytes, iv: Column | None = None, at: Colu
     """Encrypt a binary column into a fresh Fernet token under ``key``.
 
     Each row gets its own random IV from ``aes_encrypt`` unless ``iv`` is
-    given (tests only).  ``at`` is the token time, by default the time of
+    given (tests only); either way ``aes_encrypt`` returns the IV followed by
+    the ciphertext, which is exactly the middle of a token.  ``at`` is the token time, by default the time of
     the query.  The ciphertext is bound once through a lambda so that the
     HMAC signs exactly the bytes that end up in the token.
     """
@@ -134,7 +135,7 @@ def seal_token(plaintext: Column, key: bytes, iv: Column | None = None, at: Colu
     if iv is None:
         cipher = F.aes_encrypt(plaintext, enc_key, F.lit("CBC"), F.lit("PKCS"))
     else:
-        cipher = F.concat(iv, F.aes_encrypt(plaintext, enc_key, F.lit("CBC"), F.lit("PKCS"), iv))
+        cipher = F.aes_encrypt(plaintext, enc_key, F.lit("CBC"), F.lit("PKCS"), iv)
     seconds = F.unix_seconds(F.current_timestamp()) if at is None else at.cast("bigint")
     header = F.concat(F.lit(VERSION), F.unhex(F.lpad(F.hex(seconds), 16, "0")))
     sign_key = key[:16]
