@@ -12,12 +12,18 @@ from __future__ import annotations
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors run these helpers without the package installed: they travel
+# with the task, pickled by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _as_json(text: str | None, want: type) -> str | None:
     if text is None:

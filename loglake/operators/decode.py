@@ -55,10 +55,24 @@ def parse_payloads(df: DataFrame, text_col: str = "plaintext") -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Decoding costs far more CPU per byte than reading, so a store held in a
+    few large row groups would otherwise be decoded by a few tasks.  A large
+    store is read as many more partitions than cores and is left as it is:
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_envelopes(df: DataFrame, keys: Sequence[bytes]) -> DataFrame:
     """Open and parse every envelope: see :func:`open_envelopes` and
     :func:`parse_payloads`."""
-    return parse_payloads(open_envelopes(df, keys))
+    return parse_payloads(open_envelopes(spread_small_input(df), keys))
 
 
 def payload_field(name: str) -> Column:

@@ -11,16 +11,22 @@ connection) and no body, so it is logged instead of lost.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from loglake.sources.envelope_arrays import json_arrays
 
+# Executors run the reader without the package installed: it travels with
+# the task, pickled by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SOURCE_NAME = "loglake_http"
 RESPONSE_SCHEMA = "endpoint STRING, request_no INT, status INT, body STRING"
 
