@@ -79,12 +79,12 @@ def token_bytes(token: Column) -> Column:
 def open_bytes(raw: Column, keys: Sequence[bytes]) -> Column:
     """Authenticate and decrypt the decoded bytes of a token under any of ``keys``.
 
-    Returns ``struct<valid boolean, plaintext binary, token_time timestamp>``.
-    ``valid`` is false for null or malformed bytes, a wrong version byte, a
-    length that is not whole cipher blocks, an HMAC that matches no key, or
-    bad PKCS#7 padding.  The token time is not checked against any clock
-    (no expiry).  ``raw`` should be a plain column (see :func:`token_bytes`),
-    since it is referenced several times.
+    Returns the plaintext bytes, or null when the bytes are null or
+    malformed, the version byte is wrong, the length is not whole cipher
+    blocks, the HMAC matches no key, or the PKCS#7 padding is bad.  The
+    token time is not checked against any clock (no expiry).  ``raw``
+    should be a plain column (see :func:`token_bytes`), since it is
+    referenced several times.
     """
     if not keys:
         raise ValueError("at least one key is needed")
@@ -104,17 +104,16 @@ def open_bytes(raw: Column, keys: Sequence[bytes]) -> Column:
             F.try_aes_decrypt(iv_and_cipher, F.lit(key[16:]), F.lit("CBC"), F.lit("PKCS")),
         )
         plain = attempt if plain is None else F.coalesce(plain, attempt)
-    plain = F.when(shape_ok, plain)
+    return F.when(shape_ok, plain)
+
+
+def token_time(raw: Column, plain: Column) -> Column:
+    """The token's 8-byte big-endian time as a UTC timestamp, for opened tokens."""
     seconds = F.conv(F.hex(raw.substr(F.lit(2), F.lit(8))), 16, 10).try_cast("decimal(20,0)")
-    token_time = F.when(
+    return F.when(
         plain.isNotNull() & (seconds <= MAX_EPOCH_SECONDS),
         F.timestamp_seconds(seconds.cast("bigint")),
     )
-    return F.struct(
-        plain.isNotNull().alias("valid"),
-        plain.alias("plaintext"),
-        token_time.alias("token_time"),
-    )
 
 
 def _urlsafe_b64(binary: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loglake import schemas
 from loglake.functions import fields
-from loglake.functions.fernet import open_bytes, token_bytes
+from loglake.functions.fernet import open_bytes, token_bytes, token_time
 from loglake.functions.literal import json_object_text
 
 # Quarantine reasons, in the order the checks are applied.
@@ -38,10 +38,16 @@ def open_envelopes(df: DataFrame, keys: Sequence[bytes], data_col: str = "data")
     padding is sound; the plaintext is null otherwise.
     """
     with_bytes = _materialise(df, token_bytes(F.col(data_col)).alias("_token_bytes"))
-    opened = with_bytes.select("*", F.inline(F.array(open_bytes(F.col("_token_bytes"), keys))))
-    opened = opened.drop("_token_bytes").withColumnRenamed("plaintext", "plain_bytes")
-    # Bytes that are not UTF-8 cannot be read as text; keep them null.
-    return opened.withColumn("plaintext", F.try_validate_utf8(F.col("plain_bytes").cast("string")))
+    opened = _materialise(with_bytes, open_bytes(F.col("_token_bytes"), keys).alias("plain_bytes"))
+    plain = F.col("plain_bytes")
+    return opened.select(
+        *[c for c in opened.columns if c not in ("_token_bytes", "plain_bytes")],
+        plain.isNotNull().alias("valid"),
+        plain,
+        # Bytes that are not UTF-8 cannot be read as text; keep them null.
+        F.try_validate_utf8(plain.cast("string")).alias("plaintext"),
+        token_time(F.col("_token_bytes"), plain).alias("token_time"),
+    )
 
 
 def parse_payloads(df: DataFrame, text_col: str = "plaintext") -> DataFrame:

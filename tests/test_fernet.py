@@ -8,7 +8,7 @@ import hmac
 import pytest
 from pyspark.sql import functions as F
 
-from loglake.functions.fernet import open_bytes, seal_token, token_bytes, token_length
+from loglake.functions.fernet import open_bytes, seal_token, token_bytes, token_length, token_time
 
 # Test key: the bytes 0 to 31; it guards nothing.
 KEY = bytes(range(32))
@@ -20,7 +20,12 @@ KNOWN = "gAAAAABkFHRFHx4dHBsaGRgXFhUUExIREF9FwyYl5tqzn-CKM6a6ZXCTMSOS9B3IPUQTv_x
 def _open(spark, tokens, keys=(KEY,)):
     df = spark.createDataFrame([(t,) for t in tokens], "data string")
     raw = df.select("data", token_bytes(F.col("data")).alias("raw"))
-    return [r.o for r in raw.select(open_bytes(F.col("raw"), list(keys)).alias("o")).collect()]
+    opened = raw.select("raw", open_bytes(F.col("raw"), list(keys)).alias("plaintext"))
+    rows = opened.select(
+        F.col("plaintext").isNotNull().alias("valid"), "plaintext",
+        token_time(F.col("raw"), F.col("plaintext")).alias("token_time"),
+    ).collect()
+    return rows
 
 
 def test_known_token_opens(spark):
