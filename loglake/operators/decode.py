@@ -27,7 +27,8 @@ from loglake.functions.literal import json_object_text
 REASONS = ["token", "payload", "user_id", "url", "inDate"]
 
 
-def _materialise(df: DataFrame, *named: Column) -> DataFrame:
+def materialise(df: DataFrame, *named: Column) -> DataFrame:
+    """Add ``named`` columns through a generator, so each is computed once."""
     return df.select("*", F.inline(F.array(F.struct(*named))))
 
 
@@ -37,8 +38,8 @@ def open_envelopes(df: DataFrame, keys: Sequence[bytes], data_col: str = "data")
     A token is valid when it authenticates under one of ``keys`` and its
     padding is sound; the plaintext is null otherwise.
     """
-    with_bytes = _materialise(df, token_bytes(F.col(data_col)).alias("_token_bytes"))
-    opened = _materialise(with_bytes, open_bytes(F.col("_token_bytes"), keys).alias("plain_bytes"))
+    with_bytes = materialise(df, token_bytes(F.col(data_col)).alias("_token_bytes"))
+    opened = materialise(with_bytes, open_bytes(F.col("_token_bytes"), keys).alias("plain_bytes"))
     plain = F.col("plain_bytes")
     return opened.select(
         *[c for c in opened.columns if c not in ("_token_bytes", "plain_bytes")],
@@ -54,7 +55,7 @@ def parse_payloads(df: DataFrame, text_col: str = "plaintext") -> DataFrame:
     """Add ``payload_json`` (normalised JSON text), ``readable`` and
     ``payload``, a struct of the eight known keys read as text."""
     with_json = df.withColumn("payload_json", json_object_text(F.col(text_col)))
-    return _materialise(
+    return materialise(
         with_json,
         F.col("payload_json").isNotNull().alias("readable"),
         F.from_json(F.col("payload_json"), schemas.PAYLOAD_TEXT).alias("payload"),

@@ -250,34 +250,69 @@ ARCHIVE_COLUMNS = [
 ]
 
 
-def compact_payload_json() -> F.Column:
-    """The compact payload as one JSON object: the eight known keys in their
-    compact form (method a number) followed by every other key of the
-    payload with its original JSON value."""
-    known = schemas.PAYLOAD_KEYS
-    values = F.from_json(F.col("payload_json"), "map<string,variant>")
-    others = F.map_filter(values, lambda k, v: ~k.isin(known))
-    body = F.to_json(F.struct(*schemas.COMPACT_FIELDS), {"ignoreNullFields": "false"})
-    extra = F.array_join(
-        F.transform(
-            F.map_entries(others),
-            lambda e: F.concat(F.to_json(F.array(e["key"])).substr(F.lit(2), F.length(F.to_json(F.array(e["key"]))) - 2),
-                               F.lit(":"), F.coalesce(F.to_json(e["value"]), F.lit("null"))),
-        ),
-        ",",
+def json_string(text: F.Column) -> F.Column:
+    """``text`` as a JSON string literal, escaped by JSON rules."""
+    quoted = F.to_json(F.array(text))
+    return quoted.substr(F.lit(2), F.length(quoted) - 2)
+
+
+# The payload keys that the archive form rewrites, and how.
+ARCHIVE_REWRITES = ["user_id", "url", "method", "inDate"]
+
+
+def with_payload_maps(df: DataFrame) -> DataFrame:
+    """Add the payload's top-level values twice: as JSON text (``_texts``,
+    keys in their order) and typed (``_typed``), each parsed once per row."""
+    return decode.materialise(
+        df,
+        F.from_json(F.col("payload_json"), "map<string,string>").alias("_texts"),
+        F.from_json(F.col("payload_json"), "map<string,variant>").alias("_typed"),
     )
-    return _join_objects(body, extra, others)
 
 
-def _join_objects(body: F.Column, extra: F.Column, others: F.Column) -> F.Column:
-    head = F.regexp_replace(body, "}$", "")
-    return F.when(F.size(others) > 0, F.concat(head, F.lit(","), extra, F.lit("}"))).otherwise(body)
+def compact_payload_json() -> F.Column:
+    """The compact payload as one JSON object, from ``with_payload_maps`` rows.
+
+    It is the payload with user_id, url, method and inDate replaced in place
+    by their compact values (method a number); every other key keeps its
+    position and its JSON value.  A payload without a method gains
+    ``"method":0`` at the end.
+    """
+    compact = {
+        "user_id": json_string(F.col("user_id")),
+        "url": json_string(F.col("url")),
+        "method": F.col("method").cast("string"),
+        "inDate": json_string(F.col("inDate")),
+    }
+
+    def value(key: F.Column, text: F.Column) -> F.Column:
+        kind = F.schema_of_variant(F.element_at(F.col("_typed"), key))
+        original = (
+            F.when(text.isNull(), F.lit("null"))
+            .when(kind == "STRING", json_string(text))
+            .otherwise(text)
+        )
+        expr = original
+        for name in reversed(ARCHIVE_REWRITES):
+            expr = F.when(key == name, compact[name]).otherwise(expr)
+        return expr
+
+    members = F.transform(
+        F.map_entries(F.col("_texts")),
+        lambda e: F.concat(json_string(e["key"]), F.lit(":"), value(e["key"], e["value"])),
+    )
+    method_missing = F.when(
+        ~F.map_contains_key(F.col("_texts"), F.lit("method")),
+        F.array(F.concat(F.lit('"method":'), compact["method"])),
+    ).otherwise(F.array().cast("array<string>"))
+    return F.concat(F.lit("{"), F.array_join(F.concat(members, method_missing), ","), F.lit("}"))
 
 
 def archive_rows(envelopes: DataFrame, keys: Sequence[bytes]) -> DataFrame:
     """Valid envelopes, segmented and named, each re-sealed with a fresh IV
     under the first key; the compact fields ride along as columns."""
     segmented = envelope_reports.segment_rows(decode.classify(decode.decode_envelopes(envelopes, keys)))
+    segmented = with_payload_maps(segmented)
     plaintext = F.encode(compact_payload_json(), "UTF-8")
     sealed = segmented.withColumn("data", seal_token(plaintext, keys[0]))
     return sealed.select(*ARCHIVE_COLUMNS)
