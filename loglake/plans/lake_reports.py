@@ -166,20 +166,45 @@ def user_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) ->
 
 
 def path_transitions_of(lake: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    rows = lake_ops.sessionised(lake, gap_minutes)
-    order = Window.partitionBy("user_id", "session_no").orderBy(
-        F.col("t"), F.col("record_id").asc_nulls_first(), F.col("url").asc_nulls_first()
+    """Moves between coded paths of consecutive records within a session.
+
+    Records are ordered by time, then record id, then url (nulls first).
+    The records of one user and second are gathered and sorted together
+    (few per second), giving the moves inside that second and its first and
+    last url; the move into a second comes from the last url of the user's
+    previous second in the same session.  The only window runs over distinct
+    (user, second) rows, so a user's partition is bounded by the seconds of
+    the time span however many records the user has.
+    """
+    rows = lake_ops.timed_records(lake)
+    per_second = rows.groupBy("user_id", "t").agg(
+        F.sort_array(F.collect_list(F.struct("record_id", "url"))).alias("recs")
     )
-    moves = rows.select(
+    numbered = lake_ops.session_numbers(per_second, gap_minutes)
+    by_user = Window.partitionBy("user_id").orderBy("t")
+    numbered = numbered.select(
         "user_id",
-        F.lag("url").over(order).alias("from_url"),
-        F.col("url").alias("to_url"),
-        (F.row_number().over(order) > 1).alias("_has_prev"),
+        "recs",
+        F.lag(F.element_at("recs", -1)["url"]).over(by_user).alias("_prev_last"),
+        F.coalesce(F.lag("session_no").over(by_user) == F.col("session_no"), F.lit(False)).alias("_same"),
+    )
+    first_url = F.col("recs")[0]["url"]
+    prev_last = F.col("_prev_last")
+    same_session = F.col("_same")
+
+    def move(src, dst):
+        return F.struct(src.alias("from_url"), dst.alias("to_url"))
+
+    into = F.when(same_session, F.array(move(prev_last, first_url))).otherwise(
+        F.array().cast("array<struct<from_url:string,to_url:string>>")
+    )
+    inside = F.transform(
+        F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))),
+        lambda x, i: move(F.element_at("recs", i + 1)["url"], x["url"]),
     )
-    return (
-        moves.where("_has_prev")
-        .groupBy("from_url", "to_url")
-        .agg(F.count("*").alias("n_transitions"), F.count_distinct("user_id").alias("n_users"))
+    moves = numbered.select("user_id", F.inline(F.concat(into, inside)))
+    return moves.groupBy("from_url", "to_url").agg(
+        F.count("*").alias("n_transitions"), F.count_distinct("user_id").alias("n_users")
     )
 
 
@@ -369,6 +394,21 @@ SELECT t.user_id, n.session_no, min(t.t) AS start_time, max(t.t) AS end_time, co
 FROM t JOIN n ON t.user_id = n.user_id AND t.t = n.t GROUP BY 1, 2
 """
 
+PATH_TRANSITIONS_SQL = f"""
+WITH c AS ({_COUNTED}),
+t AS (SELECT user_id, record_id, url, {_EVENT_TIME} AS t FROM c WHERE {_EVENT_TIME} IS NOT NULL),
+d AS (SELECT DISTINCT user_id, t FROM t),
+s AS (SELECT user_id, t, CASE WHEN lag(t) OVER w IS NULL OR epoch(t) - epoch(lag(t) OVER w) > 1800
+                              THEN 1 ELSE 0 END AS start
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+n AS (SELECT user_id, t, sum(start) OVER (PARTITION BY user_id ORDER BY t) AS session_no FROM s),
+r AS (SELECT t.*, n.session_no FROM t JOIN n ON t.user_id = n.user_id AND t.t = n.t),
+m AS (SELECT user_id, lag(url) OVER w AS from_url, url AS to_url, row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY user_id, session_no ORDER BY t, record_id NULLS FIRST, url NULLS FIRST))
+SELECT from_url, to_url, count(*) AS n_transitions, count(DISTINCT user_id) AS n_users
+FROM m WHERE rn > 1 GROUP BY 1, 2
+"""
+
 RESTORE_USER_IDS_SQL = """
 WITH u AS (SELECT DISTINCT user_id FROM lake_rows),
 h AS (SELECT user_id,
