@@ -56,3 +56,58 @@ def test_transitions_follow_session_order(spark):
     got = {(r.from_url, r.to_url): r.n_transitions
            for r in lake_reports.path_transitions_of(spark.createDataFrame(rows, cols)).collect()}
     assert got == {("0/2", "0/2/4"): 1, ("0/2/4", "0/1"): 1}
+
+
+def test_forecast_matches_a_pandas_version(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    # Made-up hourly history of two activities over three days.
+    start = dt.datetime(2026, 2, 1)
+    rows = []
+    for h in range(72):
+        t = start + dt.timedelta(hours=h)
+        if h % 5:
+            rows.append(("view", t, 10 + (h % 24)))
+        if h % 7 == 0:
+            rows.append(("error", t, 2))
+    history = spark.createDataFrame(rows, "activity string, hour timestamp, n long")
+    got = {(r.activity, r.forecast_hour): r.expected_records
+           for r in navigation.forecast_from_history(history, horizon_hours=6).collect()}
+
+    frame = pd.DataFrame(rows, columns=["activity", "hour", "n"])
+    want = {}
+    for activity, part in frame.groupby("activity"):
+        hours = pd.date_range(part.hour.min(), part.hour.max(), freq="h")
+        dense = part.set_index("hour").n.reindex(hours, fill_value=0)
+        recent = dense[dense.index > dense.index.max() - pd.Timedelta(hours=24)].mean()
+        level = recent / dense.mean() if dense.mean() > 0 else 1.0
+        profile = dense.groupby(dense.index.hour).mean()
+        for step in range(1, 7):
+            when = dense.index.max() + pd.Timedelta(hours=step)
+            want[(activity, when.to_pydatetime())] = profile[when.hour] * level
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9
+
+
+def test_a_planted_burst_is_flagged(spark):
+    # Made-up lake rows: twenty steady users over six days, one of whom
+    # bursts with errors on the last day.
+    cols = "range_name string, year string, month string, day string, hour string, user_id string, " \
+           "record_id string, activity string, url string, method int, name string, inDate string, detail string"
+    rows, rid = [], 0
+    for u in range(20):
+        for d in range(1, 7):
+            n = 60 if (u == 0 and d == 6) else 4
+            for i in range(n):
+                rid += 1
+                activity = "error" if (u == 0 and d == 6) else "view"
+                stamp = f"2602{d:02d}10{i // 60:02d}{i % 60:02d}"
+                rows.append(("r", "2026", "02", f"{d:02d}", "10", f"user{u}", str(rid), activity, f"0/{i % 3}",
+                             1, "n", stamp, None))
+    lake = spark.createDataFrame(rows, cols)
+    scores = navigation.anomaly_scores(navigation.user_day_features(lake))
+    flagged = {(r.user_id, str(r.day)) for r in scores.where("flagged").collect()}
+    assert flagged == {("user0", "2026-02-06")}
