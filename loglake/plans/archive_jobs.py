@@ -164,6 +164,30 @@ def restore_logs(spark: SparkSession, root: str, names: Sequence[str] | None = N
     return restored_archive_rows(decoded).where("pos IS NOT NULL")
 
 
+def restore_stored_archives(
+    spark: SparkSession, archive_root: str, names: Sequence[str], keys: Sequence[bytes]
+) -> DataFrame:
+    """Restore archives written by :func:`loglake.plans.lake_jobs.write_archives`.
+
+    Each name's first ten characters give its hour directory; the read is
+    limited to those ``year=/month=/day=/hour=`` directories by partition
+    filters, so only the named hours are listed and read.
+    """
+    from loglake.plans import lake_jobs
+
+    bare = sorted({n[:-3] if n.endswith(".gz") else n for n in names})
+    if not bare:
+        raise ValueError("no archive names given")
+    hours = sorted({(n[0:4], n[4:6], n[6:8], n[8:10]) for n in bare})
+    in_hours = None
+    for y, m, d, h in hours:
+        cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & (F.col("hour") == h)
+        in_hours = cond if in_hours is None else in_hours | cond
+    lines = lake_jobs.read_archives(spark, archive_root).where(in_hours).where(F.col("archive_name").isin(bare))
+    decoded = decode.decode_envelopes(lines.drop("archive_path"), keys)
+    return restored_archive_rows(decoded)
+
+
 def backfill_rows(decoded: DataFrame) -> DataFrame:
     """Readable archive elements in the lake's compact columns."""
     ok = F.coalesce(F.col("valid"), F.lit(False)) & F.coalesce(F.col("readable"), F.lit(False))

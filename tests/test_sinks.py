@@ -37,3 +37,31 @@ def test_each_archive_is_one_gzip_file_in_its_hour(spark, data_dir, scratch_dir)
                         F.substring("archive_name", 5, 2), F.lit("/day="), F.substring("archive_name", 7, 2),
                         F.lit("/hour="), F.substring("archive_name", 9, 2), F.lit("/"))
     assert back.where(~F.col("archive_path").startswith(hour_dir)).count() == 0
+
+
+def test_stored_archives_restore_by_name_from_their_hours_only(spark, data_dir, scratch_dir):
+    from loglake.functions import fields
+    from loglake.plans import archive_jobs, inputs
+
+    root = f"{data_dir}/sf0.001"
+    keys = inputs.keys(spark, root)
+    rows = lake_jobs.archive_rows(inputs.table(spark, root, "envelopes"), keys).cache()
+    out = f"{scratch_dir}/archives"
+    lake_jobs.write_archives(rows, out)
+    names = [r.archive_name for r in rows.select("archive_name").distinct().orderBy("archive_name").limit(2).collect()]
+    restored = archive_jobs.restore_stored_archives(spark, out, [names[0] + ".gz", names[1]], keys)
+    plan = restored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+    got = sorted((r.archive_name, r.pos, r.user_id, r.url, r.method, r.inDate) for r in restored.collect())
+    want = sorted(
+        (r.archive_name, r.pos, r.u, r.p, r.m, r.t)
+        for r in rows.where(F.col("archive_name").isin(names)).select(
+            "archive_name", "pos",
+            fields.restore_user_id(F.col("user_id")).alias("u"),
+            fields.decode_url(F.col("url")).alias("p"),
+            fields.decode_method(F.col("method")).alias("m"),
+            fields.restore_time(F.col("inDate")).alias("t"),
+        ).collect()
+    )
+    assert got == want and got
+    rows.unpersist()
