@@ -24,9 +24,6 @@ from loglake.session import run_folder
 from loglake.sinks.writers import read_partitioned, write_parquet
 from loglake.sources.envelope_arrays import literal_or_json_arrays
 
-ARCHIVE_COLUMNS = ["object_id", "archive_path", "archive_name", "stored_at", "body"]
-
-
 def _archives(spark: SparkSession, root: str) -> DataFrame:
     return inputs.table(spark, root, "archives")
 

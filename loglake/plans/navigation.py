@@ -107,7 +107,7 @@ def user_activity_lookup_of(
         F.col("range_name").alias("location"),
         "record_id", "activity", "name", "url", "method", "inDate",
     )
-    return landed.unionByName(archived).unionByName(lake)
+    return landed.unionByName(archived).unionByName(lake).select(*LOOKUP_COLUMNS)
 
 
 def decode_distinct(decoded: DataFrame) -> DataFrame:

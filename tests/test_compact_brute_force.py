@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from loglake.operators.decode import REASONS
 from loglake.plans import envelope_reports, lake_jobs
 
 WORDS = {"api": "0", "users": "1", "products": "2", "data": "3", "product": "4", "log": "5"}
@@ -89,3 +90,4 @@ def test_compact_table_matches_brute_force(spark, data_dir, store):
     assert got == kept
     quarantine = {(r.batch_id, r.pos): r.reason for r in envelope_reports.payload_quarantine(spark, root).collect()}
     assert quarantine == rejected
+    assert set(quarantine.values()) <= set(REASONS)

@@ -65,3 +65,18 @@ def test_stored_archives_restore_by_name_from_their_hours_only(spark, data_dir,
     )
     assert got == want and got
     rows.unpersist()
+
+
+def test_failure_log_holds_each_unusable_response_once(spark, data_dir, scratch_dir):
+    from loglake.plans import fetch_jobs
+
+    fetches = read_table(spark, f"{data_dir}/sf0.01", "fetches")
+    for load in ("a", "a", "b"):  # a replay, then a second load of the same responses
+        fetch_jobs.land_fetches(fetches, f"{scratch_dir}/landed", f"{scratch_dir}/failures", load)
+    failures = fetch_jobs.read_failures(spark, f"{scratch_dir}/failures")
+    unusable = fetches.where(
+        "status IS NULL OR status != 200 OR body IS NULL OR try_parse_json(body) IS NULL OR NOT startswith(ltrim(body), '[')"
+    )
+    assert sorted(r.fetch_id for r in failures.collect()) == sorted(r.fetch_id for r in unusable.collect())
+    landed = fetch_jobs.read_landed(spark, f"{scratch_dir}/landed")
+    assert landed.count() == landed.dropDuplicates(["batch_id", "pos"]).count()
