@@ -148,3 +148,13 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per ``(batch_id, pos)``; repeated rows of a position are copies."""
     return df.dropDuplicates(["batch_id", "pos"])
+
+
+def positions_by_batch(df: DataFrame) -> DataFrame:
+    """One row per ``(batch_id, pos)``, hash-partitioned by ``batch_id``.
+
+    One exchange on ``batch_id`` serves both the de-duplication (rows of a
+    position share a batch) and every later window or aggregate per batch,
+    so the plan shuffles the projected columns once instead of twice.
+    """
+    return df.repartition("batch_id").dropDuplicates(["batch_id", "pos"])

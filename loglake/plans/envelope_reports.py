@@ -117,21 +117,23 @@ def parse_iso_times(spark: SparkSession, root: str) -> DataFrame:
     return _distinct(df.select("batch_id", "pos", t.alias("inDate"), fields.parse_iso_time(t).alias("ts")))
 
 
-def _readable_positions(spark: SparkSession, root: str, *cols) -> DataFrame:
-    return _distinct(inputs.readable_envelopes(spark, root).select("batch_id", "pos", *cols))
+def _readable_positions(spark: SparkSession, root: str, *cols, by_batch: bool = False) -> DataFrame:
+    rows = inputs.readable_envelopes(spark, root).select("batch_id", "pos", *cols)
+    return decode.positions_by_batch(rows) if by_batch else _distinct(rows)
 
 
 def head_hour_split(spark: SparkSession, root: str) -> DataFrame:
     """'head' for rows in the hour of day of the batch's first timed row."""
     t = fields.parse_compact_time(fields.compact_time_seconds(_p("inDate")))
-    rows = _readable_positions(spark, root, F.hour(t).alias("hour"))
+    rows = _readable_positions(spark, root, F.hour(t).alias("hour"), by_batch=True)
     return batching.head_slices(rows, F.col("hour")).select("batch_id", "pos", "hour", "slice")
 
 
 def hour_run_segments(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive rows with the same hour of day within a batch."""
     compact = fields.compact_time_fraction(_p("inDate"))
-    rows = _readable_positions(spark, root, compact.alias("_compact")).where(F.length("_compact") >= 8)
+    rows = _readable_positions(spark, root, compact.alias("_compact"), by_batch=True)
+    rows = rows.where(F.length("_compact") >= 8)
     rows = rows.withColumn("hour", F.substring("_compact", 7, 2))
     return batching.run_numbers(rows, F.col("hour")).select("batch_id", "pos", "hour", "segment_no")
 
@@ -139,7 +141,7 @@ def hour_run_segments(spark: SparkSession, root: str) -> DataFrame:
 def slice_time_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Size and first~last compact times of each non-empty head/rest slice."""
     compact = fields.compact_time_seconds(_p("inDate"))
-    rows = _readable_positions(spark, root, compact.alias("_compact"))
+    rows = _readable_positions(spark, root, compact.alias("_compact"), by_batch=True)
     t = fields.parse_compact_time(F.col("_compact"))
     sliced = batching.head_slices(rows, F.hour(t)).where("slice IS NOT NULL")
     ranges = sliced.groupBy("batch_id", "slice").agg(
@@ -157,7 +159,7 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def token_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: missing, unauthenticated, unreadable and readable envelopes."""
-    df = _distinct(
+    df = decode.positions_by_batch(
         inputs.decoded_envelopes(spark, root).select(
             "batch_id",
             "pos",
@@ -231,7 +233,7 @@ def unknown_path_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def _timed_rows(spark: SparkSession, root: str) -> DataFrame:
     ts = fields.parse_iso_time(_p("inDate"))
-    rows = _readable_positions(spark, root, "ArrivalTimeStamp", ts.alias("event_time"))
+    rows = _readable_positions(spark, root, "ArrivalTimeStamp", ts.alias("event_time"), by_batch=True)
     return rows.where("event_time IS NOT NULL")
 
 
@@ -272,10 +274,12 @@ def late_record_report(spark: SparkSession, root: str, limit_seconds: float = 36
     )
 
 
-def compact_table(spark: SparkSession, root: str, *extra) -> DataFrame:
+def compact_table(spark: SparkSession, root: str, *extra, by_batch: bool = False) -> DataFrame:
     """Rows of the compact log table (one per valid distinct position),
-    optionally with ``extra`` columns of the decoded row."""
-    return _distinct(_compact_with(inputs.decoded_envelopes(spark, root), *extra))
+    optionally with ``extra`` columns of the decoded row; ``by_batch`` keeps
+    them hash-partitioned by batch for later per-batch windows."""
+    rows = _compact_with(inputs.decoded_envelopes(spark, root), *extra)
+    return decode.positions_by_batch(rows) if by_batch else _distinct(rows)
 
 
 def _compact_with(classified: DataFrame, *extra) -> DataFrame:
@@ -285,28 +289,32 @@ def _compact_with(classified: DataFrame, *extra) -> DataFrame:
 
 
 def compaction_size_ratio(spark: SparkSession, root: str) -> DataFrame:
-    """Characters of the compact fields against the encrypted envelopes, per batch."""
+    """Characters of the compact fields against the encrypted envelopes, per batch.
+
+    One projection gives each row's token length and, for rows the compact
+    table keeps, the length of its compact fields; one exchange on
+    ``batch_id`` then serves the de-duplication and the per-batch sums.
+    """
     classified = inputs.decoded_envelopes(spark, root)
+    compact = classified.select(
+        "batch_id",
+        "pos",
+        F.coalesce(F.length("data"), F.lit(0)).alias("raw_chars"),
+        F.col("reason").isNull().alias("_kept"),
+        *decode.compact_columns("seconds"),
+    )
     text_cols = ["user_id", "record_id", "activity", "url", "name", "inDate", "detail"]
     compact_len = sum((F.coalesce(F.length(c), F.lit(0)) for c in text_cols), F.lit(1))
-    per_row = _distinct(
-        classified.select(
-            "batch_id",
-            "pos",
-            F.coalesce(F.length("data"), F.lit(0)).alias("raw_chars"),
-            F.when(F.col("reason").isNull(), F.lit(1)).alias("_kept"),
-        )
+    per_row = decode.positions_by_batch(
+        compact.select("batch_id", "pos", "raw_chars", "_kept", F.when(F.col("_kept"), compact_len).alias("_compact"))
     )
-    compact = _distinct(
-        _compact_with(classified).select("batch_id", "pos", compact_len.alias("compact_chars"))
-    )
-    raw = per_row.groupBy("batch_id").agg(
-        F.count("*").alias("n_rows"), F.sum("raw_chars").cast("bigint").alias("raw_chars"),
-        F.count("_kept").alias("_n_kept"),
+    per_batch = per_row.groupBy("batch_id").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("raw_chars").cast("bigint").alias("raw_chars"),
+        F.sum("_compact").cast("bigint").alias("compact_chars"),
+        F.count("_compact").alias("_n_kept"),
     )
-    kept = compact.groupBy("batch_id").agg(F.sum("compact_chars").cast("bigint").alias("compact_chars"))
-    joined = raw.where("_n_kept > 0").join(kept, "batch_id")
-    return joined.select(
+    return per_batch.where("_n_kept > 0").select(
         "batch_id",
         "n_rows",
         "raw_chars",
@@ -415,7 +423,7 @@ def segment_rows(classified: DataFrame) -> DataFrame:
     rows = classified.where(ok).select(
         "batch_id", "pos", "recordId", "ArrivalTimeStamp", "payload_json", *decode.compact_columns("fraction")
     )
-    rows = _distinct(rows)
+    rows = decode.positions_by_batch(rows)
     numbered = batching.run_numbers(rows, F.substring("inDate", 1, 8))
     name = F.concat(F.lit("20"), F.max_by("inDate", "pos").over(Window.partitionBy("batch_id", "segment_no")))
     return numbered.withColumn("archive_name", name)

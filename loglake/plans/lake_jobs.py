@@ -154,7 +154,7 @@ def stage_ranges(compact: DataFrame, stage_path: str) -> None:
 
 def parquet_range_sink(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "parquet_range_sink")
-    stage_ranges(envelope_reports.compact_table(spark, root), f"{out}/stage")
+    stage_ranges(envelope_reports.compact_table(spark, root, by_batch=True), f"{out}/stage")
     return read_partitioned(spark, f"{out}/stage", RANGE_TABLE).select(*RANGE_COLUMNS)
 
 
