@@ -1,5 +1,5 @@
-"""Fernet tokens built from Spark expressions, against a known token and a
-Python reference of the HMAC, in both directions."""
+"""Fernet tokens built from Spark expressions, against a known token and
+Python's hmac module, in both directions."""
 
 import base64
 import hashlib
