@@ -9,6 +9,10 @@ the work stays inside whole-stage code generation on the executors.
 * url paths: the six known segments become the digits 0-5;
 * event times: ``YYYY-MM-DDTHH:MM:SS.fffZ`` loses its century and
   punctuation (``yyMMddHHmmss``, optionally followed by the fraction).
+
+Codecs that can meet input they cannot map take ``on_error``: ``"null"``
+(the default, so reports and quarantines can count such rows) or
+``"fail"``, which stops the query at the first such value.
 """
 
 from __future__ import annotations
@@ -26,6 +30,16 @@ HEX64 = "^[0-9a-fA-F]{64}$"
 B64_HALF = "^[A-Za-z0-9_-]{22}$"
 
 
+def _checked(value: Column, source: Column, on_error: str, what: str) -> Column:
+    """``value``, or for a non-null ``source`` that gives null: null with
+    ``on_error="null"``, a failed query with ``on_error="fail"``."""
+    if on_error == "null":
+        return value
+    if on_error != "fail":
+        raise ValueError("on_error is 'null' or 'fail'")
+    return F.when(source.isNotNull() & value.isNull(), F.raise_error(F.lit(f"invalid {what}"))).otherwise(value)
+
+
 def _b64_half(hex32: Column) -> Column:
     # 16 bytes give 24 base64 characters ending in '=='; dropping the padding
     # (and any line break) leaves 22.
@@ -36,12 +50,13 @@ def user_id_ok(user_id: Column) -> Column:
     return F.coalesce(user_id.rlike(HEX64), F.lit(False))
 
 
-def compact_user_id(user_id: Column) -> Column:
+def compact_user_id(user_id: Column, on_error: str = "null") -> Column:
     """44-character compact form of a 64-hex id (any case); null otherwise."""
-    return F.when(
+    value = F.when(
         user_id_ok(user_id),
         F.concat(_b64_half(F.substring(user_id, 1, 32)), _b64_half(F.substring(user_id, 33, 32))),
     )
+    return _checked(value, user_id, on_error, "user id")
 
 
 def _hex_half(b64_22: Column) -> Column:
@@ -52,11 +67,12 @@ def _hex_half(b64_22: Column) -> Column:
     return F.when((F.length(raw) == 16) & canonical, F.lower(F.hex(raw)))
 
 
-def restore_user_id(compact: Column) -> Column:
+def restore_user_id(compact: Column, on_error: str = "null") -> Column:
     """64 lowercase hex digits from a 44-character compact id; null otherwise."""
     first, second = F.substring(compact, 1, 22), F.substring(compact, 23, 22)
     shape = (F.length(compact) == 44) & first.rlike(B64_HALF) & second.rlike(B64_HALF)
-    return F.when(shape, F.concat(_hex_half(first), _hex_half(second)))
+    value = F.when(shape, F.concat(_hex_half(first), _hex_half(second)))
+    return _checked(value, compact, on_error, "compact user id")
 
 
 def encode_method(method: Column) -> Column:
@@ -67,12 +83,13 @@ def encode_method(method: Column) -> Column:
     return F.coalesce(expr, F.lit(0)).cast("int")
 
 
-def decode_method(code: Column) -> Column:
-    """The verb for codes 1 and 2; null for 0 (any other verb) and unknown codes."""
+def decode_method(code: Column, on_error: str = "null") -> Column:
+    """The verb for codes 1 and 2; null for 0 (any other verb), and for
+    unknown codes null or, with ``on_error="fail"``, a failed query."""
     expr = F.lit(None).cast("string")
     for verb, value in METHOD_CODES.items():
         expr = F.when(code == value, F.lit(verb)).otherwise(expr)
-    return expr
+    return _checked(expr, F.when(code != 0, code), on_error, "method code")
 
 
 def url_parts(url: Column) -> Column:
@@ -103,15 +120,17 @@ def url_ok(url: Column) -> Column:
     return F.coalesce(url.isNotNull() & F.forall(url_parts(url), is_known_segment), F.lit(False))
 
 
-def encode_url(url: Column) -> Column:
+def encode_url(url: Column, on_error: str = "null") -> Column:
     """Codes of the path's parts joined by '/'; null when any part is unknown."""
-    return F.when(url_ok(url), F.array_join(F.transform(url_parts(url), _segment_code), "/"))
+    value = F.when(url_ok(url), F.array_join(F.transform(url_parts(url), _segment_code), "/"))
+    return _checked(value, url, on_error, "url path")
 
 
-def decode_url(code: Column) -> Column:
+def decode_url(code: Column, on_error: str = "null") -> Column:
     """Path words for a coded url, without outer slashes; null on unknown codes."""
     words = F.transform(url_parts(code), _segment_word)
-    return F.when(F.forall(words, lambda w: w.isNotNull()), F.array_join(words, "/"))
+    value = F.when(F.forall(words, lambda w: w.isNotNull()), F.array_join(words, "/"))
+    return _checked(value, code, on_error, "coded url")
 
 
 def compact_time_fraction(in_date: Column) -> Column:
@@ -124,15 +143,16 @@ def compact_time_seconds(in_date: Column) -> Column:
     return F.regexp_replace(F.substring(in_date, 3, 17), "[^0-9]", "")
 
 
-def parse_compact_time(compact: Column) -> Column:
+def parse_compact_time(compact: Column, on_error: str = "null") -> Column:
     """UTC timestamp of exactly 12 digits ``yyMMddHHmmss`` (year 20yy), else null.
 
     Assumes a UTC session time zone (see :func:`loglake.session.use_utc`).
     """
-    return F.when(
+    value = F.when(
         compact.rlike("^[0-9]{12}$"),
         F.try_to_timestamp(F.concat(F.lit("20"), compact), F.lit("yyyyMMddHHmmss")),
     )
+    return _checked(value, compact, on_error, "compact time")
 
 
 def compact_time_ok(compact: Column) -> Column:

@@ -73,3 +73,21 @@ def test_parse_times(spark):
 @pytest.mark.parametrize("tz,label", [("UTC", "2303171408"), ("Asia/Seoul", "2303172308")])
 def test_minute_labels(spark, tz, label):
     assert _one(spark, lambda c: fields.minute_label(c, tz), [1679062085.123, None], "double") == [label, None]
+
+
+@pytest.mark.parametrize(
+    "fn,good,bad,type_",
+    [
+        (fields.encode_url, "/api/users", "/api/cart", "string"),
+        (fields.compact_user_id, HEX, HEX[:63], "string"),
+        (fields.decode_method, 1, 7, "int"),
+        (fields.parse_compact_time, "230317140805", "231317140805", "string"),
+    ],
+)
+def test_fail_mode_stops_at_bad_values(spark, fn, good, bad, type_):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    assert _one(spark, lambda c: fn(c, on_error="fail"), [good, None], type_)[1] is None
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        _one(spark, lambda c: fn(c, on_error="fail"), [good, bad], type_)

@@ -1,7 +1,5 @@
 """Reading payload text in JSON or Python literal form."""
 
-from pyspark.sql import functions as F
-
 from loglake.operators.decode import parse_payloads
 
 # Made-up payload texts for the test, in both quoting styles and broken forms.
@@ -35,4 +33,3 @@ def test_python_helper_only_sees_non_json_rows(spark):
     df = spark.createDataFrame([(t,) for t in TEXTS], "plaintext string")
     plan = parse_payloads(df)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
-    assert F is not None
