@@ -185,6 +185,17 @@ def restore_stored_archives(
     return restored_archive_rows(decoded)
 
 
+def restore_archive_files(
+    spark: SparkSession, root: str, names: Sequence[str], keys: Sequence[bytes]
+) -> DataFrame:
+    """Restore bare-layout archive files ``<root>/data/YYYY/MM/DD/HH/<name>.gz``
+    by name, opening only the named files."""
+    from loglake.sources.files import read_archive_files
+
+    rows = read_archive_files(spark, root, names).where("pos IS NOT NULL")
+    return restored_archive_rows(decode.decode_envelopes(rows, keys))
+
+
 def backfill_rows(decoded: DataFrame) -> DataFrame:
     """Readable archive elements in the lake's compact columns."""
     ok = F.coalesce(F.col("valid"), F.lit(False)) & F.coalesce(F.col("readable"), F.lit(False))
