@@ -377,31 +377,49 @@ def _activity_key():
     return F.lower(F.regexp_replace(F.col("activity"), r"^\s+|\s+$", ""))
 
 
-def hourly_activity_counts_of(compact: DataFrame) -> DataFrame:
-    """Records and distinct users per event hour, activity and method code."""
-    keyed = compact.select(
+HOURLY_KEYS = ["event_hour", "activity", "method"]
+
+
+def _hourly_keyed(rows: DataFrame) -> DataFrame:
+    return rows.select(
         fields.event_hour(F.col("year"), F.col("month"), F.col("day"), F.col("hour")).alias("event_hour"),
         _activity_key().alias("activity"),
         "method",
         "user_id",
+        "batch_id",
+        "pos",
     )
-    return keyed.groupBy("event_hour", "activity", "method").agg(
-        F.count("*").alias("n_records"), F.count_distinct("user_id").alias("n_users")
+
+
+def hourly_activity_counts_of(rows: DataFrame) -> DataFrame:
+    """Records and distinct users per event hour, activity and method code.
+
+    ``rows`` are compact rows that may still hold copies of a
+    ``(batch_id, pos)``.  One exchange on (hour, activity, method, user)
+    serves both the removal of copies (a copy has the same keys) and the
+    per-user counts; only the small per-user partials are shuffled again.
+    The hot user's rows spread over its hours and activities.
+    """
+    keyed = _hourly_keyed(rows).repartition(*HOURLY_KEYS, "user_id")
+    once = keyed.dropDuplicates([*HOURLY_KEYS, "user_id", "batch_id", "pos"])
+    per_user = once.groupBy(*HOURLY_KEYS, "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy(*HOURLY_KEYS).agg(
+        F.sum("n").cast("bigint").alias("n_records"), F.count("user_id").alias("n_users")
     )
 
 
 def hourly_activity_counts(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_activity_counts_of(compact_table(spark, root))
+    return hourly_activity_counts_of(_compact_with(inputs.decoded_envelopes(spark, root)))
 
 
 def distinct_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Exact distinct compact user ids and records per event hour."""
-    compact = compact_table(spark, root)
-    keyed = compact.select(
-        fields.event_hour(F.col("year"), F.col("month"), F.col("day"), F.col("hour")).alias("event_hour"), "user_id"
-    )
-    return keyed.groupBy("event_hour").agg(
-        F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_records")
+    """Exact distinct compact user ids and records per event hour, with the
+    same single exchange on (hour, user) for copies and per-user counts."""
+    keyed = _hourly_keyed(_compact_with(inputs.decoded_envelopes(spark, root)))
+    once = keyed.repartition("event_hour", "user_id").dropDuplicates(["event_hour", "user_id", "batch_id", "pos"])
+    per_user = once.groupBy("event_hour", "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy("event_hour").agg(
+        F.count("user_id").alias("n_users"), F.sum("n").cast("bigint").alias("n_records")
     )
 
 

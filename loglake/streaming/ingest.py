@@ -76,7 +76,7 @@ def recount_hours(spark: SparkSession, table_path: str, counts_path: str, load_i
     partitions of the compact table are read."""
     table = spark.read.schema(lake_jobs.COMPACT_TABLE).parquet(table_path)
     touched = table.where(F.col("load_id") == load_id).select(*HOURS).distinct()
-    rows = table.join(touched, HOURS, "left_semi").dropDuplicates(["batch_id", "pos"])
+    rows = table.join(touched, HOURS, "left_semi")
     counts = envelope_reports.hourly_activity_counts_of(rows)
     counts = counts.select(
         "*",

@@ -91,3 +91,26 @@ def test_compact_table_matches_brute_force(spark, data_dir, store):
     quarantine = {(r.batch_id, r.pos): r.reason for r in envelope_reports.payload_quarantine(spark, root).collect()}
     assert quarantine == rejected
     assert set(quarantine.values()) <= set(REASONS)
+
+
+@pytest.mark.parametrize("store", ["sf0.001", "odd"])
+def test_hourly_counts_match_brute_force(spark, data_dir, store):
+    from collections import defaultdict
+
+    root = f"{data_dir}/{store}"
+    plain = [((r.batch_id, r.pos), r.valid, r.plaintext) for r in envelope_reports.decrypt_payloads(spark, root).collect()]
+    kept, _ = brute_force(plain)
+    records, users = defaultdict(int), defaultdict(set)
+    hour_records, hour_users = defaultdict(int), defaultdict(set)
+    for (uid, _rid, activity, _url, method, _name, digits, _detail, *_) in kept.values():
+        hour = dt.datetime.strptime("20" + digits[:8], "%Y%m%d%H")
+        act = None if activity is None else re.sub(r"^\s+|\s+$", "", activity).lower()
+        records[(hour, act, method)] += 1
+        users[(hour, act, method)].add(uid)
+        hour_records[hour] += 1
+        hour_users[hour].add(uid)
+    got = {(r.event_hour, r.activity, r.method): (r.n_records, r.n_users)
+           for r in envelope_reports.hourly_activity_counts(spark, root).collect()}
+    assert got == {k: (n, len(users[k])) for k, n in records.items()}
+    got_hours = {r.event_hour: (r.n_users, r.n_records) for r in envelope_reports.distinct_users_per_hour(spark, root).collect()}
+    assert got_hours == {h: (len(hour_users[h]), n) for h, n in hour_records.items()}
