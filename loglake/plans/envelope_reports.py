@@ -339,7 +339,9 @@ def restore_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
 
     user_ok = same(fields.restore_user_id(F.col("user_id")), F.lower("_uid"))
     method_ok = same(fields.decode_method(F.col("method")), F.col("_method"))
-    url_ok = same(fields.decode_url(F.col("url")), F.array_join(fields.url_parts(F.col("_url")), "/"))
+    # Decoding yields the parts without empty ones, so a leading, trailing or
+    # doubled slash in the payload url is exactly what the code cannot restore.
+    url_ok = same(fields.decode_url(F.col("url")), F.col("_url"))
     time_ok = same(fields.restore_time(fields.compact_time_fraction(F.col("_in_date"))), F.col("_in_date"))
     checked = rows.select(
         "batch_id",
