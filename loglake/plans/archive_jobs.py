@@ -345,16 +345,13 @@ def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None)
     key = os.urandom(32) if new_key is None else new_key
     archives = _archives(spark, root)
     decoded = decoded_archive_rows(archives, inputs.keys(spark, root))
-    rows = rekeyed_rows(decoded, key).persist()
     out = run_folder(spark, "rekey_archives")
-    try:
-        write_parquet(rekeyed_archives(rows), f"{out}/versions", ["archive_name"])
-        rows.drop("archive_path").write.parquet(f"{out}/elements")
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(f"{out}/elements").select(
-        "archive_name", "pos", "recordId", "ArrivalTimeStamp", "rekeyed", "data"
-    )
+    # New tokens are random: write them once and build the stored versions
+    # from the written elements, so both agree even if executors are lost.
+    rekeyed_rows(decoded, key).write.parquet(f"{out}/elements")
+    elements = spark.read.parquet(f"{out}/elements")
+    write_parquet(rekeyed_archives(elements), f"{out}/versions", ["archive_name"])
+    return elements.select("archive_name", "pos", "recordId", "ArrivalTimeStamp", "rekeyed", "data")
 
 
 # SQL that states the same report over archives (DuckDB dialect).

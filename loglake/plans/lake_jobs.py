@@ -359,17 +359,27 @@ def read_archives(spark: SparkSession, archive_path: str) -> DataFrame:
     return rows.withColumn("archive_path", relative)
 
 
+def archive_batches(rows: DataFrame, rows_path: str, archive_path: str, load_id: str) -> DataFrame:
+    """Write sealed archive rows once, then the archives from what was written.
+
+    Sealing draws random IVs, so recomputing a lost partition would give
+    other tokens.  Writing the rows first (partitioned by ``load_id``, so a
+    replayed load replaces itself) and building the archives from that table
+    keeps the archives and the row table identical whatever executors are
+    lost.  Returns the written rows of this load.
+    """
+    write_parquet(rows.withColumn("load_id", F.lit(load_id)), rows_path, ["load_id"], rebalance=False)
+    spark = rows.sparkSession
+    written = spark.read.parquet(rows_path).where(F.col("load_id") == load_id).drop("load_id")
+    write_archives(written, archive_path)
+    return written
+
+
 def archive_logs(spark: SparkSession, root: str) -> DataFrame:
     """Archive every landed batch into a fresh store; return the archived rows."""
     out = run_folder(spark, "archive_logs")
     rows = archive_rows(inputs.table(spark, root, "envelopes"), inputs.keys(spark, root))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_archives(rows, f"{out}/archives")
-        rows.write.parquet(f"{out}/rows")
-    finally:
-        rows.unpersist()
-    return spark.read.parquet(f"{out}/rows").select(*ARCHIVE_COLUMNS)
+    return archive_batches(rows, f"{out}/rows", f"{out}/archives", "all").select(*ARCHIVE_COLUMNS)
 
 
 SINK_COLUMNS = ["archive_path", "archive_name", "batch_id", "segment_no", "pos", "recordId", "ArrivalTimeStamp", "data"]

@@ -120,12 +120,8 @@ def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path:
     tag = load_tag(checkpoint)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        rows = lake_jobs.archive_rows(batch, keys).withColumn("load_id", F.lit(f"{tag}-{epoch}")).persist()
-        try:
-            lake_jobs.write_archives(rows.drop("load_id"), archive_path)
-            write_parquet(rows, rows_path, ["load_id"])
-        finally:
-            rows.unpersist()
+        rows = lake_jobs.archive_rows(batch, keys)
+        lake_jobs.archive_batches(rows, rows_path, archive_path, f"{tag}-{epoch}")
 
     return _run(stream, each, checkpoint, available_now, processing_time)
 
