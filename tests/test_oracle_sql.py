@@ -36,6 +36,8 @@ CASES = {
     "lake_dedup_records": (lake_jobs.lake_dedup_records, lake_jobs.LAKE_DEDUP_SQL),
     "archive_version_report": (archive_jobs.archive_version_report, archive_jobs.ARCHIVE_VERSION_SQL),
     "fetch_failure_report": (fetch_jobs.fetch_failure_report, fetch_jobs.FETCH_FAILURE_SQL),
+    "json_envelope_scan": (fetch_jobs.json_envelope_scan, fetch_jobs.JSON_ENVELOPE_SCAN_SQL),
+    "fetch_landing": (fetch_jobs.fetch_landing, fetch_jobs.FETCH_LANDING_SQL),
 }
 
 
