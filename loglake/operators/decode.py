@@ -86,11 +86,19 @@ def payload_field(name: str) -> Column:
     return F.col("payload").getField(name)
 
 
-def quarantine_reason() -> Column:
-    """The first failing check of a decoded row, or null for a valid row."""
+def quarantine_reason(time_form: str = "seconds") -> Column:
+    """The first failing check of a decoded row, or null for a valid row.
+
+    ``time_form`` names the time rule: ``"seconds"`` (the lake: the digits
+    among characters 3-19 form a real time) or ``"fraction"`` (archives:
+    the first 12 of all digits after the century form a real time).
+    """
     uid, url = payload_field("user_id"), payload_field("url")
     in_date = payload_field("inDate")
-    time_ok = fields.compact_time_ok(fields.compact_time_seconds(in_date))
+    if time_form == "seconds":
+        time_ok = fields.compact_time_ok(fields.compact_time_seconds(in_date))
+    else:
+        time_ok = fields.compact_time_ok(F.substring(fields.compact_time_fraction(in_date), 1, 12))
     return (
         F.when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit("token"))
         .when(~F.col("readable"), F.lit("payload"))
@@ -124,9 +132,10 @@ def compact_columns(time_digits: str = "seconds") -> list[Column]:
     ]
 
 
-def classify(decoded: DataFrame) -> DataFrame:
-    """Add ``reason`` (null for rows the compact table keeps)."""
-    return decoded.withColumn("reason", quarantine_reason())
+def classify(decoded: DataFrame, time_form: str = "seconds") -> DataFrame:
+    """Add ``reason`` (null for rows the compact table, or with
+    ``time_form="fraction"`` the archives, keep)."""
+    return decoded.withColumn("reason", quarantine_reason(time_form))
 
 
 def compact_rows(classified: DataFrame) -> DataFrame:

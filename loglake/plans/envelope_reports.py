@@ -428,19 +428,12 @@ def distinct_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def segment_rows(classified: DataFrame) -> DataFrame:
     """Valid rows in the archive form, numbered into same date-and-hour runs.
 
-    Validity follows the compact table except that the time keeps every digit
-    after the century and only its first 12 digits must form a real time.
+    ``classified`` carries the archive rule's ``reason``
+    (``decode.classify(..., time_form="fraction")``): validity follows the
+    compact table except that the time keeps every digit after the century
+    and only its first 12 digits must form a real time.
     """
-    in_date = _p("inDate")
-    archive_time = fields.compact_time_fraction(in_date)
-    ok = (
-        F.coalesce(F.col("valid"), F.lit(False))
-        & F.col("readable")
-        & fields.user_id_ok(_p("user_id"))
-        & fields.url_ok(_p("url"))
-        & fields.compact_time_ok(F.substring(archive_time, 1, 12))
-    )
-    rows = classified.where(ok).select(
+    rows = classified.where(F.col("reason").isNull()).select(
         "batch_id", "pos", "recordId", "ArrivalTimeStamp", "payload_json", *decode.compact_columns("fraction")
     )
     rows = decode.positions_by_batch(rows)
@@ -449,9 +442,15 @@ def segment_rows(classified: DataFrame) -> DataFrame:
     return numbered.withColumn("archive_name", name)
 
 
+def archive_classified(spark: SparkSession, root: str) -> DataFrame:
+    """Every envelope decoded and classified by the archive rule."""
+    decoded = decode.decode_envelopes(inputs.table(spark, root, "envelopes"), inputs.keys(spark, root))
+    return decode.classify(decoded, "fraction")
+
+
 def segment_archive_names(spark: SparkSession, root: str) -> DataFrame:
     """Name each same-hour run after the compact time of its last row by position."""
-    rows = segment_rows(inputs.decoded_envelopes(spark, root))
+    rows = segment_rows(archive_classified(spark, root))
     return rows.groupBy("batch_id", "segment_no").agg(
         F.first("archive_name").alias("archive_name"),
         F.count("*").alias("n_records"),

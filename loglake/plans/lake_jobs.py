@@ -311,8 +311,13 @@ def compact_payload_json() -> F.Column:
 def archive_rows(envelopes: DataFrame, keys: Sequence[bytes]) -> DataFrame:
     """Valid envelopes, segmented and named, each re-sealed with a fresh IV
     under the first key; the compact fields ride along as columns."""
-    segmented = envelope_reports.segment_rows(decode.classify(decode.decode_envelopes(envelopes, keys)))
-    segmented = with_payload_maps(segmented)
+    classified = decode.classify(decode.decode_envelopes(envelopes, keys), "fraction")
+    return sealed_segments(classified, keys)
+
+
+def sealed_segments(classified: DataFrame, keys: Sequence[bytes]) -> DataFrame:
+    """Archive rows of envelopes classified by the archive rule."""
+    segmented = with_payload_maps(envelope_reports.segment_rows(classified))
     plaintext = F.encode(compact_payload_json(), "UTF-8")
     sealed = segmented.withColumn("data", seal_token(plaintext, keys[0]))
     return sealed.select(*ARCHIVE_COLUMNS)
@@ -375,11 +380,33 @@ def archive_batches(rows: DataFrame, rows_path: str, archive_path: str, load_id:
     return written
 
 
+def archive_envelopes(
+    envelopes: DataFrame, keys: Sequence[bytes], rows_path: str, archive_path: str, quarantine_path: str,
+    load_id: str,
+) -> DataFrame:
+    """Archive landed envelopes: rejected ones go to the quarantine with the
+    first failing check, valid ones are sealed, written and archived (see
+    :func:`archive_batches`).  Each envelope is decoded once; the decoded
+    rows are kept while both outputs are written (recomputing them gives
+    the same rows).  Returns the written rows of this load."""
+    classified = decode.classify(decode.decode_envelopes(envelopes, keys), "fraction")
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = decode.distinct_positions(decode.quarantine_rows(classified))
+        write_parquet(rejected.withColumn("load_id", F.lit(load_id)), quarantine_path, ["load_id"])
+        return archive_batches(sealed_segments(classified, keys), rows_path, archive_path, load_id)
+    finally:
+        classified.unpersist()
+
+
 def archive_logs(spark: SparkSession, root: str) -> DataFrame:
     """Archive every landed batch into a fresh store; return the archived rows."""
     out = run_folder(spark, "archive_logs")
-    rows = archive_rows(inputs.table(spark, root, "envelopes"), inputs.keys(spark, root))
-    return archive_batches(rows, f"{out}/rows", f"{out}/archives", "all").select(*ARCHIVE_COLUMNS)
+    written = archive_envelopes(
+        inputs.table(spark, root, "envelopes"), inputs.keys(spark, root),
+        f"{out}/rows", f"{out}/archives", f"{out}/quarantine", "all",
+    )
+    return written.select(*ARCHIVE_COLUMNS)
 
 
 SINK_COLUMNS = ["archive_path", "archive_name", "batch_id", "segment_no", "pos", "recordId", "ArrivalTimeStamp", "data"]

@@ -113,15 +113,15 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path: str, rows_path: str,
-                         checkpoint: str, available_now: bool = True,
+                         quarantine_path: str, checkpoint: str, available_now: bool = True,
                          processing_time: str = "5 minutes") -> StreamingQuery:
-    """Archive each micro-batch's segments as gzip JSON Lines; a replayed
-    micro-batch rewrites exactly its own archive directories."""
+    """Archive each micro-batch's segments as gzip JSON Lines and quarantine
+    its invalid envelopes; a replayed micro-batch rewrites exactly its own
+    archive directories and quarantine load."""
     tag = load_tag(checkpoint)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        rows = lake_jobs.archive_rows(batch, keys)
-        lake_jobs.archive_batches(rows, rows_path, archive_path, f"{tag}-{epoch}")
+        lake_jobs.archive_envelopes(batch, keys, rows_path, archive_path, quarantine_path, f"{tag}-{epoch}")
 
     return _run(stream, each, checkpoint, available_now, processing_time)
 

@@ -60,7 +60,7 @@ def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "incremental_archive_ingest")
     query = ingest.start_archive_ingest(
         _envelope_stream(spark, root), inputs.keys(spark, root), f"{out}/archives", f"{out}/rows",
-        f"{out}/checkpoint",
+        f"{out}/quarantine", f"{out}/checkpoint",
     )
     query.awaitTermination()
     return ingest.read_archive_rows(spark, f"{out}/rows")

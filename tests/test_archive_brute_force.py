@@ -48,10 +48,14 @@ def test_archive_scan(spark, data_dir, store):
 
 
 @pytest.mark.parametrize("store", ["sf0.001", "odd"])
-def test_segment_names(spark, data_dir, store):
+def test_segment_names(spark, data_dir, store, scratch_dir):
+    from loglake.plans import inputs, lake_jobs
+
     root = f"{data_dir}/{store}"
     by_batch = defaultdict(list)
+    every = set()
     for r in envelope_reports.decrypt_payloads(spark, root).collect():
+        every.add((r.batch_id, r.pos))
         p = _payload(r.plaintext) if r.valid else None
         if p is None:
             continue
@@ -78,3 +82,12 @@ def test_segment_names(spark, data_dir, store):
     got = {(r.batch_id, r.segment_no): (r.archive_name, r.n_records, r.first_pos, r.last_pos)
            for r in envelope_reports.segment_archive_names(spark, root).collect()}
     assert got == want
+
+    kept = {(b, pos) for b, items in by_batch.items() for pos, _ in items}
+    written = lake_jobs.archive_envelopes(
+        inputs.table(spark, root, "envelopes"), inputs.keys(spark, root),
+        f"{scratch_dir}/rows", f"{scratch_dir}/archives", f"{scratch_dir}/quarantine", "x",
+    )
+    assert {(r.batch_id, r.pos) for r in written.collect()} == kept
+    quarantined = {(r.batch_id, r.pos) for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
+    assert quarantined == every - kept

@@ -44,7 +44,7 @@ CASES = {
 
 
 def _classified(spark, batches):
-    return decode.classify(decode.decode_envelopes(_envelopes(spark, batches), [KEY]))
+    return decode.classify(decode.decode_envelopes(_envelopes(spark, batches), [KEY]), "fraction")
 
 
 def _by_batch(rows, *cols):
@@ -109,5 +109,5 @@ def test_replay_and_late_batches(spark, scratch_dir):
 def test_empty_input_gives_empty_output(spark, scratch_dir):
     empty = spark.createDataFrame(
         [], "batch_id long, pos int, landed_at timestamp, recordId long, ArrivalTimeStamp double, data string")
-    classified = decode.classify(decode.decode_envelopes(empty, [KEY]))
+    classified = decode.classify(decode.decode_envelopes(empty, [KEY]), "fraction")
     assert envelope_reports.segment_rows(classified).count() == 0

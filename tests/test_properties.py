@@ -25,7 +25,7 @@ def test_archive_segments_ignore_input_partitioning(spark, data_dir):
     shuffled = env.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
 
     def segments(df):
-        rows = envelope_reports.segment_rows(decode.classify(decode.decode_envelopes(df, keys)))
+        rows = envelope_reports.segment_rows(decode.classify(decode.decode_envelopes(df, keys), "fraction"))
         return rows.select("batch_id", "pos", "segment_no", "archive_name", *schemas.COMPACT_FIELDS)
 
     assert _rows(segments(env)) == _rows(segments(shuffled))
