@@ -325,13 +325,16 @@ def rekeyed_rows(decoded: DataFrame, new_key: bytes) -> DataFrame:
     )
 
 
-def rekeyed_archives(rows: DataFrame) -> DataFrame:
-    """One new stored version per archive path: the envelopes in ``pos``
-    order as a JSON list.  An archive holds at most a few hundred envelopes,
-    so collecting one archive's elements is bounded."""
+def rekeyed_archives(rows: DataFrame, first_object_id) -> DataFrame:
+    """One new stored version per archive path, in the shape of the archive
+    table: a fresh ``object_id`` from ``first_object_id`` upwards, the same
+    path and name, the time of storing, and the envelopes in ``pos`` order
+    as a JSON list.  A stored archive is one run of a fetch of at most 100
+    records, so gathering one archive's elements is bounded."""
     envelope = F.struct("pos", F.struct("recordId", "ArrivalTimeStamp", "data").alias("e"))
     per_path = rows.groupBy("archive_path", "archive_name").agg(F.sort_array(F.collect_list(envelope)).alias("_l"))
     return per_path.select(
+        (first_object_id + F.monotonically_increasing_id()).alias("object_id"),
         "archive_path",
         "archive_name",
         F.current_timestamp().alias("stored_at"),
@@ -350,7 +353,8 @@ def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None)
     # from the written elements, so both agree even if executors are lost.
     rekeyed_rows(decoded, key).write.parquet(f"{out}/elements")
     elements = spark.read.parquet(f"{out}/elements")
-    write_parquet(rekeyed_archives(elements), f"{out}/versions", ["archive_name"])
+    first_id = archives.agg(F.max("object_id") + 1).scalar()
+    rekeyed_archives(elements, first_id).write.parquet(f"{out}/versions")
     return elements.select("archive_name", "pos", "recordId", "ArrivalTimeStamp", "rekeyed", "data")
 
 

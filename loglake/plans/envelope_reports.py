@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglake import schemas
 from loglake.functions import fields
 from loglake.functions.fernet import seal_token
 from loglake.operators import batching, decode
 from loglake.plans import inputs
+from loglake.session import run_folder
+from loglake.sinks.writers import write_parquet
 
 
 def _p(name: str):
@@ -152,11 +155,33 @@ def slice_time_ranges(spark: SparkSession, root: str) -> DataFrame:
     return ranges.withColumn("range_name", F.concat_ws("~", "first_time", "last_time"))
 
 
-def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def quarantined(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct envelope the compact table rejects, with its first failing check."""
     return _distinct(decode.quarantine_rows(inputs.decoded_envelopes(spark, root)))
 
 
+def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine as its own table (one load per run, so earlier
+    loads are kept) and read it back."""
+    out = run_folder(spark, "payload_quarantine")
+    rows = quarantined(spark, root).withColumn("load_id", F.lit("all"))
+    write_parquet(rows, out, ["load_id"])
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out).drop("load_id")
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("recordId", T.LongType()),
+        T.StructField("ArrivalTimeStamp", T.DoubleType()),
+        T.StructField("data", T.StringType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+
+
 def token_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: missing, unauthenticated, unreadable and readable envelopes."""
     df = decode.positions_by_batch(

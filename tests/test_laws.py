@@ -66,3 +66,21 @@ def test_roundtrip_flags(spark, root):
         assert r.url_ok == (url == "/".join(x for x in url.split("/") if x))  # outer slashes are lost
         assert r.user_ok
         assert r.all_ok == (r.user_ok and r.method_ok and r.url_ok and r.time_ok)
+
+
+def test_rekeyed_versions_have_the_archive_shape(spark, root):
+    from loglake.plans.archive_jobs import rekeyed_archives, rekeyed_rows, decoded_archive_rows
+
+    archives = inputs.table(spark, root, "archives")
+    keys = inputs.keys(spark, root)
+    elements = rekeyed_rows(decoded_archive_rows(archives, keys), bytes(range(100, 132))).cache()
+    first = archives.agg(F.max("object_id") + 1).first()[0]
+    versions = rekeyed_archives(elements, F.lit(first)).collect()
+    assert [f for f in rekeyed_archives(elements, F.lit(first)).columns] == [
+        "object_id", "archive_path", "archive_name", "stored_at", "body"]
+    assert len({v.object_id for v in versions}) == len(versions) and min(v.object_id for v in versions) >= first
+    assert len({v.archive_path for v in versions}) == len(versions)
+    n = {v.archive_path: len(json.loads(v.body)) for v in versions}
+    per_path = {r.archive_path: r["count"] for r in elements.groupBy("archive_path").count().collect()}
+    assert n == per_path
+    elements.unpersist()
