@@ -17,6 +17,8 @@ Codecs that can meet input they cannot map take ``on_error``: ``"null"``
 
 from __future__ import annotations
 
+import base64
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def compact_user_id(user_id: Column, on_error: str = "null") -> Column:
     return _checked(value, user_id, on_error, "user id")
 
 
+def compact_user_id_text(user_id: str) -> str:
+    """The compact form of one 64-hex id, for building filters on the driver."""
+    raw = bytes.fromhex(user_id.strip())
+    if len(raw) != 32:
+        raise ValueError("a user id is 64 hex digits")
+    halves = (raw[:16], raw[16:])
+    return "".join(base64.urlsafe_b64encode(h).decode("ascii").rstrip("=") for h in halves)
+
+
 def _hex_half(b64_22: Column) -> Column:
     raw = F.try_to_binary(F.concat(F.translate(b64_22, "-_", "+/"), F.lit("==")), F.lit("base64"))
     # Only canonical text restores: the last character may carry just two

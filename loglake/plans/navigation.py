@@ -133,10 +133,13 @@ def user_activity_lookup(spark: SparkSession, root: str, user_hex: str | None =
     keys = inputs.keys(spark, root)
     archives = inputs.table(spark, root, "archives")
     restored = archive_jobs.restored_archive_rows(archive_jobs.decoded_archive_rows(archives, keys))
+    # Only the user's own compact id restores to the user, so this filter is
+    # exact and reaches the lake scan.
+    lake_rows = lake.where(F.col("user_id") == F.lit(fields.compact_user_id_text(user)))
     return user_activity_lookup_of(
         inputs.decoded_envelopes(spark, root),
         restored.where("pos IS NOT NULL"),
-        lake_reports.restore_lake_records_of(lake),
+        lake_reports.restore_lake_records_of(lake_rows),
         user,
     )
 

@@ -91,3 +91,8 @@ def test_fail_mode_stops_at_bad_values(spark, fn, good, bad, type_):
     assert _one(spark, lambda c: fn(c, on_error="fail"), [good, None], type_)[1] is None
     with pytest.raises((PySparkException, Py4JJavaError)):
         _one(spark, lambda c: fn(c, on_error="fail"), [good, bad], type_)
+
+
+def test_driver_side_compact_id_matches_the_column(spark):
+    assert fields.compact_user_id_text(HEX) == COMPACT
+    assert fields.compact_user_id_text(HEX.upper()) == COMPACT
