@@ -162,29 +162,56 @@ def restore_logs(spark: SparkSession, root: str, names: Sequence[str] | None = N
 
 
 def restore_stored_archives(
-    spark: SparkSession, archive_root: str, names: Sequence[str], keys: Sequence[bytes]
+    spark: SparkSession, archive_root: str, names: Sequence[str] | DataFrame, keys: Sequence[bytes]
 ) -> DataFrame:
     """Restore archives written by :func:`loglake.plans.lake_jobs.write_archives`.
 
-    Each name's first ten characters give its hour directory; the read is
-    limited to those ``year=/month=/day=/hour=`` directories by partition
-    filters, so only the named hours are listed and read.
+    Each name's first ten characters give its hour directory.  A list of
+    names becomes partition filters on ``year=/month=/day=/hour=``, so only
+    the named hours are listed and read; a DataFrame of names (column
+    ``archive_name``) is joined on the hour columns and the name, which
+    dynamic partition pruning turns into the same directory pruning.
     """
     from loglake.plans import lake_jobs
 
-    bare = sorted({n[:-3] if n.endswith(".gz") else n for n in names})
-    if not bare:
-        raise ValueError("no archive names given")
-    hours = sorted({(n[0:4], n[4:6], n[6:8], n[8:10]) for n in bare})
-    in_hours = None
-    for y, m, d, h in hours:
-        cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & (F.col("hour") == h)
-        in_hours = cond if in_hours is None else in_hours | cond
-    lines = lake_jobs.read_archives(spark, archive_root).where(in_hours).where(F.col("archive_name").isin(bare))
+    lines = lake_jobs.read_archives(spark, archive_root)
+    if isinstance(names, DataFrame):
+        name = bare_name(F.col("archive_name"))
+        wanted = names.select(
+            name.alias("archive_name"),
+            F.substring(name, 1, 4).alias("year"),
+            F.substring(name, 5, 2).alias("month"),
+            F.substring(name, 7, 2).alias("day"),
+            F.substring(name, 9, 2).alias("hour"),
+        ).distinct()
+        lines = lines.join(wanted, ["year", "month", "day", "hour", "archive_name"], "left_semi")
+    else:
+        bare = sorted({n[:-3] if n.endswith(".gz") else n for n in names})
+        if not bare:
+            raise ValueError("no archive names given")
+        in_hours = None
+        for y, m, d, h in sorted({(n[0:4], n[4:6], n[6:8], n[8:10]) for n in bare}):
+            cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & (F.col("hour") == h)
+            in_hours = cond if in_hours is None else in_hours | cond
+        lines = lines.where(in_hours).where(F.col("archive_name").isin(bare))
     decoded = decode.decode_envelopes(lines.drop("archive_path"), keys)
     return restored_archive_rows(decoded)
 
 
+def archive_store_restore(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every landed batch into a fresh store of this library's own
+    layout, then restore every archive from that store by name."""
+    from loglake.plans import lake_jobs
+
+    out = run_folder(spark, "archive_store_restore")
+    keys = inputs.keys(spark, root)
+    written = lake_jobs.archive_envelopes(
+        inputs.table(spark, root, "envelopes"), keys,
+        f"{out}/rows", f"{out}/archives", f"{out}/quarantine", "all",
+    )
+    return restore_stored_archives(spark, f"{out}/archives", written.select("archive_name"), keys)
+
+
 def restore_archive_files(
     spark: SparkSession, root: str, names: Sequence[str], keys: Sequence[bytes]
 ) -> DataFrame:

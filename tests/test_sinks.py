@@ -80,3 +80,26 @@ def test_failure_log_holds_each_unusable_response_once(spark, data_dir, scratch_
     assert sorted(r.fetch_id for r in failures.collect()) == sorted(r.fetch_id for r in unusable.collect())
     landed = fetch_jobs.read_landed(spark, f"{scratch_dir}/landed")
     assert landed.count() == landed.dropDuplicates(["batch_id", "pos"]).count()
+
+
+def test_store_restore_by_name_frame_matches_the_archived_rows(spark, data_dir):
+    from loglake.functions import fields
+    from loglake.plans import archive_jobs
+
+    root = f"{data_dir}/sf0.001"
+    restored = archive_jobs.archive_store_restore(spark, root)
+    plan = restored._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.archive_name, r.pos, r.user_id, r.url, r.method, r.inDate) for r in restored.collect())
+    archived = lake_jobs.archive_logs(spark, root)
+    want = sorted(
+        (r.archive_name, r.pos, r.u, r.p, r.m, r.t)
+        for r in archived.select(
+            "archive_name", "pos",
+            fields.restore_user_id(F.col("user_id")).alias("u"),
+            fields.decode_url(F.col("url")).alias("p"),
+            fields.decode_method(F.col("method")).alias("m"),
+            fields.restore_time(F.col("inDate")).alias("t"),
+        ).collect()
+    )
+    assert got == want and got
+    assert "PartitionFilters" in plan
