@@ -111,3 +111,15 @@ def test_a_planted_burst_is_flagged(spark):
     scores = navigation.anomaly_scores(navigation.user_day_features(lake))
     flagged = {(r.user_id, str(r.day)) for r in scores.where("flagged").collect()}
     assert flagged == {("user0", "2026-02-06")}
+
+
+def test_sessionised_records_carry_their_session(spark):
+    from loglake.operators import lake as lake_ops
+
+    # Made-up lake rows of one user: three records, an idle hour after the second.
+    cols = "range_name string, year string, month string, day string, hour string, user_id string, " \
+           "record_id string, activity string, url string, method int, name string, inDate string, detail string"
+    rows = [("r", "2026", "02", "10", "10", "u", str(i), "view", "0", 1, "n", t, None)
+            for i, t in enumerate(["260210100000", "260210101000", "260210113000"])]
+    got = {r.record_id: r.session_no for r in lake_ops.sessionised(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {"0": 1, "1": 1, "2": 2}

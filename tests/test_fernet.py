@@ -85,3 +85,11 @@ def test_round_trip_lengths_and_hmac(spark, n):
         assert raw[-32:] == expect
     outs = _open(spark, tokens)
     assert all(o.valid and bytes(o.plaintext) == plain for o in outs)
+
+
+def test_key_text_round_trips():
+    from loglake.functions.fernet import decode_key, encode_key
+
+    assert decode_key(encode_key(KEY)) == KEY
+    with pytest.raises(ValueError):
+        encode_key(KEY[:16])
