@@ -409,6 +409,19 @@ SELECT from_url, to_url, count(*) AS n_transitions, count(DISTINCT user_id) AS n
 FROM m WHERE rn > 1 GROUP BY 1, 2
 """
 
+DETAIL_FIELD_PROFILE_SQL = f"""
+WITH r AS (SELECT {_ACTIVITY} AS activity, detail,
+                  CASE WHEN json_valid(detail) THEN json_type(detail) = 'OBJECT' ELSE false END AS is_obj
+           FROM lake_rows),
+k AS (SELECT activity, detail, unnest(json_keys(detail)) AS key_name FROM r WHERE is_obj)
+SELECT activity, key_name, count(*) AS n_rows,
+       sum(CASE WHEN json_type(json_extract(detail, '$."' || key_name || '"')) = 'NULL' THEN 1 ELSE 0 END) AS n_null
+FROM k GROUP BY 1, 2
+UNION ALL
+SELECT activity, NULL AS key_name, sum(CASE WHEN is_obj THEN 0 ELSE 1 END) AS n_rows, 0 AS n_null
+FROM r GROUP BY 1
+"""
+
 RESTORE_USER_IDS_SQL = """
 WITH u AS (SELECT DISTINCT user_id FROM lake_rows),
 h AS (SELECT user_id,

@@ -29,6 +29,7 @@ CASES = {
     "hour_coverage_gaps": (lake_reports.hour_coverage_gaps, lake_reports.HOUR_COVERAGE_GAPS_SQL),
     "user_hourly_activity": (lake_reports.user_hourly_activity, lake_reports.USER_HOURLY_ACTIVITY_SQL),
     "user_sessions": (lake_reports.user_sessions, lake_reports.USER_SESSIONS_SQL),
+    "detail_field_profile": (lake_reports.detail_field_profile, lake_reports.DETAIL_FIELD_PROFILE_SQL),
     "path_transition_counts": (lake_reports.path_transition_counts, lake_reports.PATH_TRANSITIONS_SQL),
     "restore_user_ids": (lake_reports.restore_user_ids, lake_reports.RESTORE_USER_IDS_SQL),
     "restore_lake_records": (lake_reports.restore_lake_records, lake_reports.RESTORE_LAKE_RECORDS_SQL),
