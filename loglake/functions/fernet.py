@@ -60,6 +60,7 @@ def hmac_sha256(message: Column, sign_key: bytes) -> Column:
 
 
 def strip_outer_space(text: Column) -> Column:
+    """Text without leading and trailing white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 

@@ -49,6 +49,7 @@ def _b64_half(hex32: Column) -> Column:
 
 
 def user_id_ok(user_id: Column) -> Column:
+    """True for exactly 64 hex digits, either case; false otherwise, null included."""
     return F.coalesce(user_id.rlike(HEX64), F.lit(False))
 
 
@@ -123,6 +124,7 @@ def _segment_word(part: Column) -> Column:
 
 
 def is_known_segment(part: Column) -> Column:
+    """True when a path part is one of the six dictionary words (case-sensitive)."""
     return part.isin(URL_SEGMENTS)
 
 
@@ -167,6 +169,7 @@ def parse_compact_time(compact: Column, on_error: str = "null") -> Column:
 
 
 def compact_time_ok(compact: Column) -> Column:
+    """True when ``compact`` is 12 digits forming a real UTC time of year 20yy."""
     return F.coalesce(parse_compact_time(compact).isNotNull(), F.lit(False))
 
 

@@ -16,18 +16,22 @@ from loglake.functions import fields
 
 
 def by_batch():
+    """All rows of a batch."""
     return Window.partitionBy("batch_id")
 
 
 def in_order():
+    """The rows of a batch in position order."""
     return Window.partitionBy("batch_id").orderBy("pos")
 
 
 def up_to_here():
+    """From a batch's first row up to the current row, in position order."""
     return in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before_here():
+    """The rows of a batch before the current row, in position order."""
     return in_order().rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -83,6 +83,7 @@ def decode_envelopes(df: DataFrame, keys: Sequence[bytes]) -> DataFrame:
 
 
 def payload_field(name: str) -> Column:
+    """One of the eight payload keys of a parsed row, as text."""
     return F.col("payload").getField(name)
 
 

@@ -20,6 +20,7 @@ def drop_envelope_of(envelopes: DataFrame) -> DataFrame:
 
 
 def drop_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row without its record id and arrival time."""
     return drop_envelope_of(_envelopes(spark, root))
 
 

@@ -76,18 +76,21 @@ def parse_payload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The payload user id of every readable envelope with its 44-character compact form."""
     df = inputs.readable_envelopes(spark, root)
     uid = _p("user_id")
     return _distinct(df.select("batch_id", "pos", uid.alias("user_id"), fields.compact_user_id(uid).alias("compact")))
 
 
 def encode_methods(spark: SparkSession, root: str) -> DataFrame:
+    """The payload verb of every readable envelope with its method code."""
     df = inputs.readable_envelopes(spark, root)
     m = _p("method")
     return _distinct(df.select("batch_id", "pos", m.alias("method"), fields.encode_method(m).alias("code")))
 
 
 def encode_url_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The payload path of every readable envelope with its coded form, if it has one."""
     df = inputs.readable_envelopes(spark, root)
     url = _p("url")
     return _distinct(
@@ -98,12 +101,14 @@ def encode_url_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_times_fraction(spark: SparkSession, root: str) -> DataFrame:
+    """The payload event time of every readable envelope in the archive form (all digits)."""
     df = inputs.readable_envelopes(spark, root)
     t = _p("inDate")
     return _distinct(df.select("batch_id", "pos", t.alias("inDate"), fields.compact_time_fraction(t).alias("compact")))
 
 
 def compact_times_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """The payload event time of every readable envelope in the lake form, and whether it is real."""
     df = inputs.readable_envelopes(spark, root)
     t = _p("inDate")
     compact = fields.compact_time_seconds(t)
@@ -115,6 +120,7 @@ def compact_times_seconds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_iso_times(spark: SparkSession, root: str) -> DataFrame:
+    """The payload event time of every readable envelope parsed as strict ISO text."""
     df = inputs.readable_envelopes(spark, root)
     t = _p("inDate")
     return _distinct(df.select("batch_id", "pos", t.alias("inDate"), fields.parse_iso_time(t).alias("ts")))
@@ -389,6 +395,7 @@ def serialize_columns(df: DataFrame) -> DataFrame:
 
 
 def serialize_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Every compact row as one line of UTF-8 JSON, ready to be sealed again."""
     return serialize_columns(compact_table(spark, root))
 
 
@@ -436,6 +443,7 @@ def hourly_activity_counts_of(rows: DataFrame) -> DataFrame:
 
 
 def hourly_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """What activity is in the encrypted logs, hour by hour: records and users per event hour, activity and method."""
     return hourly_activity_counts_of(_compact_with(inputs.decoded_envelopes(spark, root)))
 
 

@@ -11,6 +11,7 @@ from loglake.sources.tables import read_keys, read_table
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the store's tables, read with its explicit schema in a UTC session."""
     use_utc(spark)
     return read_table(spark, root, name)
 

@@ -109,6 +109,7 @@ def read_compact_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine: one row per rejected ``(batch_id, pos)`` over all loads."""
     rows = read_partitioned(spark, quarantine_path, QUARANTINE_TABLE)
     return rows.dropDuplicates(["batch_id", "pos"]).select(*decode.QUARANTINE_COLUMNS)
 
@@ -153,6 +154,7 @@ def stage_ranges(compact: DataFrame, stage_path: str) -> None:
 
 
 def parquet_range_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Stage every batch's head and rest slices as datasets and read them back."""
     out = run_folder(spark, "parquet_range_sink")
     stage_ranges(envelope_reports.compact_table(spark, root, by_batch=True), f"{out}/stage")
     return read_partitioned(spark, f"{out}/stage", RANGE_TABLE).select(*RANGE_COLUMNS)
@@ -183,6 +185,7 @@ def publish_lake(staged: DataFrame, lake_path: str) -> None:
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The published lake with its directory values as text columns."""
     return read_partitioned(spark, lake_path, LAKE_TABLE).select(*PUBLISHED_COLUMNS)
 
 
@@ -237,6 +240,7 @@ def land_raw(envelopes: DataFrame, landing_path: str) -> None:
 
 
 def raw_json_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every batch, still encrypted, under its arrival range and read it back."""
     out = run_folder(spark, "raw_json_landing")
     land_raw(inputs.table(spark, root, "envelopes"), f"{out}/landing")
     return read_partitioned(spark, f"{out}/landing", RAW_TABLE, "json").select(*RAW_COLUMNS)

@@ -27,22 +27,26 @@ def decode_url_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restore_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored compact time rebuilt as ISO text."""
     rows = _lake(spark, root).select("inDate").distinct()
     return rows.select("inDate", fields.restore_time(F.col("inDate")).alias("restored"))
 
 
 def restore_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored compact user id expanded to 64 hex digits."""
     rows = _lake(spark, root).select("user_id").distinct()
     return rows.select("user_id", fields.restore_user_id(F.col("user_id")).alias("restored"))
 
 
 def parse_compact_times(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored compact time as a timestamp and its hour of day."""
     rows = _lake(spark, root).select("inDate").distinct()
     dt = fields.parse_compact_time(F.col("inDate"))
     return rows.select("inDate", dt.alias("dt"), F.hour(dt).alias("hour"))
 
 
 def own_hour_columns() -> list:
+    """year, month, day and hour taken from a row's own compact time."""
     return fields.hour_columns(F.col("inDate"))
 
 
@@ -71,6 +75,7 @@ def misfiled_lake_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def method_mix_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity, how many lake rows used GET, POST or another verb."""
     rows = _lake(spark, root).select(lake_ops.normalised_activity().alias("activity"), "method")
 
     def count_if(cond):
@@ -265,6 +270,7 @@ def restore_lake_records_of(lake: DataFrame) -> DataFrame:
 
 
 def restore_lake_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every lake row in readable form."""
     return restore_lake_records_of(_lake(spark, root))
 
 

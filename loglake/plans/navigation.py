@@ -111,6 +111,7 @@ def user_activity_lookup_of(
 
 
 def decode_distinct(decoded: DataFrame) -> DataFrame:
+    """Readable envelopes, one per ``(batch_id, pos)``."""
     return decoded.where("valid AND readable").dropDuplicates(["batch_id", "pos"])
 
 

@@ -21,6 +21,7 @@ MAX_KEYS = 64
 
 
 def table_path(root: str, name: str) -> str:
+    """The file of table ``name`` in the store at ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -50,4 +51,5 @@ def fernet_keys(keys_df: DataFrame) -> list[bytes]:
 
 
 def read_keys(spark: SparkSession, root: str) -> list[bytes]:
+    """The store's Fernet keys (see :func:`fernet_keys`)."""
     return fernet_keys(read_table(spark, root, "fernet_keys"))

@@ -45,6 +45,7 @@ def landed_stream(spark: SparkSession, path: str, schema=schemas.ENVELOPES, fmt:
 
 
 def load_tag(checkpoint: str) -> str:
+    """A stable tag of a checkpoint folder, so load ids of two streams never collide."""
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
@@ -109,6 +110,7 @@ COUNTS_COLUMNS = ["event_hour", "activity", "method", "n_records", "n_users"]
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The hourly counts table kept by :func:`start_hourly_counts`."""
     return spark.read.parquet(counts_path).select(*COUNTS_COLUMNS)
 
 
@@ -127,6 +129,7 @@ def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path:
 
 
 def read_archive_rows(spark: SparkSession, rows_path: str) -> DataFrame:
+    """The archived rows written by :func:`start_archive_ingest`, one per ``(batch_id, pos)``."""
     rows = spark.read.parquet(rows_path)
     return rows.dropDuplicates(["batch_id", "pos"]).select(*lake_jobs.ARCHIVE_COLUMNS)
 
