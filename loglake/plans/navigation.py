@@ -135,7 +135,12 @@ def user_activity_lookup(spark: SparkSession, root: str, user_hex: str | None =
     archives = inputs.table(spark, root, "archives")
     restored = archive_jobs.restored_archive_rows(archive_jobs.decoded_archive_rows(archives, keys))
     # Only the user's own compact id restores to the user, so this filter is
-    # exact and reaches the lake scan.
+    # exact and reaches the lake scan.  An empty lake has no default user.
+    if not user:
+        return user_activity_lookup_of(
+            inputs.decoded_envelopes(spark, root).where(F.lit(False)), restored.where(F.lit(False)),
+            lake_reports.restore_lake_records_of(lake.where(F.lit(False))), "0" * 64,
+        )
     lake_rows = lake.where(F.col("user_id") == F.lit(fields.compact_user_id_text(user)))
     return user_activity_lookup_of(
         inputs.decoded_envelopes(spark, root),

@@ -123,3 +123,15 @@ def test_sessionised_records_carry_their_session(spark):
             for i, t in enumerate(["260210100000", "260210101000", "260210113000"])]
     got = {r.record_id: r.session_no for r in lake_ops.sessionised(spark.createDataFrame(rows, cols)).collect()}
     assert got == {"0": 1, "1": 1, "2": 2}
+
+
+def test_lookup_of_an_empty_lake_is_empty(spark, data_dir, scratch_dir):
+    import shutil
+
+    from loglake.plans import navigation as nav
+
+    root = f"{data_dir}/sf0.001"
+    store = f"{scratch_dir}/store"
+    shutil.copytree(root, store)
+    spark.read.parquet(f"{root}/lake_rows.parquet").limit(0).write.mode("overwrite").parquet(f"{store}/lake_rows.parquet")
+    assert nav.user_activity_lookup(spark, store).count() == 0
