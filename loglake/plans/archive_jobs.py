@@ -378,8 +378,9 @@ def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None)
     out = run_folder(spark, "rekey_archives")
     # New tokens are random: write them once and build the stored versions
     # from the written elements, so both agree even if executors are lost.
-    rekeyed_rows(decoded, key).write.parquet(f"{out}/elements")
-    elements = spark.read.parquet(f"{out}/elements")
+    rows = rekeyed_rows(decoded, key)
+    rows.write.parquet(f"{out}/elements")
+    elements = spark.read.schema(rows.schema).parquet(f"{out}/elements")
     first_id = archives.agg(F.max("object_id") + 1).scalar()
     rekeyed_archives(elements, first_id).write.parquet(f"{out}/versions")
     return elements.select("archive_name", "pos", "recordId", "ArrivalTimeStamp", "rekeyed", "data")

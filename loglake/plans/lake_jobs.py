@@ -377,9 +377,11 @@ def archive_batches(rows: DataFrame, rows_path: str, archive_path: str, load_id:
     keeps the archives and the row table identical whatever executors are
     lost.  Returns the written rows of this load.
     """
-    write_parquet(rows.withColumn("load_id", F.lit(load_id)), rows_path, ["load_id"], rebalance=False)
+    with_load = rows.withColumn("load_id", F.lit(load_id))
+    write_parquet(with_load, rows_path, ["load_id"], rebalance=False)
     spark = rows.sparkSession
-    written = spark.read.parquet(rows_path).where(F.col("load_id") == load_id).drop("load_id")
+    written = spark.read.schema(with_load.schema).parquet(rows_path)
+    written = written.where(F.col("load_id") == load_id).drop("load_id")
     write_archives(written, archive_path)
     return written
 

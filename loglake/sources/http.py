@@ -47,6 +47,8 @@ class _Reader(DataSourceReader):
         return [_Endpoint(i, u) for i, u in enumerate(self.urls)]
 
     def read(self, partition: _Endpoint):
+        if not isinstance(partition, _Endpoint):
+            return
         try:
             with urllib.request.urlopen(partition.url, timeout=self.timeout) as resp:
                 status = getattr(resp, "status", None) or 200
@@ -75,6 +77,8 @@ class HttpLogSource(DataSource):
 
 def read_endpoints(spark: SparkSession, urls: Sequence[str], timeout: float = 30.0) -> DataFrame:
     """One row per request: endpoint, request number, status and body."""
+    if not urls:
+        return spark.createDataFrame([], RESPONSE_SCHEMA)
     spark.dataSource.register(HttpLogSource)
     return (
         spark.read.format(SOURCE_NAME)

@@ -23,11 +23,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake import schemas
 from loglake.plans import envelope_reports, fetch_jobs, lake_jobs
-from loglake.sinks.writers import write_parquet
+from loglake.sinks.writers import read_or_empty, write_parquet
 
 HOURS = schemas.HOUR_COLUMNS
 
@@ -109,9 +110,21 @@ def start_hourly_counts(stream: DataFrame, keys: Sequence[bytes], table_path: st
 COUNTS_COLUMNS = ["event_hour", "activity", "method", "n_records", "n_users"]
 
 
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_hour", T.TimestampType()),
+        T.StructField("activity", T.StringType()),
+        T.StructField("method", T.IntegerType()),
+        T.StructField("n_records", T.LongType()),
+        T.StructField("n_users", T.LongType()),
+        *[T.StructField(c, T.StringType()) for c in HOURS],
+    ]
+)
+
+
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The hourly counts table kept by :func:`start_hourly_counts`."""
-    return spark.read.parquet(counts_path).select(*COUNTS_COLUMNS)
+    return read_or_empty(spark, counts_path, COUNTS_SCHEMA).select(*COUNTS_COLUMNS)
 
 
 def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path: str, rows_path: str,
@@ -128,9 +141,24 @@ def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path:
     return _run(stream, each, checkpoint, available_now, processing_time)
 
 
+ARCHIVE_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("segment_no", T.IntegerType()),
+        T.StructField("archive_name", T.StringType()),
+        T.StructField("recordId", T.LongType()),
+        T.StructField("ArrivalTimeStamp", T.DoubleType()),
+        T.StructField("data", T.StringType()),
+        *[f for f in schemas.LAKE_ROWS.fields if f.name in schemas.COMPACT_FIELDS],
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+
+
 def read_archive_rows(spark: SparkSession, rows_path: str) -> DataFrame:
     """The archived rows written by :func:`start_archive_ingest`, one per ``(batch_id, pos)``."""
-    rows = spark.read.parquet(rows_path)
+    rows = read_or_empty(spark, rows_path, ARCHIVE_ROWS_SCHEMA)
     return rows.dropDuplicates(["batch_id", "pos"]).select(*lake_jobs.ARCHIVE_COLUMNS)
 
 
