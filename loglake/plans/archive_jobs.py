@@ -311,7 +311,9 @@ def reconcile(archive_side: DataFrame, lake_side: DataFrame) -> DataFrame:
             F.lit(0 if is_archive else 1).alias("_l"),
         )
 
-    both = side(archive_side, True).unionByName(side(lake_side, False))
+    # One exchange on record_id serves both groupings; a record has only a
+    # few copies, so there is nothing to combine before it.
+    both = side(archive_side, True).unionByName(side(lake_side, False)).repartition("record_id")
     per_fp = both.groupBy("record_id", "_fp").agg(F.sum("_a").alias("_na"), F.sum("_l").alias("_nl"))
     per_record = per_fp.groupBy("record_id").agg(
         F.sum("_na").cast("bigint").alias("n_archive"),

@@ -91,3 +91,36 @@ def test_segment_names(spark, data_dir, store, scratch_dir):
     assert {(r.batch_id, r.pos) for r in written.collect()} == kept
     quarantined = {(r.batch_id, r.pos) for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
     assert quarantined == every - kept
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_reconciliation(spark, data_dir, store):
+    from loglake.plans import inputs
+
+    root = f"{data_dir}/{store}"
+    keys = inputs.keys(spark, root)
+    archive = archive_jobs.backfill_rows(archive_jobs.decoded_archive_rows(read_table(spark, root, "archives"), keys))
+    lake = read_table(spark, root, "lake_rows")
+    fields_ = ["user_id", "activity", "url", "method", "name", "inDate"]
+
+    def detail(d):
+        try:
+            return json.dumps(json.loads(d), sort_keys=True)
+        except (TypeError, ValueError):
+            return d
+
+    sides = defaultdict(lambda: [0, 0, set(), set()])
+    for i, df in enumerate([archive, lake]):
+        for r in df.collect():
+            if r.record_id is None:
+                continue
+            entry = sides[r.record_id]
+            entry[i] += 1
+            entry[2 + i].add(tuple(r[f] for f in fields_) + (detail(r.detail),))
+    want = {}
+    for rid, (na, nl, fa, fl) in sides.items():
+        status = "both" if na and nl else ("archive_only" if na else "lake_only")
+        want[rid] = (na, nl, status, bool(fa & fl) if status == "both" else None)
+    got = {r.record_id: (r.n_archive, r.n_lake, r.status, r.fields_match)
+           for r in archive_jobs.archive_lake_reconciliation(spark, root).collect()}
+    assert got == want
