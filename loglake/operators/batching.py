@@ -89,7 +89,7 @@ def arrival_ranges(df: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per batch: the arrival minute labels of the first and last rows with an
     arrival time, by position, and ``name = first-last``."""
     timed = F.when(F.col("ArrivalTimeStamp").isNotNull(), F.col("pos"))
-    ranges = df.groupBy("batch_id").agg(
+    ranges = df.repartition("batch_id").groupBy("batch_id").agg(
         F.min_by("ArrivalTimeStamp", timed).alias("_first"),
         F.max_by("ArrivalTimeStamp", timed).alias("_last"),
         F.count_distinct("pos").alias("n_rows"),

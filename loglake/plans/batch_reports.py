@@ -43,6 +43,8 @@ def arrival_minute_labels(spark: SparkSession, root: str, tz: str = "UTC") -> Da
 def fixed_size_chunks(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
     """Archive units of at most ``size`` positions per batch."""
     rows = batching.chunk_numbers(_envelopes(spark, root).select("batch_id", "pos"), size)
+    # One exchange by batch serves the distinct positions and the chunk totals.
+    rows = rows.repartition("batch_id")
     return rows.groupBy("batch_id", "chunk_no").agg(
         F.count_distinct("pos").alias("n_rows"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos")
     )
@@ -50,7 +52,7 @@ def fixed_size_chunks(spark: SparkSession, root: str, size: int = 100) -> DataFr
 
 def batch_integrity_report(spark: SparkSession, root: str, max_positions: int = 100) -> DataFrame:
     """Repeated rows, missing positions, oversize and landing delay per batch."""
-    per_batch = _envelopes(spark, root).groupBy("batch_id").agg(
+    per_batch = _envelopes(spark, root).repartition("batch_id").groupBy("batch_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("pos").alias("n_positions"),
         F.max("pos").alias("max_pos"),
@@ -74,17 +76,29 @@ def batch_integrity_report(spark: SparkSession, root: str, max_positions: int =
 
 
 def duplicate_envelope_report(spark: SparkSession, root: str) -> DataFrame:
-    """Records that sit at two or more distinct positions, and where."""
-    rows = decode.distinct_positions(
+    """Records that sit at two or more distinct positions, and where.
+
+    Copies of a position share its record id, so one exchange by record id
+    serves the removal of copies, the per-batch totals and the per-record
+    totals.  Whether all copies carry one token is ``min = max`` over the
+    tokens, with none missing, rather than a distinct count.
+    """
+    rows = (
         _envelopes(spark, root).where("recordId IS NOT NULL").select("batch_id", "pos", "recordId", "data")
+        .repartition("recordId").dropDuplicates(["recordId", "batch_id", "pos"])
     )
-    per_record = rows.groupBy("recordId").agg(
-        F.count("*").alias("n_copies"),
-        F.count_distinct("batch_id").alias("n_batches"),
+    per_batch = rows.groupBy("recordId", "batch_id").agg(
+        F.count("*").alias("_n"), F.count("data").alias("_n_data"),
+        F.min("data").alias("_lo"), F.max("data").alias("_hi"),
+    )
+    per_record = per_batch.groupBy("recordId").agg(
+        F.sum("_n").cast("bigint").alias("n_copies"),
+        F.count("*").alias("n_batches"),
         F.min("batch_id").alias("first_batch"),
         F.max("batch_id").alias("last_batch"),
-        F.count("data").alias("_n_data"),
-        F.count_distinct("data").alias("_n_tokens"),
+        F.sum("_n_data").alias("_n_data"),
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
     )
     return per_record.where("n_copies >= 2").select(
         "recordId",
@@ -92,7 +106,7 @@ def duplicate_envelope_report(spark: SparkSession, root: str) -> DataFrame:
         "n_batches",
         "first_batch",
         "last_batch",
-        ((F.col("_n_data") == F.col("n_copies")) & (F.col("_n_tokens") == 1)).alias("same_token"),
+        ((F.col("_n_data") == F.col("n_copies")) & (F.col("_lo") == F.col("_hi"))).alias("same_token"),
     )
 
 
