@@ -197,7 +197,11 @@ def activity_volume_forecast(spark: SparkSession, root: str, horizon_hours: int
     """Records per activity expected in each of the next ``horizon_hours``."""
     lake = inputs.table(spark, root, "lake_rows")
     compact = envelope_reports.compact_table(spark, root)
-    return forecast_from_history(hourly_history(lake, compact), horizon_hours)
+    # The history (activities x hours) feeds several aggregates; a reliable
+    # checkpoint computes it once and cuts the lineage back to the scans.
+    checkpoint_root(spark)
+    history = hourly_history(lake, compact).checkpoint()
+    return forecast_from_history(history, horizon_hours)
 
 
 def user_day_features(lake: DataFrame) -> DataFrame:
@@ -259,4 +263,8 @@ def anomaly_scores(features: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 def anomalous_user_detection(spark: SparkSession, root: str) -> DataFrame:
     """User-days whose activity departs sharply from their own history and from other users."""
-    return anomaly_scores(user_day_features(inputs.table(spark, root, "lake_rows")))
+    # The user-day features feed the medians, the spreads and the scores; a
+    # reliable checkpoint computes them once.
+    checkpoint_root(spark)
+    features = user_day_features(inputs.table(spark, root, "lake_rows")).checkpoint()
+    return anomaly_scores(features)
