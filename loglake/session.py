@@ -28,6 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_loglake_checkpoints"
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes where the context points; point it at
+        # the same shared folder.
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
