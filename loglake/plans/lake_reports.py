@@ -155,20 +155,17 @@ def user_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> DataFrame:
-    """Sessions of each user's records separated by idle gaps over ``gap_minutes``."""
-    rows = lake_ops.timed_records(_lake(spark, root))
-    per_time = rows.groupBy("user_id", "t").agg(
-        F.count("*").alias("n"), F.collect_set("url").alias("urls")
-    )
-    numbered = lake_ops.session_numbers(per_time, gap_minutes)
-    # One row per (time, url); the records of a time are counted on its first url.
-    spread = numbered.select(
-        "user_id", "session_no", "t", "n", F.posexplode_outer("urls").alias("_i", "url")
-    )
-    return spread.groupBy("user_id", "session_no").agg(
+    """Sessions of each user's records separated by idle gaps over ``gap_minutes``.
+
+    Session numbers come from a window over distinct (user, second) rows;
+    records are joined back on (user, second), so the counts per session are
+    plain aggregates that combine partially before their shuffle.
+    """
+    rows = lake_ops.sessionised(_lake(spark, root), gap_minutes)
+    return rows.groupBy("user_id", "session_no").agg(
         F.min("t").alias("start_time"),
         F.max("t").alias("end_time"),
-        F.sum(F.when(F.coalesce(F.col("_i"), F.lit(0)) == 0, F.col("n")).otherwise(0)).cast("bigint").alias("n_records"),
+        F.count("*").alias("n_records"),
         F.count_distinct("url").alias("n_paths"),
     )
 
@@ -177,40 +174,37 @@ def path_transitions_of(lake: DataFrame, gap_minutes: float = 30.0) -> DataFrame
     """Moves between coded paths of consecutive records within a session.
 
     Records are ordered by time, then record id, then url (nulls first).
-    The records of one user and second are gathered and sorted together
-    (few per second), giving the moves inside that second and its first and
-    last url; the move into a second comes from the last url of the user's
-    previous second in the same session.  The only window runs over distinct
-    (user, second) rows, so a user's partition is bounded by the seconds of
-    the time span however many records the user has.
+    Moves inside one second come from a window over that user's second
+    (a sort, which spills, never a gathered list); each second's first and
+    last url are ``min_by``/``max_by`` aggregates; the move into a second
+    comes from the last url of the user's previous second in the same
+    session, over a window of distinct (user, second) rows, so a user's
+    partition is bounded by the seconds of the time span however many
+    records the user has.
     """
-    rows = lake_ops.timed_records(lake)
+    rows = lake_ops.timed_records(lake).select("user_id", "t", "record_id", "url")
+    in_second = Window.partitionBy("user_id", "t").orderBy(
+        F.col("record_id").asc_nulls_first(), F.col("url").asc_nulls_first()
+    )
+    inside = (
+        rows.select("user_id", F.lag("url").over(in_second).alias("from_url"), F.col("url").alias("to_url"),
+                    F.row_number().over(in_second).alias("_rn"))
+        .where("_rn > 1")
+        .drop("_rn")
+    )
+    order_key = F.struct("record_id", "url")
     per_second = rows.groupBy("user_id", "t").agg(
-        F.sort_array(F.collect_list(F.struct("record_id", "url"))).alias("recs")
+        F.min_by("url", order_key).alias("_first"), F.max_by("url", order_key).alias("_last")
     )
     numbered = lake_ops.session_numbers(per_second, gap_minutes)
     by_user = Window.partitionBy("user_id").orderBy("t")
-    numbered = numbered.select(
+    across = numbered.select(
         "user_id",
-        "recs",
-        F.lag(F.element_at("recs", -1)["url"]).over(by_user).alias("_prev_last"),
+        F.lag("_last").over(by_user).alias("from_url"),
+        F.col("_first").alias("to_url"),
         F.coalesce(F.lag("session_no").over(by_user) == F.col("session_no"), F.lit(False)).alias("_same"),
-    )
-    first_url = F.col("recs")[0]["url"]
-    prev_last = F.col("_prev_last")
-    same_session = F.col("_same")
-
-    def move(src, dst):
-        return F.struct(src.alias("from_url"), dst.alias("to_url"))
-
-    into = F.when(same_session, F.array(move(prev_last, first_url))).otherwise(
-        F.array().cast("array<struct<from_url:string,to_url:string>>")
-    )
-    inside = F.transform(
-        F.slice("recs", 2, F.greatest(F.size("recs") - 1, F.lit(0))),
-        lambda x, i: move(F.element_at("recs", i + 1)["url"], x["url"]),
-    )
-    moves = numbered.select("user_id", F.inline(F.concat(into, inside)))
+    ).where("_same").drop("_same")
+    moves = inside.unionByName(across)
     return moves.groupBy("from_url", "to_url").agg(
         F.count("*").alias("n_transitions"), F.count_distinct("user_id").alias("n_users")
     )
