@@ -63,3 +63,29 @@ def test_unknown_segments_never_encode(spark, urls):
         parts = [x for x in r.u.split("/") if x]
         known = all(x in WORDS for x in parts)
         assert (r.code is not None) == known
+
+
+_TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=12)
+_VALUES = st.one_of(st.none(), st.booleans(), st.integers(-10**12, 10**12), _TEXT)
+_PAYLOADS = st.fixed_dictionaries(
+    {k: _VALUES for k in ["user_id", "record_id", "activity", "url", "method", "name", "inDate"]},
+    optional={"detail": st.dictionaries(_TEXT, _VALUES, max_size=3), "referrer": _TEXT},
+)
+
+
+@SLOW
+@given(st.lists(_PAYLOADS, min_size=1, max_size=6))
+def test_python_literal_and_json_read_alike(spark, payloads):
+    import json
+
+    from loglake.operators.decode import parse_payloads
+
+    # Generated payloads, written both as a Python repr and as JSON.
+    texts = [(i, repr(p), json.dumps(p, ensure_ascii=bool(i % 2))) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(texts, "i int, a string, b string")
+    lit = parse_payloads(df.withColumnRenamed("a", "plaintext")).select("i", "readable", "payload")
+    js = parse_payloads(df.withColumnRenamed("b", "plaintext")).select("i", "readable", "payload")
+    got_a = {r.i: (r.readable, r.payload) for r in lit.collect()}
+    got_b = {r.i: (r.readable, r.payload) for r in js.collect()}
+    assert got_a == got_b
+    assert all(readable for readable, _ in got_a.values())
