@@ -38,7 +38,7 @@ LEAST_LOSS = 1e-6
 MAX_CODES = 2**16 - 1
 UNIT_WORDS = 2_000_000
 UNIT_TEXTS = 2**15
-BUCKET_WORDS = 3_000_000
+BUCKET_WORDS = 1_500_000
 
 START, END = np.uint64(1), np.uint64(2)
 _BLOCKS = "kind string, place long, block binary"
@@ -168,13 +168,14 @@ def _send(vocabulary: Vocabulary, buckets: int):
             way = np.where(codes > 0, mix(unit.words * np.uint64(3) + unit.contexts), unit.words)
             bucket = (way >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.lexsort((unit.words, bucket))
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            filled, begins = np.unique(bucket[order], return_index=True)
+            # The highest bit of an owner says that its text is held out.
+            owners = (unit.owners | np.where(unit.held_out[unit.owners], UNIT_TEXTS, 0)).astype(np.uint16)
             rows = [("texts", 0, _pack(name, unit.docs, unit.held_out, unit.sizes))]
-            for b in range(buckets):
-                own = order[bounds[b] : bounds[b + 1]]
+            for b, begin, end in zip(filled.tolist(), begins, [*begins[1:], len(order)], strict=True):
+                own = order[begin:end]
                 rare, unknown = own[codes[own] == 0], own[before[own] == 0]
-                owners = unit.owners[own].astype(np.uint16)
-                parts = codes[own], before[own], owners, unit.words[rare], unit.contexts[unknown], unit.held_out
+                parts = codes[own], before[own], owners[own], unit.words[rare], unit.contexts[unknown]
                 rows.append(("bigrams", b, _pack(name, *parts)))
             yield _rows(rows)
 
@@ -189,22 +190,25 @@ def _rate(vocabulary: Vocabulary, buckets: int):
         blocks = {"texts": [], "bigrams": []}
         for kind, block in zip(table.column("kind").to_pylist(), table.column("block"), strict=True):
             blocks[kind].append(block)
-        out = [("texts", _unpack(b.as_py())[0], b.as_py()) for b in blocks["texts"]]
-        words, contexts, codes, owners, held_out, units, n = [], [], [], [], [], [], 0
-        for block in blocks["bigrams"]:
-            name, code, before, owner, rare, unknown, folds = _unpack(block.as_py())
+        out = []
+        out += [("texts", _unpack(b.as_py())[0], b.as_py()) for b in blocks["texts"]]
+        if not blocks["bigrams"]:
+            return pa.Table.from_batches([_rows(out)])
+        words, contexts, codes, owners, units = [], [], [], [], []
+        for i, block in enumerate(blocks["bigrams"]):
+            name, code, before, owner, rare, unknown = _unpack(block.as_py())
             for short, long, into in ((code, rare, words), (before, unknown, contexts)):
                 full = vocabulary.words[np.maximum(short, 1) - 1]
                 full[short == 0] = long
                 into.append(full)
             codes.append(code)
-            owners.append(owner.astype(np.int64) + n)
-            held_out.append(folds)
-            units.append((name, n))
-            n += len(folds)
+            owners.append(owner.astype(np.int64) + (i << 16))
+            units.append(name)
         words, contexts, codes, owners = map(np.concatenate, (words, contexts, codes, owners))
-        held_out = np.concatenate(held_out)
-        learnt = ~held_out[owners]
+        learnt = owners & UNIT_TEXTS == 0
+        texts, owners = np.unique(owners, return_inverse=True)
+        n, unit_of = len(texts), texts >> 16
+        texts %= UNIT_TEXTS
         _, which = np.unique(words, return_inverse=True)
         counts = np.bincount(which, learnt)[which].astype(np.int64)
         frequent = codes > 0
@@ -233,22 +237,24 @@ def _rate(vocabulary: Vocabulary, buckets: int):
         sums = [np.bincount(owners[grade == g], minlength=n).astype(np.uint32) for g in range(1, CUTOFF + 2)]
         sums += [np.bincount(owners, counts > 0, n).astype(np.uint32)]
         sums += [np.bincount(owners, base, n), np.bincount(owners, rating, n).astype(np.float32)]
-        edges = [*(at for _, at in units), n]
-        for (name, at), end in zip(units, edges[1:], strict=True):
-            out.append(("sums", name, _pack([s[at:end] for s in sums])))
+        edges = np.searchsorted(unit_of, np.arange(len(units) + 1))
+        for name, at, end in zip(units, edges, edges[1:], strict=False):
+            out.append(("sums", name, _pack(texts[at:end].astype(np.uint16), [x[at:end] for x in sums])))
 
         # Contexts meet again by their own hash, with those who ask for them.
-        unit_of = np.searchsorted(edges, owners[missed], side="right") - 1
-        asked, asking = contexts[missed], owners[missed] - np.array(edges)[unit_of]
-        unit_names = np.array([name for name, _ in units])[unit_of]
+        asked = contexts[missed]
         order = np.argsort(asked, kind="stable")
-        asked, asking, unit_names = asked[order], asking[order].astype(np.uint16), unit_names[order]
-        steps = [np.uint64(b * 2**64 // buckets) for b in range(1, buckets)]
-        cuts = [[0, *np.searchsorted(k, np.array(steps, np.uint64)), len(k)] for k in (names, asked)]
-        for b in range(buckets):
+        asked, asking = asked[order], owners[missed][order]
+        places = max(1, buckets // 4)
+        steps = np.array([b * 2**64 // places for b in range(1, places)], np.uint64)
+        cuts = [[0, *np.searchsorted(k, steps), len(k)] for k in (names, asked)]
+        unit_names = np.array(units, dtype=np.int64)
+        for b in range(places):
             s, t = (slice(c[b], c[b + 1]) for c in cuts)
-            parts = names[s], [x[s] for x in low], high[s], mass[s], asked[t], unit_names[t], asking[t]
-            out.append(("contexts", b, _pack(*parts)))
+            who = asking[t]
+            if s.start < s.stop or len(who):
+                texts_there = unit_names[unit_of[who]], texts[who].astype(np.uint16)
+                out.append(("contexts", b, _pack(names[s], [x[s] for x in low], high[s], mass[s], asked[t], *texts_there)))
         return pa.Table.from_batches([_rows(out)])
 
     return run
@@ -287,18 +293,16 @@ def _finish(vocabulary: Vocabulary, keep: np.ndarray):
     log_texts = np.log10(max(vocabulary.texts, 1))
 
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        total, extra = None, []
-        for kind, block in zip(table.column("kind").to_pylist(), table.column("block"), strict=True):
-            parts = _unpack(block.as_py())
-            if kind == "texts":
-                _, docs, held_out, sizes = parts
+        parts = [(k, _unpack(b.as_py())) for k, b in zip(table.column("kind").to_pylist(), table.column("block"), strict=True)]
+        _, docs, held_out, sizes = next(p for k, p in parts if k == "texts")
+        total, added = np.zeros((CUTOFF + 4, len(docs))), np.zeros(len(docs))
+        for kind, part in parts:
+            if kind == "sums":
+                for row, values in zip(total, part[1], strict=True):
+                    row[part[0]] += values
             elif kind == "added":
-                extra.append(parts)
-            else:
-                total = [a + b for a, b in zip(total, parts[0], strict=True)] if total else [x.astype(float) for x in parts[0]]
-        score = total[-1] - log_texts + sum(t * k for t, k in zip(total, log_keep, strict=False))
-        for texts, added in extra:
-            score[texts] += added
+                added[part[0]] += part[1]
+        score = total[-1] - log_texts + log_keep @ total[: CUTOFF + 1] + added
         columns = [
             pa.array(docs.tolist(), pa.int64()),
             pa.array(held_out),
@@ -315,7 +319,7 @@ def _finish(vocabulary: Vocabulary, keep: np.ndarray):
     return run
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     """Log10 probability of every whole text.
 
     ``docs`` needs ``doc_id``, ``text`` (null: empty) and ``held_out``; the model
@@ -323,13 +327,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     a-z, and one end.  Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
     (tokens that training texts have), ``train_tokens``, ``base_score`` (the sum
     under smoothed word frequencies) and ``score`` (under the model).
+    ``bucket_words`` is about how many tokens one task rates at a time.
     """
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "held_out"
     )
     words = rows.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = count_vocabulary(stored(words, "word_counts"))
-    n_buckets = max(1, round(vocabulary.tokens / BUCKET_WORDS))
+    n_buckets = max(1, round(vocabulary.tokens / bucket_words))
     sent = rows.mapInArrow(_send(vocabulary, n_buckets), _BLOCKS)
     rated = stored(sent.groupBy("place").applyInArrow(_rate(vocabulary, n_buckets), _BLOCKS), "bigram_ratings")
     times = sum(
