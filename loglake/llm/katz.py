@@ -36,9 +36,9 @@ CUTOFF = 5
 LEAST_LOSS = 1e-6
 #: Words with a two-byte code; code 0 stands for all others.
 MAX_CODES = 2**16 - 1
-UNIT_WORDS = 2_000_000
+UNIT_WORDS = 1_200_000
 UNIT_TEXTS = 2**15
-BUCKET_WORDS = 1_500_000
+BUCKET_WORDS = 1_200_000
 
 START, END = np.uint64(1), np.uint64(2)
 _BLOCKS = "kind string, place long, block binary"
