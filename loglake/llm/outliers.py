@@ -146,7 +146,7 @@ def judge(
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     counts = stored(columns.mapInArrow(_count_batches, schema).withColumn("base_failed", failed), "text_counts")
-    parts = {f"x{i}": F.expr(s) for i, s in enumerate(STATISTICS)}
+    parts = {f"x{i}": F.when(F.col("n_words") > 0, F.expr(s)) for i, s in enumerate(STATISTICS)}
     peers = counts.where("not base_failed").select("lang", "source", *[c.alias(n) for n, c in parts.items()])
     same_group = ["lang", "source"]
 
@@ -180,7 +180,7 @@ def judge(
     far = F.when(~F.col("base_failed"), _distance())
     judged = joined(counts.withColumns(parts), groups).withColumn("distance", far)
     limit = chi_square_quantile(confidence, size)
-    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(False))
     return judged.select("doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept"))
 
 

@@ -43,7 +43,7 @@ class Strings:
         sizes = ends - starts + 2
         self.first = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(starts - 1 - self.first[:-1], sizes) + np.arange(self.first[-1])
-        self.symbols = _SYMBOL[data[np.clip(at, 0, max(0, len(data) - 1))]] if len(data) else np.zeros(0, np.int32)
+        self.symbols = _SYMBOL[data[np.clip(at, 0, max(0, len(data) - 1))]] if len(data) else np.full(len(at), _EDGE)
         self.symbols[self.first[:-1]] = self.symbols[self.first[1:] - 1] = _EDGE
         self.left = np.repeat(self.first[1:], sizes) - np.arange(self.first[-1])  # symbols up to the word's end
         squares = sum(w * w * np.maximum(sizes - p[-1], 0) for p, w in zip(_PATTERNS, _WEIGHTS, strict=True))
@@ -96,10 +96,10 @@ class NystromMachine:
         for at, code, weight in strings.subsequences():
             known = np.flatnonzero(column[code] < len(self.codes))
             words, begin = np.unique(owner[at[known]], return_index=True)
-            for k in range(0, len(words), 4096):
-                stop = begin[k + 4096] if k + 4096 < len(words) else len(known)
+            for k in range(0, len(words), 1024):
+                stop = begin[k + 1024] if k + 1024 < len(words) else len(known)
                 part = self.rows[column[code[known[begin[k] : stop]]]]
-                out[words[k : k + 4096]] += weight * np.add.reduceat(part, begin[k : k + 4096] - begin[k])
+                out[words[k : k + 1024]] += weight * np.add.reduceat(part, begin[k : k + 1024] - begin[k])
         return out / strings.norm[:, None]
 
     def fit(self, strings: Strings, labels: np.ndarray, weights: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, float]:
