@@ -16,7 +16,6 @@ from plan strings.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
@@ -166,8 +165,7 @@ def redact_keys(spark: SparkSession, keys: Sequence[bytes]) -> None:
             parts.append(value.hex())
             parts.append(value.hex().upper())
     current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    pattern = "|".join(re.escape(p) for p in parts)
-    if current and pattern not in current:
-        pattern = f"{current}|{pattern}"
-    if current != pattern:
-        spark.conf.set("spark.sql.redaction.string.regex", pattern)
+    # Patterns are only ever added: earlier keys and the session's own stay hidden.
+    new = [p for p in dict.fromkeys(parts) if p not in (current or "")]
+    if new:
+        spark.conf.set("spark.sql.redaction.string.regex", "|".join([current, *new] if current else new))

@@ -26,7 +26,7 @@ def dedup_records(lake: DataFrame) -> DataFrame:
     ``n_copies``.  An aggregation, so copies are combined map-side and a
     record id never needs more than its own copies in one place."""
     keyed = lake.where(F.col("record_id").isNotNull())
-    best = F.min(F.struct("range_name", *COPY_ORDER)).alias("_best")
+    best = F.min(F.struct("range_name", *[c for c in COPY_ORDER if c in lake.columns])).alias("_best")
     picked = keyed.groupBy("record_id").agg(best, F.count("*").alias("n_copies"))
     return picked.select("record_id", "_best.*", "n_copies")
 
@@ -34,7 +34,7 @@ def dedup_records(lake: DataFrame) -> DataFrame:
 def counted_records(lake: DataFrame) -> DataFrame:
     """Lake rows where equal non-null record ids count once (the chosen copy)
     and rows with a null record id each count."""
-    cols = ["range_name", "record_id", *COPY_ORDER]
+    cols = ["range_name", "record_id", *[c for c in COPY_ORDER if c in lake.columns]]
     once = dedup_records(lake).select(*cols)
     unnamed = lake.where(F.col("record_id").isNull()).select(*cols)
     return once.unionByName(unnamed)
@@ -59,8 +59,9 @@ def session_numbers(times: DataFrame, gap_minutes: float) -> DataFrame:
 
 
 def timed_records(lake: DataFrame) -> DataFrame:
-    """Counted records with a real event time ``t``."""
-    rows = counted_records(lake).withColumn("t", event_time())
+    """Counted records with a real event time ``t``, without ``detail``: it is
+    long, and as the last tie-breaker it does not change the other columns."""
+    rows = counted_records(lake.drop("detail")).withColumn("t", event_time())
     return rows.where(F.col("t").isNotNull())
 
 
@@ -69,4 +70,6 @@ def sessionised(lake: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     rows = timed_records(lake)
     times = rows.select("user_id", "t").distinct()
     numbered = session_numbers(times, gap_minutes)
-    return rows.join(numbered, ["user_id", "t"])
+    numbered = numbered.withColumnsRenamed({"user_id": "_user", "t": "_t"})
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("t") == F.col("_t"))
+    return rows.join(numbered, same).drop("_user", "_t")

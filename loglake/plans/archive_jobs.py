@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from loglake import schemas
 from loglake.functions import fields
-from loglake.functions.fernet import seal_token
+from loglake.functions.fernet import encode_key, redact_keys, seal_token
 from loglake.operators import decode
 from loglake.plans import inputs
 from loglake.session import run_folder
@@ -373,8 +374,12 @@ def rekeyed_archives(rows: DataFrame, first_object_id) -> DataFrame:
 
 def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None) -> DataFrame:
     """Re-encrypt every current archive under ``new_key`` (random by default),
-    store each as a new version under its own path, and report every element."""
+    store each as a new version under its own path, and report every element.
+
+    The new key is stored beside the versions, in the shape of the key table:
+    whoever keeps the archives needs it to open them."""
     key = os.urandom(32) if new_key is None else new_key
+    redact_keys(spark, [key])
     archives = _archives(spark, root)
     decoded = decoded_archive_rows(archives, inputs.keys(spark, root))
     out = run_folder(spark, "rekey_archives")
@@ -384,7 +389,9 @@ def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None)
     rows.write.parquet(f"{out}/elements")
     elements = spark.read.schema(rows.schema).parquet(f"{out}/elements")
     first_id = archives.agg(F.max("object_id") + 1).scalar()
-    rekeyed_archives(elements, first_id).write.parquet(f"{out}/versions")
+    new_keys = spark.createDataFrame([(1, encode_key(key), datetime.now(UTC))], schemas.FERNET_KEYS)
+    new_keys.write.parquet(f"{out}/fernet_keys.parquet")
+    rekeyed_archives(elements, first_id).write.parquet(f"{out}/archives.parquet")
     return elements.select("archive_name", "pos", "recordId", "ArrivalTimeStamp", "rekeyed", "data")
 
 

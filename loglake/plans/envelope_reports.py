@@ -429,13 +429,10 @@ def hourly_activity_counts_of(rows: DataFrame) -> DataFrame:
     """Records and distinct users per event hour, activity and method code.
 
     ``rows`` are compact rows that may still hold copies of a
-    ``(batch_id, pos)``.  One exchange on (hour, activity, method, user)
-    serves both the removal of copies (a copy has the same keys) and the
-    per-user counts; only the small per-user partials are shuffled again.
-    The hot user's rows spread over its hours and activities.
+    ``(batch_id, pos)``.  Copies meet by that key, which no user dominates;
+    the counts then combine before each of their shuffles.
     """
-    keyed = _hourly_keyed(rows).repartition(*HOURLY_KEYS, "user_id")
-    once = keyed.dropDuplicates([*HOURLY_KEYS, "user_id", "batch_id", "pos"])
+    once = _hourly_keyed(rows).dropDuplicates(["batch_id", "pos"])
     per_user = once.groupBy(*HOURLY_KEYS, "user_id").agg(F.count("*").alias("n"))
     return per_user.groupBy(*HOURLY_KEYS).agg(
         F.sum("n").cast("bigint").alias("n_records"), F.count("user_id").alias("n_users")
@@ -448,10 +445,10 @@ def hourly_activity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_users_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Exact distinct compact user ids and records per event hour, with the
-    same single exchange on (hour, user) for copies and per-user counts."""
+    """Exact distinct compact user ids and records per event hour, counted
+    like :func:`hourly_activity_counts_of`."""
     keyed = _hourly_keyed(_compact_with(inputs.decoded_envelopes(spark, root)))
-    once = keyed.repartition("event_hour", "user_id").dropDuplicates(["event_hour", "user_id", "batch_id", "pos"])
+    once = keyed.dropDuplicates(["batch_id", "pos"])
     per_user = once.groupBy("event_hour", "user_id").agg(F.count("*").alias("n"))
     return per_user.groupBy("event_hour").agg(
         F.count("user_id").alias("n_users"), F.sum("n").cast("bigint").alias("n_records")

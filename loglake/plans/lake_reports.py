@@ -143,9 +143,6 @@ def user_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
         lake_ops.normalised_activity().alias("_activity"),
         "inDate",
     )
-    # Both steps of the distinct count run on one exchange by (user, hour);
-    # the hot user's rows spread over its hours.
-    keyed = keyed.repartition("user_id", "event_hour")
     return keyed.groupBy("user_id", "event_hour").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("_activity").alias("n_activities"),

@@ -16,7 +16,6 @@ DAMPING = 0.85
 
 def navigation_rank_of(
     transitions: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10, check_every: int = 10,
-    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank of coded paths over the weighted transition graph.
 
@@ -30,6 +29,8 @@ def navigation_rank_of(
     whether to stop; the remaining error is below ``tolerance * damping /
     (1 - damping)``.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, tolerance above 0")
     spark = transitions.sparkSession
     checkpoint_root(spark)
     edges = transitions.where("from_url IS NOT NULL AND to_url IS NOT NULL").select(
@@ -49,13 +50,11 @@ def navigation_rank_of(
         return joined.select("url", (F.lit(1 - damping) + F.lit(damping) * F.coalesce("f", F.lit(0.0))).alias("y"))
 
     y = nodes.select("url", F.lit(1.0).alias("y")).checkpoint()
-    done = 0
-    while done < max_iterations:
+    while True:
         previous = y
         for _ in range(check_every):
             y = step(y)
         y = y.checkpoint()
-        done += check_every
         change = (
             y.join(previous.withColumnRenamed("y", "y0"), "url")
             .agg(F.max(F.abs(F.col("y") - F.col("y0")) / F.col("y")).alias("d"))
@@ -85,9 +84,8 @@ def user_activity_lookup_of(
 ) -> DataFrame:
     """Every record of one user across landings, archives and the lake."""
     wanted = user_hex.strip().lower()
-    landed = decode_distinct(envelopes_decoded).where(
-        F.lower(F.col("payload.user_id")) == F.lit(wanted)
-    ).select(
+    # Copies of an envelope name the same user, so only this user's are shuffled.
+    landed = decode_distinct(envelopes_decoded.where(F.lower(F.col("payload.user_id")) == F.lit(wanted))).select(
         F.lit("landed").alias("source"),
         F.concat_ws(":", F.col("batch_id").cast("string"), F.col("pos").cast("string")).alias("location"),
         F.col("payload.record_id").alias("record_id"),

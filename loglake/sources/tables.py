@@ -15,10 +15,6 @@ TABLE_SCHEMAS = {
     "fernet_keys": schemas.FERNET_KEYS,
 }
 
-# A key table is configuration, not data: it is read to the driver, and a
-# table larger than this is refused rather than collected.
-MAX_KEYS = 64
-
 
 def table_path(root: str, name: str) -> str:
     """The file of table ``name`` in the store at ``root``."""
@@ -34,19 +30,17 @@ def fernet_keys(keys_df: DataFrame) -> list[bytes]:
     """Raw key bytes, newest first (``created_at``, then ``key_id``).
 
     Tokens are accepted under any of them, as with key rotation; new tokens
-    are sealed with the first.
+    are sealed with the first.  The table grows with key rotations, not with
+    the logs.
     """
     rows = (
         keys_df.where("fernet_key IS NOT NULL")
         .orderBy(keys_df.created_at.desc_nulls_last(), keys_df.key_id.desc_nulls_last())
         .select("fernet_key")
-        .limit(MAX_KEYS + 1)
         .collect()
     )
     if not rows:
         raise ValueError("the key table holds no key")
-    if len(rows) > MAX_KEYS:
-        raise ValueError(f"more than {MAX_KEYS} keys; a key table is expected to be tiny")
     return [decode_key(r.fernet_key) for r in rows]
 
 

@@ -126,12 +126,11 @@ def test_sessionised_records_carry_their_session(spark):
 
 
 def test_lookup_of_an_empty_lake_is_empty(spark, data_dir, scratch_dir):
-    import shutil
-
     from loglake.plans import navigation as nav
 
     root = f"{data_dir}/sf0.001"
     store = f"{scratch_dir}/store"
-    shutil.copytree(root, store)
-    spark.read.parquet(f"{root}/lake_rows.parquet").limit(0).write.mode("overwrite").parquet(f"{store}/lake_rows.parquet")
+    for table in ["envelopes", "archives", "fernet_keys", "lake_rows"]:
+        rows = spark.read.parquet(f"{root}/{table}.parquet")
+        rows.where(F.lit(table != "lake_rows")).write.parquet(f"{store}/{table}.parquet")
     assert nav.user_activity_lookup(spark, store).count() == 0
