@@ -159,7 +159,7 @@ def count_vocabulary(words: DataFrame) -> Vocabulary:
 
 
 def _send(vocabulary: Vocabulary, buckets: int):
-    """Blocks of bigrams for each bucket; bucket 0 also gets the texts' ids."""
+    """Blocks of bigrams for each bucket; the texts' ids travel with any of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, unit in enumerate(_units(batches)):
@@ -171,7 +171,7 @@ def _send(vocabulary: Vocabulary, buckets: int):
             filled, begins = np.unique(bucket[order], return_index=True)
             # The highest bit of an owner says that its text is held out.
             owners = (unit.owners | np.where(unit.held_out[unit.owners], UNIT_TEXTS, 0)).astype(np.uint16)
-            rows = [("texts", 0, _pack(name, unit.docs, unit.held_out, unit.sizes))]
+            rows = [("texts", (TaskContext.get().partitionId() + k) % buckets, _pack(name, unit.docs, unit.held_out, unit.sizes))]
             for b, begin, end in zip(filled.tolist(), begins, [*begins[1:], len(order)], strict=True):
                 own = order[begin:end]
                 rare, unknown = own[codes[own] == 0], own[before[own] == 0]
