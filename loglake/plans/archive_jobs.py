@@ -22,7 +22,7 @@ from loglake.functions.fernet import encode_key, redact_keys, seal_token
 from loglake.operators import decode
 from loglake.plans import inputs
 from loglake.session import run_folder
-from loglake.sinks.writers import read_partitioned, write_parquet
+from loglake.sinks.units import read_units, write_units
 from loglake.sources.envelope_arrays import literal_or_json_arrays
 
 def _archives(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +208,7 @@ def archive_store_restore(spark: SparkSession, root: str) -> DataFrame:
     keys = inputs.keys(spark, root)
     written = lake_jobs.archive_envelopes(
         inputs.table(spark, root, "envelopes"), keys,
-        f"{out}/rows", f"{out}/archives", f"{out}/quarantine", "all",
+        f"{out}/rows", f"{out}/archives", f"{out}/quarantine",
     )
     return restore_stored_archives(spark, f"{out}/archives", written.select("archive_name"), keys)
 
@@ -271,9 +271,10 @@ def backfill_lake(decoded: DataFrame, lake_path: str, quarantine_path: str) -> N
     """Write backfilled rows into the hourly lake layout, one dataset per
     archive (``range_name`` = archive name), replacing only those datasets;
     unreadable elements go to their own quarantine table."""
+    archives = decoded.select("archive_name")
     rows = backfill_rows(decoded).withColumn("range_name", F.concat(F.lit("archive-"), F.col("archive_name")))
-    write_parquet(rows, lake_path, BACKFILL_PARTITIONS)
-    write_parquet(backfill_quarantine(decoded).withColumn("source", F.lit("archives")), quarantine_path, ["source"])
+    write_units(rows, lake_path, BACKFILL_PARTITIONS, "archive_name", archives)
+    write_units(backfill_quarantine(decoded), quarantine_path, [], "archive_name", archives)
 
 
 def lake_backfill_from_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -284,7 +285,7 @@ def lake_backfill_from_archives(spark: SparkSession, root: str) -> DataFrame:
         backfill_lake(decoded, f"{out}/lake", f"{out}/quarantine")
     finally:
         decoded.unpersist()
-    back = read_partitioned(spark, f"{out}/lake", BACKFILL_SCHEMA)
+    back = read_units(spark, f"{out}/lake", BACKFILL_SCHEMA, "archive_name")
     return back.select(*BACKFILL_SCHEMA.fieldNames()[:-1])
 
 

@@ -18,7 +18,7 @@ from loglake.functions.fernet import seal_token
 from loglake.operators import batching, decode
 from loglake.plans import inputs
 from loglake.session import run_folder
-from loglake.sinks.writers import write_parquet
+from loglake.sinks.units import read_units, write_units
 
 
 def _p(name: str):
@@ -166,26 +166,16 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
     return _distinct(decode.quarantine_rows(inputs.decoded_envelopes(spark, root)))
 
 
-def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Write the quarantine as its own table (one load per run, so earlier
-    loads are kept) and read it back."""
-    out = run_folder(spark, "payload_quarantine")
-    rows = quarantined(spark, root).withColumn("load_id", F.lit("all"))
-    write_parquet(rows, out, ["load_id"])
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out).drop("load_id")
-
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("recordId", T.LongType()),
-        T.StructField("ArrivalTimeStamp", T.DoubleType()),
-        T.StructField("data", T.StringType()),
-        T.StructField("load_id", T.StringType()),
-    ]
-)
+def payload_quarantine(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the quarantine as its own table and read it back.
+
+    Pass the same ``quarantine_path`` in every run to keep what earlier runs
+    found; a batch that is checked again replaces its own rows.  By default the
+    table lies in a folder of this run."""
+    out = quarantine_path or run_folder(spark, "payload_quarantine")
+    batches = inputs.table(spark, root, "envelopes").select("batch_id")
+    write_units(quarantined(spark, root), out, [], "batch_id", batches)
+    return read_units(spark, out, schemas.QUARANTINE, "batch_id").drop("file_path")
 
 
 def token_validation_report(spark: SparkSession, root: str) -> DataFrame:

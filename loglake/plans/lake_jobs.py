@@ -4,8 +4,8 @@ Each job has two layers: a function over DataFrames and output paths that a
 data team schedules (``compact_log``, ``publish_lake``, ``write_archives``
 ...), and a ``(spark, root)`` wrapper that runs it over the store's tables
 into a fresh folder under the shared checkpoint root and reads the result
-back.  Writes replace only the partitions they produce, so every job can be
-re-run or replayed.
+back.  Writes replace whole batches or datasets, so every job can be re-run or
+replayed, also with other rows.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from loglake.functions.fernet import seal_token
 from loglake.operators import batching, decode
 from loglake.plans import envelope_reports, inputs, lake_reports
 from loglake.session import run_folder
-from loglake.sinks.writers import read_partitioned, write_json, write_parquet
+from loglake.sinks.units import read_all_versions, read_units, write_units
+from loglake.sinks.writers import write_parquet
 
 HOURS = schemas.HOUR_COLUMNS
 COMPACT_COLUMNS = ["batch_id", "pos", *schemas.COMPACT_FIELDS, *HOURS]
@@ -38,18 +39,7 @@ COMPACT_TABLE = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("pos", T.IntegerType()),
         *[f for f in schemas.LAKE_ROWS.fields if f.name in schemas.COMPACT_FIELDS],
-        *_string_fields([*HOURS, "load_id"]),
-    ]
-)
-QUARANTINE_TABLE = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("recordId", T.LongType()),
-        T.StructField("ArrivalTimeStamp", T.DoubleType()),
-        T.StructField("data", T.StringType()),
-        T.StructField("load_id", T.StringType()),
+        *_string_fields(HOURS),
     ]
 )
 
@@ -76,49 +66,40 @@ def classified_positions(envelopes: DataFrame, keys: Sequence[bytes]) -> DataFra
     return decode.distinct_positions(rows)
 
 
-def compact_log(
-    envelopes: DataFrame,
-    keys: Sequence[bytes],
-    table_path: str,
-    quarantine_path: str,
-    load_id: str,
-) -> None:
+def compact_log(envelopes: DataFrame, keys: Sequence[bytes], table_path: str, quarantine_path: str) -> int:
     """Decode landed envelopes into the compact hourly table.
 
-    Valid rows go to ``table_path`` partitioned by year, month, day, hour and
-    ``load_id``; rejected rows, with their first failing check, go to
-    ``quarantine_path`` partitioned by ``load_id``.  Re-running a load
-    replaces exactly that load's rows in both tables.  Payloads are never
-    logged.
+    Valid rows go to ``table_path`` by year, month, day and hour; rejected
+    rows, with their first failing check, go to ``quarantine_path``.  Loading a
+    batch again replaces its rows in both, in whatever hours they were.
+    Payloads are never logged.  Returns the new version of the table.
     """
-    rows = classified_positions(envelopes, keys).withColumn("load_id", F.lit(load_id))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = classified_positions(envelopes, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kept = rows.where("reason IS NULL").select(*COMPACT_COLUMNS, "load_id")
-        write_parquet(kept, table_path, [*HOURS, "load_id"])
-        rejected = rows.where("reason IS NOT NULL").select(*decode.QUARANTINE_COLUMNS, "load_id")
-        write_parquet(rejected, quarantine_path, ["load_id"])
+        batches = rows.select("batch_id")
+        rejected = rows.where("reason IS NOT NULL").select(*decode.QUARANTINE_COLUMNS)
+        write_units(rejected, quarantine_path, [], "batch_id", batches)
+        kept = rows.where("reason IS NULL").select(*COMPACT_COLUMNS)
+        return write_units(kept, table_path, HOURS, "batch_id", batches)
     finally:
         rows.unpersist()
 
 
 def read_compact_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The compact table: one row per ``(batch_id, pos)`` over all loads."""
-    rows = read_partitioned(spark, table_path, COMPACT_TABLE)
-    return rows.dropDuplicates(["batch_id", "pos"]).select(*COMPACT_COLUMNS)
+    """The compact table: one row per valid ``(batch_id, pos)``."""
+    return read_units(spark, table_path, COMPACT_TABLE, "batch_id").select(*COMPACT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The quarantine: one row per rejected ``(batch_id, pos)`` over all loads."""
-    rows = read_partitioned(spark, quarantine_path, QUARANTINE_TABLE)
-    return rows.dropDuplicates(["batch_id", "pos"]).select(*decode.QUARANTINE_COLUMNS)
+    """The quarantine: one row per rejected ``(batch_id, pos)``."""
+    return read_units(spark, quarantine_path, schemas.QUARANTINE, "batch_id").select(*decode.QUARANTINE_COLUMNS)
 
 
 def compact_log_table(spark: SparkSession, root: str) -> DataFrame:
     """Run the compact job over every landed envelope and read the table back."""
     out = run_folder(spark, "compact_log_table")
     envelopes = inputs.table(spark, root, "envelopes")
-    compact_log(envelopes, inputs.keys(spark, root), f"{out}/table", f"{out}/quarantine", "all")
+    compact_log(envelopes, inputs.keys(spark, root), f"{out}/table", f"{out}/quarantine")
     return read_compact_table(spark, f"{out}/table")
 
 
@@ -150,14 +131,19 @@ RANGE_TABLE = T.StructType(
 def stage_ranges(compact: DataFrame, stage_path: str) -> None:
     """Stage one Parquet dataset per non-empty slice, partitioned by
     ``range_name`` and ``batch_id``; writing a batch again replaces its datasets."""
-    write_parquet(range_slices(compact), stage_path, ["range_name", "batch_id"])
+    write_units(range_slices(compact), stage_path, ["range_name", "batch_id"], "batch_id")
+
+
+def read_staged(spark: SparkSession, stage_path: str) -> DataFrame:
+    """All staged slices."""
+    return read_units(spark, stage_path, RANGE_TABLE, "batch_id").select(*RANGE_COLUMNS)
 
 
 def parquet_range_sink(spark: SparkSession, root: str) -> DataFrame:
     """Stage every batch's head and rest slices as datasets and read them back."""
     out = run_folder(spark, "parquet_range_sink")
     stage_ranges(envelope_reports.compact_table(spark, root, by_batch=True), f"{out}/stage")
-    return read_partitioned(spark, f"{out}/stage", RANGE_TABLE).select(*RANGE_COLUMNS)
+    return read_staged(spark, f"{out}/stage")
 
 
 # -- publishing the lake -------------------------------------------------------
@@ -175,18 +161,17 @@ LAKE_TABLE = T.StructType(
 def publish_lake(staged: DataFrame, lake_path: str) -> None:
     """File every staged row under its own event hour and dataset.
 
-    The last partition level is the dataset (``range_name``), so publishing
-    a dataset again replaces exactly its earlier rows, and other datasets of
-    the same hour stay untouched.  Staged inputs are left in place; the
-    publish commits before anyone may clear them.
+    Publishing a dataset (``range_name``) again replaces exactly its earlier
+    rows, and other datasets of the same hour stay untouched.  Staged inputs
+    are left in place; the publish commits before anyone may clear them.
     """
     rows = staged.select("range_name", *schemas.COMPACT_FIELDS, *fields.hour_columns(F.col("inDate")))
-    write_parquet(rows, lake_path, LAKE_PARTITIONS)
+    write_units(rows, lake_path, LAKE_PARTITIONS, "range_name")
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """The published lake with its directory values as text columns."""
-    return read_partitioned(spark, lake_path, LAKE_TABLE).select(*PUBLISHED_COLUMNS)
+    return read_units(spark, lake_path, LAKE_TABLE, "range_name").select(*PUBLISHED_COLUMNS)
 
 
 def lake_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +198,7 @@ RAW_COLUMNS = ["batch_id", "arrival_range", "pos", "recordId", "ArrivalTimeStamp
 
 def with_arrival_ranges(envelopes: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct envelopes with their batch's ``first-last`` arrival minute name."""
-    rows = decode.distinct_positions(envelopes)
+    rows = decode.positions_by_batch(envelopes)
     timed = F.when(F.col("ArrivalTimeStamp").isNotNull(), F.col("pos"))
     first = F.min_by("ArrivalTimeStamp", timed).over(batching.by_batch())
     last = F.max_by("ArrivalTimeStamp", timed).over(batching.by_batch())
@@ -236,14 +221,19 @@ RAW_TABLE = T.StructType(
 def land_raw(envelopes: DataFrame, landing_path: str) -> None:
     """Store each batch, still encrypted, as JSON under its arrival range and
     ``batch_id``; landing a batch again replaces only that batch."""
-    write_json(with_arrival_ranges(envelopes), landing_path, ["arrival_range", "batch_id"])
+    write_units(with_arrival_ranges(envelopes), landing_path, ["arrival_range", "batch_id"], "batch_id", fmt="json")
+
+
+def read_raw(spark: SparkSession, landing_path: str) -> DataFrame:
+    """All landed envelopes, still encrypted."""
+    return read_units(spark, landing_path, RAW_TABLE, "batch_id", "json").select(*RAW_COLUMNS)
 
 
 def raw_json_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land every batch, still encrypted, under its arrival range and read it back."""
     out = run_folder(spark, "raw_json_landing")
     land_raw(inputs.table(spark, root, "envelopes"), f"{out}/landing")
-    return read_partitioned(spark, f"{out}/landing", RAW_TABLE, "json").select(*RAW_COLUMNS)
+    return read_raw(spark, f"{out}/landing")
 
 
 # -- archives ------------------------------------------------------------------
@@ -342,12 +332,12 @@ ARCHIVE_LINE = T.StructType(
 )
 
 
-def write_archives(rows: DataFrame, archive_path: str) -> None:
+def write_archives(rows: DataFrame, archive_path: str, batches: DataFrame | None = None) -> None:
     """One gzip JSON Lines file per ``(batch_id, segment_no)``, lines in ``pos``
     order, under ``year=/month=/day=/hour=`` from the archive name.  The
-    innermost directory names the archive and its batch and segment, so
-    archives of different batches never overwrite each other and writing a
-    batch again replaces only its own archives."""
+    directory below names the archive and its batch and segment, so archives of
+    different batches never meet.  Writing a batch again replaces its archives;
+    ``batches`` lists the batches written when some may have no archive left."""
     name = F.col("archive_name")
     lines = rows.select(
         "archive_name", "batch_id", "segment_no", "pos", "recordId", "ArrivalTimeStamp", "data",
@@ -357,60 +347,72 @@ def write_archives(rows: DataFrame, archive_path: str) -> None:
         F.substring(name, 9, 2).alias("hour"),
         F.concat_ws("_", name, F.col("batch_id").cast("string"), F.col("segment_no").cast("string")).alias("archive"),
     )
-    write_json(lines, archive_path, ARCHIVE_PARTITIONS, compression="gzip", one_file_per_partition=True,
-               order_within=["pos"])
+    write_units(lines, archive_path, ARCHIVE_PARTITIONS, "batch_id", batches, fmt="json",
+                one_file_per_partition=True, order_within=["pos"], compression="gzip")
 
 
 def read_archives(spark: SparkSession, archive_path: str) -> DataFrame:
-    """Archive lines with ``archive_path``, the file's path below the store root."""
-    rows = read_partitioned(spark, archive_path, ARCHIVE_LINE, "json")
-    relative = F.regexp_extract(F.col("_metadata.file_path"), r"(year=[^?]*)$", 1)
-    return rows.withColumn("archive_path", relative)
+    """Archive lines with ``archive_path``, the file's path below the archives' folder."""
+    rows = read_units(spark, archive_path, ARCHIVE_LINE, "batch_id", "json")
+    relative = F.regexp_extract("file_path", r"(year=[^?]*)$", 1)
+    return rows.withColumn("archive_path", relative).drop("file_path")
 
 
-def archive_batches(rows: DataFrame, rows_path: str, archive_path: str, load_id: str) -> DataFrame:
-    """Write sealed archive rows once, then the archives from what was written.
-
-    Sealing draws random IVs, so recomputing a lost partition would give
-    other tokens.  Writing the rows first (partitioned by ``load_id``, so a
-    replayed load replaces itself) and building the archives from that table
-    keeps the archives and the row table identical whatever executors are
-    lost.  Returns the written rows of this load.
-    """
-    with_load = rows.withColumn("load_id", F.lit(load_id))
-    write_parquet(with_load, rows_path, ["load_id"], rebalance=False)
-    spark = rows.sparkSession
-    written = spark.read.schema(with_load.schema).parquet(rows_path)
-    written = written.where(F.col("load_id") == load_id).drop("load_id")
-    write_archives(written, archive_path)
-    return written
+ARCHIVE_ROWS = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("segment_no", T.IntegerType()),
+        T.StructField("archive_name", T.StringType()),
+        T.StructField("recordId", T.LongType()),
+        T.StructField("ArrivalTimeStamp", T.DoubleType()),
+        T.StructField("data", T.StringType()),
+        *[f for f in schemas.LAKE_ROWS.fields if f.name in schemas.COMPACT_FIELDS],
+    ]
+)
 
 
 def archive_envelopes(
-    envelopes: DataFrame, keys: Sequence[bytes], rows_path: str, archive_path: str, quarantine_path: str,
-    load_id: str,
+    envelopes: DataFrame, keys: Sequence[bytes], rows_path: str, archive_path: str, quarantine_path: str
 ) -> DataFrame:
     """Archive landed envelopes: rejected ones go to the quarantine with the
-    first failing check, valid ones are sealed, written and archived (see
-    :func:`archive_batches`).  Each envelope is decoded once; the decoded
-    rows are kept while both outputs are written (recomputing them gives
-    the same rows).  Returns the written rows of this load."""
+    first failing check, valid ones are sealed, written and archived.
+
+    Sealing draws random IVs, so recomputing a lost partition would give other
+    tokens.  The sealed rows are therefore written first, and the archives are
+    built from that table: both stay identical whatever executors are lost.
+    Archiving a batch again replaces it everywhere.  Returns the rows written
+    by this call.
+    """
+    spark = envelopes.sparkSession
     classified = decode.classify(decode.decode_envelopes(envelopes, keys), "fraction")
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    # Rejected rows keep their token, the others only what the archives need.
+    classified = classified.withColumn("data", F.when(F.col("reason").isNotNull(), F.col("data")))
+    classified = classified.drop("plaintext", "plain_bytes", "token_time").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        batches = classified.select("batch_id")
         rejected = decode.distinct_positions(decode.quarantine_rows(classified))
-        write_parquet(rejected.withColumn("load_id", F.lit(load_id)), quarantine_path, ["load_id"])
-        return archive_batches(sealed_segments(classified, keys), rows_path, archive_path, load_id)
+        write_units(rejected, quarantine_path, [], "batch_id", batches)
+        version = write_units(sealed_segments(classified, keys), rows_path, [], "batch_id", batches)
+        written = read_all_versions(spark, rows_path, ARCHIVE_ROWS)
+        written = written.where(F.col("version") == version).select(*ARCHIVE_COLUMNS)
+        write_archives(written, archive_path, batches)
+        return written
     finally:
         classified.unpersist()
 
 
+def read_archive_rows(spark: SparkSession, rows_path: str) -> DataFrame:
+    """The archived rows of every batch."""
+    return read_units(spark, rows_path, ARCHIVE_ROWS, "batch_id").select(*ARCHIVE_COLUMNS)
+
+
 def archive_logs(spark: SparkSession, root: str) -> DataFrame:
     """Archive every landed batch into a fresh store; return the archived rows."""
     out = run_folder(spark, "archive_logs")
     written = archive_envelopes(
         inputs.table(spark, root, "envelopes"), inputs.keys(spark, root),
-        f"{out}/rows", f"{out}/archives", f"{out}/quarantine", "all",
+        f"{out}/rows", f"{out}/archives", f"{out}/quarantine",
     )
     return written.select(*ARCHIVE_COLUMNS)
 

@@ -80,3 +80,15 @@ FERNET_KEYS = T.StructType(
         T.StructField("created_at", T.TimestampType()),
     ]
 )
+
+# Rejected envelopes with the first check that each failed.
+QUARANTINE = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("recordId", T.LongType()),
+        T.StructField("ArrivalTimeStamp", T.DoubleType()),
+        T.StructField("data", T.StringType()),
+    ]
+)

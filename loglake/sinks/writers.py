@@ -34,45 +34,8 @@ def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str], rebal
     _dynamic(out, partition_cols).parquet(path)
 
 
-def write_json(
-    df: DataFrame,
-    path: str,
-    partition_cols: Sequence[str],
-    compression: str | None = None,
-    one_file_per_partition: bool = False,
-    order_within: Sequence[str] = (),
-) -> None:
-    """Write ``df`` as JSON Lines under ``path``, replacing only its partitions.
-
-    With ``one_file_per_partition`` each partition directory is written by a
-    single task, as one file, with lines sorted by ``order_within``.
-    """
-    if one_file_per_partition:
-        out = df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *order_within)
-    else:
-        out = df.hint("rebalance", *partition_cols)
-    writer = _dynamic(out, partition_cols)
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.json(path)
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a partitioned dataset with an explicit schema, so directory values
-    keep their declared types ('02' stays text, not the number 2)."""
-    return spark.read.schema(schema).format(fmt).load(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the path's own Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """A dataset written by these writers, or no rows when nothing was ever
-    written there (a stream that has not received any rows yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return read_partitioned(spark, path, schema, fmt)

@@ -2,13 +2,10 @@
 
 Landed files are read as a file stream with an explicit schema; a file is
 never split across micro-batches, so each landed batch arrives whole.  Every
-micro-batch runs the batch job through ``foreachBatch`` and writes under a
-``load_id`` made of a stable tag of the checkpoint folder and the epoch:
+micro-batch runs the batch job through ``foreachBatch``:
 
-* a micro-batch replayed after a restart has the same epoch, so dynamic
-  partition overwrite replaces exactly its own earlier output;
-* readers de-duplicate ``(batch_id, pos)``, so a batch delivered twice in
-  different micro-batches still counts once;
+* the jobs replace whole landed batches, so a micro-batch replayed after a
+  restart, or a batch delivered again later, takes the place of its earlier rows;
 * nothing is dropped for lateness: there is no watermark, and an old event
   hour simply receives more rows.
 
@@ -18,7 +15,6 @@ last committed micro-batch.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglake import schemas
 from loglake.plans import envelope_reports, fetch_jobs, lake_jobs
-from loglake.sinks.writers import read_or_empty, write_parquet
+from loglake.sinks.units import read_all_versions, read_units, replaced_units, write_units
 
 HOURS = schemas.HOUR_COLUMNS
 
@@ -45,11 +41,6 @@ def landed_stream(spark: SparkSession, path: str, schema=schemas.ENVELOPES, fmt:
     return reader.load(path)
 
 
-def load_tag(checkpoint: str) -> str:
-    """A stable tag of a checkpoint folder, so load ids of two streams never collide."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
-
-
 def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
@@ -61,33 +52,35 @@ def start_log_ingest(stream: DataFrame, keys: Sequence[bytes], table_path: str,
                      checkpoint: str, available_now: bool = True,
                      processing_time: str = "3 minutes") -> StreamingQuery:
     """Keep the compact hourly table and its quarantine current."""
-    tag = load_tag(checkpoint)
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        lake_jobs.compact_log(batch, keys, table_path, quarantine_path, f"{tag}-{epoch}")
+    def each(batch: DataFrame, _epoch: int) -> None:
+        lake_jobs.compact_log(batch, keys, table_path, quarantine_path)
 
     return _run(stream, each, checkpoint, available_now, processing_time)
 
 
-COUNT_PARTITIONS = HOURS
-
-
-def recount_hours(spark: SparkSession, table_path: str, counts_path: str, load_id: str) -> None:
-    """Recompute the hourly counts of every hour the load ``load_id`` touched
-    and replace those hours in the counts table.  Only the touched hours'
-    partitions of the compact table are read."""
-    table = spark.read.schema(lake_jobs.COMPACT_TABLE).parquet(table_path)
-    touched = table.where(F.col("load_id") == load_id).select(*HOURS).distinct()
-    rows = table.join(touched, HOURS, "left_semi")
-    counts = envelope_reports.hourly_activity_counts_of(rows)
-    counts = counts.select(
-        "*",
-        F.date_format("event_hour", "yyyy").alias("year"),
-        F.date_format("event_hour", "MM").alias("month"),
-        F.date_format("event_hour", "dd").alias("day"),
-        F.date_format("event_hour", "HH").alias("hour"),
-    )
-    write_parquet(counts, counts_path, COUNT_PARTITIONS)
+def recount_hours(spark: SparkSession, table_path: str, counts_path: str, version: int) -> None:
+    """Recompute the hourly counts of every hour that ``version`` of the compact
+    table touched: those it wrote, and those that held earlier rows of a batch
+    it replaced.  An hour left without rows loses its counts."""
+    ever = read_all_versions(spark, table_path, lake_jobs.COMPACT_TABLE)
+    replaced = replaced_units(spark, table_path, lake_jobs.COMPACT_TABLE, "batch_id")
+    replaced = replaced.where(F.col("version") == version)
+    written = ever.where(F.col("version") == version).select(*HOURS)
+    touched = written.union(ever.join(replaced, "batch_id", "left_semi").select(*HOURS)).distinct()
+    touched = touched.persist()
+    try:
+        rows = lake_jobs.read_compact_table(spark, table_path).join(touched, HOURS, "left_semi")
+        counts = envelope_reports.hourly_activity_counts_of(rows).select(
+            "*",
+            F.date_format("event_hour", "yyyy").alias("year"),
+            F.date_format("event_hour", "MM").alias("month"),
+            F.date_format("event_hour", "dd").alias("day"),
+            F.date_format("event_hour", "HH").alias("hour"),
+        )
+        write_units(counts, counts_path, HOURS, HOURS, touched)
+    finally:
+        touched.unpersist()
 
 
 def start_hourly_counts(stream: DataFrame, keys: Sequence[bytes], table_path: str, quarantine_path: str,
@@ -96,13 +89,10 @@ def start_hourly_counts(stream: DataFrame, keys: Sequence[bytes], table_path: st
     """Maintain exact hourly activity counts: each micro-batch lands its rows
     in the compact table, then recounts the hours it touched from that table,
     so distinct users stay exact and a replay is counted once."""
-    tag = load_tag(checkpoint)
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        load_id = f"{tag}-{epoch}"
-        spark = batch.sparkSession
-        lake_jobs.compact_log(batch, keys, table_path, quarantine_path, load_id)
-        recount_hours(spark, table_path, counts_path, load_id)
+    def each(batch: DataFrame, _epoch: int) -> None:
+        version = lake_jobs.compact_log(batch, keys, table_path, quarantine_path)
+        recount_hours(batch.sparkSession, table_path, counts_path, version)
 
     return _run(stream, each, checkpoint, available_now, processing_time)
 
@@ -124,50 +114,26 @@ COUNTS_SCHEMA = T.StructType(
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The hourly counts table kept by :func:`start_hourly_counts`."""
-    return read_or_empty(spark, counts_path, COUNTS_SCHEMA).select(*COUNTS_COLUMNS)
+    return read_units(spark, counts_path, COUNTS_SCHEMA, HOURS).select(*COUNTS_COLUMNS)
 
 
 def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path: str, rows_path: str,
                          quarantine_path: str, checkpoint: str, available_now: bool = True,
                          processing_time: str = "5 minutes") -> StreamingQuery:
     """Archive each micro-batch's segments as gzip JSON Lines and quarantine
-    its invalid envelopes; a replayed micro-batch rewrites exactly its own
-    archive directories and quarantine load."""
-    tag = load_tag(checkpoint)
+    its invalid envelopes."""
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        lake_jobs.archive_envelopes(batch, keys, rows_path, archive_path, quarantine_path, f"{tag}-{epoch}")
+    def each(batch: DataFrame, _epoch: int) -> None:
+        lake_jobs.archive_envelopes(batch, keys, rows_path, archive_path, quarantine_path)
 
     return _run(stream, each, checkpoint, available_now, processing_time)
 
 
-ARCHIVE_ROWS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("segment_no", T.IntegerType()),
-        T.StructField("archive_name", T.StringType()),
-        T.StructField("recordId", T.LongType()),
-        T.StructField("ArrivalTimeStamp", T.DoubleType()),
-        T.StructField("data", T.StringType()),
-        *[f for f in schemas.LAKE_ROWS.fields if f.name in schemas.COMPACT_FIELDS],
-        T.StructField("load_id", T.StringType()),
-    ]
-)
-
-
-def read_archive_rows(spark: SparkSession, rows_path: str) -> DataFrame:
-    """The archived rows written by :func:`start_archive_ingest`, one per ``(batch_id, pos)``."""
-    rows = read_or_empty(spark, rows_path, ARCHIVE_ROWS_SCHEMA)
-    return rows.dropDuplicates(["batch_id", "pos"]).select(*lake_jobs.ARCHIVE_COLUMNS)
-
-
 def start_fetch_landing(stream: DataFrame, landing_path: str, failures_path: str, checkpoint: str,
                         available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
     """Land endpoint responses as they arrive, with the failure log."""
-    tag = load_tag(checkpoint)
 
-    def each(batch: DataFrame, epoch: int) -> None:
-        fetch_jobs.land_fetches(batch, landing_path, failures_path, f"{tag}-{epoch}")
+    def each(batch: DataFrame, _epoch: int) -> None:
+        fetch_jobs.land_fetches(batch, landing_path, failures_path)
 
     return _run(stream, each, checkpoint, available_now, processing_time)

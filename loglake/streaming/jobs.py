@@ -63,7 +63,7 @@ def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
         f"{out}/quarantine", f"{out}/checkpoint",
     )
     query.awaitTermination()
-    return ingest.read_archive_rows(spark, f"{out}/rows")
+    return lake_jobs.read_archive_rows(spark, f"{out}/rows")
 
 
 def stream_fetch_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -86,10 +86,10 @@ def test_segment_names(spark, data_dir, store, scratch_dir):
     kept = {(b, pos) for b, items in by_batch.items() for pos, _ in items}
     written = lake_jobs.archive_envelopes(
         inputs.table(spark, root, "envelopes"), inputs.keys(spark, root),
-        f"{scratch_dir}/rows", f"{scratch_dir}/archives", f"{scratch_dir}/quarantine", "x",
+        f"{scratch_dir}/rows", f"{scratch_dir}/archives", f"{scratch_dir}/quarantine",
     )
     assert {(r.batch_id, r.pos) for r in written.collect()} == kept
-    quarantined = {(r.batch_id, r.pos) for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()}
+    quarantined = {(r.batch_id, r.pos) for r in lake_jobs.read_quarantine(spark, f"{scratch_dir}/quarantine").collect()}
     assert quarantined == every - kept
 
 

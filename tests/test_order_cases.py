@@ -3,33 +3,14 @@
 Every payload here is made up for the test and sealed with a test key.
 """
 
-import json
-
 from pyspark.sql import functions as F
 
 from loglake.functions import fields
-from loglake.functions.fernet import seal_token
 from loglake.operators import batching, decode
 from loglake.plans import envelope_reports, lake_jobs
+from tests.envelopes import envelopes_at
 
 KEY = bytes(range(32, 64))  # test key, guards nothing
-USER = "ab" * 32
-
-
-def _envelopes(spark, batches):
-    rows = []
-    for batch_id, times in batches.items():
-        for pos, t in enumerate(times):
-            payload = {"user_id": USER, "record_id": batch_id * 1000 + pos, "activity": "view",
-                       "url": "/api/products", "method": "GET", "name": "n", "inDate": t, "detail": None}
-            rows.append((batch_id, pos, batch_id * 1000 + pos, 1.7e9 + pos, json.dumps(payload)))
-    df = spark.createDataFrame(rows, "batch_id long, pos int, recordId long, ArrivalTimeStamp double, text string")
-    sealed = df.select(
-        "batch_id", "pos", F.current_timestamp().alias("landed_at"), "recordId", "ArrivalTimeStamp",
-        seal_token(F.encode("text", "UTF-8"), KEY).alias("data"),
-    )
-    # Sealing draws random IVs; caching keeps one set of tokens for the test.
-    return sealed.cache()
 
 
 CASES = {
@@ -44,7 +25,7 @@ CASES = {
 
 
 def _classified(spark, batches):
-    return decode.classify(decode.decode_envelopes(_envelopes(spark, batches), [KEY]), "fraction")
+    return decode.classify(decode.decode_envelopes(envelopes_at(spark, KEY, batches), [KEY]), "fraction")
 
 
 def _by_batch(rows, *cols):
@@ -84,25 +65,23 @@ def test_runs_slices_and_names(spark):
 
 
 def test_each_row_is_filed_under_its_own_hour(spark, scratch_dir):
-    classified_env = _envelopes(spark, {4: CASES[4]})
-    lake_jobs.compact_log(classified_env, [KEY], f"{scratch_dir}/t", f"{scratch_dir}/q", "load")
+    classified_env = envelopes_at(spark, KEY, {4: CASES[4]})
+    lake_jobs.compact_log(classified_env, [KEY], f"{scratch_dir}/t", f"{scratch_dir}/q")
     table = lake_jobs.read_compact_table(spark, f"{scratch_dir}/t")
     assert sorted(r.hour for r in table.collect()) == ["14", "15", "16"]
 
 
 def test_replay_and_late_batches(spark, scratch_dir):
-    a = _envelopes(spark, {11: CASES[1]})
-    b = _envelopes(spark, {12: ["2023-03-17T14:45:00.000Z"]})
-    late = _envelopes(spark, {13: ["2023-03-07T14:45:00.000Z"]})  # ten days old
+    a = envelopes_at(spark, KEY, {11: CASES[1]})
+    b = envelopes_at(spark, KEY, {12: ["2023-03-17T14:45:00.000Z"]})
+    late = envelopes_at(spark, KEY, {13: ["2023-03-07T14:45:00.000Z"]})  # ten days old
     t, q = f"{scratch_dir}/t", f"{scratch_dir}/q"
-    lake_jobs.compact_log(a, [KEY], t, q, "A")
-    lake_jobs.compact_log(b, [KEY], t, q, "B")
-    lake_jobs.compact_log(b, [KEY], t, q, "B")
-    lake_jobs.compact_log(late, [KEY], t, q, "C")
+    lake_jobs.compact_log(a, [KEY], t, q)
+    lake_jobs.compact_log(b, [KEY], t, q)
+    lake_jobs.compact_log(b, [KEY], t, q)
+    lake_jobs.compact_log(late, [KEY], t, q)
     rows = lake_jobs.read_compact_table(spark, t).collect()
-    raw = spark.read.schema(lake_jobs.COMPACT_TABLE).parquet(t).count()
     assert sorted((r.batch_id, r.pos) for r in rows) == [(11, 0), (11, 1), (12, 0), (13, 0)]
-    assert raw == 4
     assert {r.day for r in rows if r.batch_id == 13} == {"07"}
 
 

@@ -71,8 +71,8 @@ def test_failure_log_holds_each_unusable_response_once(spark, data_dir, scratch_
     from loglake.plans import fetch_jobs
 
     fetches = read_table(spark, f"{data_dir}/sf0.01", "fetches")
-    for load in ("a", "a", "b"):  # a replay, then a second load of the same responses
-        fetch_jobs.land_fetches(fetches, f"{scratch_dir}/landed", f"{scratch_dir}/failures", load)
+    for _ in range(3):  # the same responses again and again
+        fetch_jobs.land_fetches(fetches, f"{scratch_dir}/landed", f"{scratch_dir}/failures")
     failures = fetch_jobs.read_failures(spark, f"{scratch_dir}/failures")
     unusable = fetches.where(
         "status IS NULL OR status != 200 OR body IS NULL OR try_parse_json(body) IS NULL OR NOT startswith(ltrim(body), '[')"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from loglake import schemas
 from loglake.plans import envelope_reports, inputs, lake_jobs
 from loglake.streaming import ingest
+from tests.envelopes import envelopes_at
 from tests.rows import assert_same_rows, spark_rows
 
 
@@ -50,6 +51,22 @@ def test_replayed_micro_batch_replaces_itself(spark, data_dir, scratch_dir):
     env = spark.read.schema(schemas.ENVELOPES).parquet(f"{root}/envelopes.parquet")
     table, quarantine = f"{scratch_dir}/table", f"{scratch_dir}/quarantine"
     for _ in range(2):  # the same epoch delivered twice
-        lake_jobs.compact_log(env, keys, table, quarantine, "tag-0")
-    raw = spark.read.schema(lake_jobs.COMPACT_TABLE).parquet(table)
-    assert raw.count() == envelope_reports.compact_table(spark, root).count()
+        lake_jobs.compact_log(env, keys, table, quarantine)
+    stored = lake_jobs.read_compact_table(spark, table)
+    assert stored.count() == envelope_reports.compact_table(spark, root).count()
+
+
+def test_a_batch_delivered_again_replaces_its_rows_and_counts(spark, scratch_dir):
+    key = bytes(range(32))
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+
+    def deliver(times):
+        envelopes_at(spark, key, {1: times}).coalesce(1).write.mode("append").parquet(landing)
+        stream = ingest.landed_stream(spark, landing)
+        ingest.start_hourly_counts(stream, [key], f"{out}/table", f"{out}/quarantine", f"{out}/counts",
+                                   f"{out}/checkpoint").awaitTermination()
+        counts = ingest.read_counts(spark, f"{out}/counts").collect()
+        return sorted((r.event_hour.hour, r.n_records) for r in counts)
+
+    assert deliver(["2023-03-17T14:05:00.000Z", "2023-03-17T15:05:00.000Z"]) == [(14, 1), (15, 1)]
+    assert deliver(["2023-03-17T14:05:00.000Z", "2023-03-17T14:06:00.000Z"]) == [(14, 2)]
