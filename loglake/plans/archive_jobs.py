@@ -277,6 +277,12 @@ def backfill_lake(decoded: DataFrame, lake_path: str, quarantine_path: str) -> N
     write_units(backfill_quarantine(decoded), quarantine_path, [], "archive_name", archives)
 
 
+def read_backfilled(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The lake rows written by :func:`backfill_lake`."""
+    back = read_units(spark, lake_path, BACKFILL_SCHEMA, "archive_name")
+    return back.select(*BACKFILL_SCHEMA.fieldNames()[:-1])
+
+
 def lake_backfill_from_archives(spark: SparkSession, root: str) -> DataFrame:
     """Backfill every current archive into a fresh lake folder and read it back."""
     decoded = decoded_archive_rows(_archives(spark, root), inputs.keys(spark, root)).persist()
@@ -285,8 +291,7 @@ def lake_backfill_from_archives(spark: SparkSession, root: str) -> DataFrame:
         backfill_lake(decoded, f"{out}/lake", f"{out}/quarantine")
     finally:
         decoded.unpersist()
-    back = read_units(spark, f"{out}/lake", BACKFILL_SCHEMA, "archive_name")
-    return back.select(*BACKFILL_SCHEMA.fieldNames()[:-1])
+    return read_backfilled(spark, f"{out}/lake")
 
 
 def canonical_json(text):

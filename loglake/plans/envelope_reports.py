@@ -410,8 +410,7 @@ def _hourly_keyed(rows: DataFrame) -> DataFrame:
         _activity_key().alias("activity"),
         "method",
         "user_id",
-        "batch_id",
-        "pos",
+        *[c for c in ("batch_id", "pos") if c in rows.columns],
     )
 
 
@@ -422,8 +421,13 @@ def hourly_activity_counts_of(rows: DataFrame) -> DataFrame:
     ``(batch_id, pos)``.  Copies meet by that key, which no user dominates;
     the counts then combine before each of their shuffles.
     """
-    once = _hourly_keyed(rows).dropDuplicates(["batch_id", "pos"])
-    per_user = once.groupBy(*HOURLY_KEYS, "user_id").agg(F.count("*").alias("n"))
+    narrow = rows.select("batch_id", "pos", *schemas.HOUR_COLUMNS, "activity", "method", "user_id")
+    return hourly_counts(narrow.dropDuplicates(["batch_id", "pos"]))
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """:func:`hourly_activity_counts_of` for rows without copies."""
+    per_user = _hourly_keyed(rows).groupBy(*HOURLY_KEYS, "user_id").agg(F.count("*").alias("n"))
     return per_user.groupBy(*HOURLY_KEYS).agg(
         F.sum("n").cast("bigint").alias("n_records"), F.count("user_id").alias("n_users")
     )

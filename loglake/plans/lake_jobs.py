@@ -128,10 +128,11 @@ RANGE_TABLE = T.StructType(
 )
 
 
-def stage_ranges(compact: DataFrame, stage_path: str) -> None:
+def stage_ranges(compact: DataFrame, stage_path: str, batches: DataFrame | None = None) -> None:
     """Stage one Parquet dataset per non-empty slice, partitioned by
-    ``range_name`` and ``batch_id``; writing a batch again replaces its datasets."""
-    write_units(range_slices(compact), stage_path, ["range_name", "batch_id"], "batch_id")
+    ``range_name`` and ``batch_id``; writing a batch again replaces its datasets.
+    ``batches`` lists the batches staged when some may have no valid row."""
+    write_units(range_slices(compact), stage_path, ["range_name", "batch_id"], "batch_id", batches)
 
 
 def read_staged(spark: SparkSession, stage_path: str) -> DataFrame:

@@ -91,6 +91,11 @@ def replaced_units(spark: SparkSession, path: str, schema: T.StructType, unit: s
     return spark.read.schema(listed).parquet(f"{path}/replaced")
 
 
+def covered_units(spark: SparkSession, path: str, schema: T.StructType, unit: str) -> DataFrame:
+    """Every unit that the table was ever given, also those without rows."""
+    return spark.read.schema(T.StructType([schema[unit]])).parquet(f"{path}/units").distinct()
+
+
 def read_units(
     spark: SparkSession, path: str, schema: T.StructType, unit: str | Sequence[str], fmt: str = "parquet"
 ) -> DataFrame:

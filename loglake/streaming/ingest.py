@@ -71,7 +71,7 @@ def recount_hours(spark: SparkSession, table_path: str, counts_path: str, versio
     touched = touched.persist()
     try:
         rows = lake_jobs.read_compact_table(spark, table_path).join(touched, HOURS, "left_semi")
-        counts = envelope_reports.hourly_activity_counts_of(rows).select(
+        counts = envelope_reports.hourly_counts(rows).select(
             "*",
             F.date_format("event_hour", "yyyy").alias("year"),
             F.date_format("event_hour", "MM").alias("month"),
