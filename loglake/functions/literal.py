@@ -5,7 +5,8 @@ Python dict (single quotes, ``None``, ``True``, ``False``).  Strict JSON is
 recognised in the JVM with ``try_parse_json``.  Only the remaining rows are
 handed to a small Arrow-batched helper that reads the Python literal with
 ``ast.literal_eval`` and writes it back as compact JSON, so that every later
-step works on one JSON form.
+step works on one JSON form.  Lists, which are long, stay in the JVM unless they
+use escapes that JSON lacks.
 """
 
 from __future__ import annotations
@@ -66,8 +67,24 @@ def json_object_text(text: Column) -> Column:
     return F.when(is_json, text).otherwise(_object_literal_to_json(F.when(~is_json, text)))
 
 
-def json_array_text(text: Column) -> Column:
-    """Text of a JSON array, or null when ``text`` is neither a JSON array nor
-    a Python list literal."""
-    is_json = _strict_json(text, "[")
-    return F.when(is_json, text).otherwise(_list_literal_to_json(F.when(~is_json, text)))
+# A quoted string of a Python literal or of JSON.
+_STRING = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\""""
+# Python's names for JSON's constants.
+_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+# What Python and the lenient JSON reader read differently: escapes that JSON lacks, and numbers that are none.
+_PYTHON_ONLY = r"""\\[^"\\/bfnrtu]|[\[:,]\s*[-+]?(?:NaN|Infinity|INF)"""
+
+
+def plain_list_text(text: Column) -> Column:
+    """A list, in JSON or as a Python literal, as text that ``from_json`` reads:
+    Python's constants outside strings become those of JSON.  Null for texts that
+    are no list or need Python's own rules (see :func:`python_list_text`)."""
+    plain = text
+    for name, constant in _CONSTANTS.items():
+        plain = F.regexp_replace(plain, rf"\G((?:{_STRING}|(?!\b{name}\b)[^'\"])*+)\b{name}\b", f"$1{constant}")
+    return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$") & ~text.rlike(_PYTHON_ONLY), plain)
+
+
+def python_list_text(text: Column) -> Column:
+    """JSON text of a list read by Python itself; null when it cannot."""
+    return _list_literal_to_json(text)

@@ -155,39 +155,46 @@ def hourly_history(lake: DataFrame, compact: DataFrame) -> DataFrame:
     landed = compact.select(
         "record_id", lake_ops.normalised_activity().alias("activity"), lake_ops.event_time().alias("t")
     ).where("t IS NOT NULL")
-    fresh = landed.join(lake_rows.select("record_id"), "record_id", "left_anti")
-    both = lake_rows.unionByName(fresh.dropDuplicates(["record_id"]))
+    fresh = landed.where("record_id IS NOT NULL").join(lake_rows.select("record_id"), "record_id", "left_anti")
+    fresh = fresh.dropDuplicates(["record_id"])
+    both = lake_rows.unionByName(fresh).unionByName(landed.where("record_id IS NULL"))
     return both.groupBy("activity", F.date_trunc("hour", "t").alias("hour")).agg(F.count("*").alias("n"))
 
 
 def forecast_from_history(history: DataFrame, horizon_hours: int = 24, recent_hours: int = 24) -> DataFrame:
-    """Seasonal-profile forecast per activity for the next ``horizon_hours``.
-
-    For each activity the expected count at hour-of-day h is the mean count
-    at h over the observed span (empty hours count as zero), scaled by the
-    ratio of the last ``recent_hours`` to the span's mean.  Everything is a
-    grouped aggregate over (activity, hour) rows, which number at most the
-    hours of the span per activity.
+    """Seasonal-profile forecast per activity for the ``horizon_hours`` after the
+    last hour of the whole history.
+
+    The expected count at an hour of day is the activity's mean count there since
+    its first record (empty hours count as zero), scaled by the ratio of the last
+    ``recent_hours`` to its mean.  An hour of day that the activity has not lived
+    through yet takes its mean over all hours.  A null activity is one of its own.
+    ``history`` has at most one row per activity and hour.
     """
-    span = history.groupBy("activity").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = span.select("activity", "hi", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    dense = grid.join(history, ["activity", "hour"], "left").fillna(0, ["n"])
-    recent = F.when(F.col("hour") > F.col("hi") - F.expr(f"INTERVAL {recent_hours} HOURS"), F.col("n"))
-    stats = dense.groupBy("activity").agg(
-        F.avg("n").alias("mean"), F.avg(recent).alias("recent_mean"), F.max("hi").alias("last_hour")
+    last = history.agg(F.max("hour")).first()[0]
+    end = F.lit(last).cast("timestamp")
+    hours_since = (F.unix_seconds(end) - F.unix_seconds("hour")) / 3600
+    per_activity = history.groupBy("activity").agg(
+        (F.max(hours_since) + 1).alias("span"),
+        F.sum("n").alias("total"),
+        F.sum(F.when(hours_since < recent_hours, F.col("n")).otherwise(0)).alias("recent"),
+        # Records by hour of day.
+        *[F.sum(F.when(F.hour("hour") == h, F.col("n")).otherwise(0)).alias(f"_at_{h}") for h in range(24)],
     )
-    profile = dense.groupBy("activity", F.hour("hour").alias("hod")).agg(F.avg("n").alias("profile"))
-    future = stats.select(
-        "activity", "last_hour",
-        F.when(F.col("mean") > 0, F.col("recent_mean") / F.col("mean")).otherwise(F.lit(1.0)).alias("level"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"),
-    ).withColumn("forecast_hour", F.col("last_hour") + F.make_dt_interval(hours=F.col("step")))
-    joined = future.join(profile, (future.activity == profile.activity) & (F.hour("forecast_hour") == profile.hod))
-    return joined.select(
-        future.activity.alias("activity"),
+    steps = per_activity.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
+    steps = steps.withColumn("forecast_hour", end + F.make_dt_interval(hours=F.col("step")))
+    # How often the forecast's hour of day lies within the activity's span.
+    back = 24 - F.pmod(F.col("step"), F.lit(24))
+    back = F.when(back == 24, 0).otherwise(back)
+    times = F.when(back < F.col("span"), F.floor((F.col("span") - 1 - back) / 24) + 1)
+    mean = F.col("total") / F.col("span")
+    at_hour = F.element_at(F.array(*[F.col(f"_at_{h}") for h in range(24)]), F.hour("forecast_hour") + 1)
+    recent_mean = F.col("recent") / F.least("span", F.lit(recent_hours))
+    return steps.select(
+        "activity",
         "forecast_hour",
         "step",
-        (F.col("profile") * F.col("level")).alias("expected_records"),
+        (F.coalesce(at_hour / times, mean) * recent_mean / mean).alias("expected_records"),
     )
 
 
@@ -203,17 +210,23 @@ def activity_volume_forecast(spark: SparkSession, root: str, horizon_hours: int
 
 
 def user_day_features(lake: DataFrame) -> DataFrame:
-    """Per user and event day: records, active hours, distinct paths, error share."""
+    """Per user and event day: records, active hours, records of the busiest
+    hour, distinct paths, error share."""
     rows = lake_ops.timed_records(lake)
-    return rows.groupBy("user_id", F.to_date("t").alias("day")).agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct(F.date_trunc("hour", "t")).alias("n_hours"),
+    per_path = rows.groupBy("user_id", F.date_trunc("hour", "t").alias("hour"), "url").agg(
+        F.count("*").alias("n"), F.count_if(lake_ops.normalised_activity() == "error").alias("errors")
+    )
+    per_path = per_path.withColumn("in_hour", F.sum("n").over(Window.partitionBy("user_id", "hour")))
+    return per_path.groupBy("user_id", F.to_date("hour").alias("day")).agg(
+        F.sum("n").alias("n_records"),
+        F.count_distinct("hour").alias("n_hours"),
+        F.max("in_hour").alias("peak_hour"),
         F.count_distinct("url").alias("n_paths"),
-        F.avg(F.when(lake_ops.normalised_activity() == "error", 1.0).otherwise(0.0)).alias("error_rate"),
+        (F.sum("errors") / F.sum("n")).alias("error_rate"),
     )
 
 
-FEATURES = ["n_records", "n_paths", "error_rate"]
+FEATURES = ["n_records", "n_hours", "peak_hour", "n_paths", "error_rate"]
 
 
 def anomaly_scores(features: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -253,7 +266,7 @@ def anomaly_scores(features: DataFrame, threshold: float = 3.5) -> DataFrame:
     pop = F.greatest(*[F.abs(F.col(f"{f}_pop")) for f in FEATURES])
     own = F.greatest(*[F.coalesce(F.abs(F.col(f"{f}_self")), F.lit(0.0)) for f in FEATURES])
     return scored.select(
-        "user_id", "day", "n_records", "n_hours", "n_paths", "error_rate",
+        "user_id", "day", "n_records", "n_hours", "peak_hour", "n_paths", "error_rate",
         pop.alias("population_score"), own.alias("history_score"),
         ((pop > threshold) & (own > threshold)).alias("flagged"),
     )

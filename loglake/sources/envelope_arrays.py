@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake import schemas
-from loglake.functions.literal import json_array_text
+from loglake.functions.literal import plain_list_text, python_list_text
 
 
 def strict_json_array(text: Column) -> Column:
@@ -31,14 +31,14 @@ def _typed(element: Column) -> list[Column]:
     ]
 
 
-def explode_elements(df: DataFrame, array_json: Column, keep_unparsed: bool = False) -> DataFrame:
-    """One row per element of the JSON array text ``array_json``, with ``pos``.
+def explode_elements(df: DataFrame, elements: Column, keep_unparsed: bool = False) -> DataFrame:
+    """One row per element of ``elements``, an array of JSON texts, with ``pos``.
 
-    Texts that are not arrays give no rows, or, with ``keep_unparsed``, one
+    Rows without an array give no rows, or, with ``keep_unparsed``, one
     row whose ``pos`` and element values are null so that they can be
     counted.  Empty arrays give no rows.
     """
-    parsed = df.withColumn("_elements", F.from_json(array_json, "array<string>"))
+    parsed = df.withColumn("_elements", elements)
     elements = F.col("_elements")
     source = F.coalesce(elements, F.array(F.lit(None).cast("string"))) if keep_unparsed else elements
     exploded = parsed.select(
@@ -50,10 +50,16 @@ def explode_elements(df: DataFrame, array_json: Column, keep_unparsed: bool = Fa
 
 def json_arrays(df: DataFrame, text_col: str) -> DataFrame:
     """Elements of texts that are strict JSON arrays (landed responses)."""
-    return explode_elements(df, strict_json_array(F.col(text_col)))
+    return explode_elements(df, F.from_json(strict_json_array(F.col(text_col)), "array<string>"))
 
 
 def literal_or_json_arrays(df: DataFrame, text_col: str) -> DataFrame:
     """Elements of texts written as a Python list literal or as JSON
-    (archive bodies); an unreadable text keeps one row with null ``pos``."""
-    return explode_elements(df, json_array_text(F.col(text_col)), keep_unparsed=True)
+    (archive bodies); an unreadable text keeps one row with null ``pos``.  Only
+    texts that the JVM cannot read are handed to Python."""
+    text = F.col(text_col)
+    # Through a generator, so that each text is read once.
+    plain = F.from_json(plain_list_text(text), "array<string>")
+    read = df.select("*", F.inline(F.array(F.struct(plain.alias("_plain")))))
+    rest = F.from_json(python_list_text(F.when(F.col("_plain").isNull(), text)), "array<string>")
+    return explode_elements(read, F.coalesce("_plain", rest), keep_unparsed=True).drop("_plain")

@@ -79,7 +79,7 @@ def test_forecast_matches_a_pandas_version(spark):
     frame = pd.DataFrame(rows, columns=["activity", "hour", "n"])
     want = {}
     for activity, part in frame.groupby("activity"):
-        hours = pd.date_range(part.hour.min(), part.hour.max(), freq="h")
+        hours = pd.date_range(part.hour.min(), frame.hour.max(), freq="h")
         dense = part.set_index("hour").n.reindex(hours, fill_value=0)
         recent = dense[dense.index > dense.index.max() - pd.Timedelta(hours=24)].mean()
         level = recent / dense.mean() if dense.mean() > 0 else 1.0
@@ -92,6 +92,45 @@ def test_forecast_matches_a_pandas_version(spark):
         assert abs(got[k] - v) < 1e-9
 
 
+def test_forecast_of_new_rare_and_unnamed_activities(spark):
+    import datetime as dt
+
+    # Made-up history: one activity began two hours ago, one has not been seen for days, one has no name.
+    last = dt.datetime(2026, 2, 5, 12)
+    rows = [("new", last, 6), ("new", last - dt.timedelta(hours=1), 2), ("rare", last - dt.timedelta(hours=80), 1),
+            (None, last - dt.timedelta(hours=30), 3), (None, last, 3)]
+    history = spark.createDataFrame(rows, "activity string, hour timestamp, n long")
+    got = navigation.forecast_from_history(history, horizon_hours=24).collect()
+    assert {(r.activity, r.step) for r in got} == {(a, s) for a in ("new", "rare", None) for s in range(1, 25)}
+    assert {r.forecast_hour - dt.timedelta(hours=r.step) for r in got} == {last}
+    new = {r.step: r.expected_records for r in got if r.activity == "new"}
+    assert (new[1], new[23], new[24]) == (4.0, 2.0, 6.0)
+    assert {r.expected_records for r in got if r.activity == "rare"} == {0.0}
+    assert navigation.forecast_from_history(history.limit(0)).count() == 0
+
+
+def test_landed_records_without_an_id_count_each(spark):
+    lake = spark.createDataFrame([], "range_name string, record_id string, user_id string, activity string, "
+                                     "url string, method int, name string, inDate string, detail string")
+    landed = spark.createDataFrame([(None, "view", "260201000000")] * 2 + [("1", "view", "260201000000")] * 2,
+                                   "record_id string, activity string, inDate string")
+    assert [r.n for r in navigation.hourly_history(lake, landed).collect()] == [3]
+
+
+def test_an_hour_of_unusual_activity_is_flagged(spark):
+    # Made-up lake rows: users with eight records a day, spread over eight hours; one day has them all in one hour.
+    rows = []
+    for u in range(20):
+        for d in range(1, 7):
+            for i in range(8):
+                hour = 10 if (u, d) == (0, 6) else 8 + i
+                rows.append(("r", f"user{u}", f"{u}-{d}-{i}", "view", "0", 1, "n", f"2602{d:02d}{hour:02d}{i:02d}00", None))
+    lake = spark.createDataFrame(rows, "range_name string, user_id string, record_id string, activity string, "
+                                       "url string, method int, name string, inDate string, detail string")
+    scores = navigation.anomaly_scores(navigation.user_day_features(lake))
+    assert {(r.user_id, r.peak_hour) for r in scores.where("flagged").collect()} == {("user0", 8)}
+
+
 def test_a_planted_burst_is_flagged(spark):
     # Made-up lake rows: twenty steady users over six days, one of whom
     # bursts with errors on the last day.
