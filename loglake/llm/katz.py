@@ -9,10 +9,13 @@ No task holds the model.  Texts travel to it as compressed blocks of bigrams, an
 each step answers with sums per text:
 
 1. words are counted; the most frequent get short codes;
-2. the bigrams of one word meet in one bucket (those of a frequent word are
+2. bigrams too frequent for one bucket are counted, then rated where their texts
+   are read;
+3. all other bigrams of one word meet in one bucket (those of a frequent word are
    spread by context), which knows their counts and rates what was seen;
-3. what a context must back off by is settled where all bigrams of that context
-   meet, together with the texts that ask for it.
+4. what a context must back off by is settled where all bigrams of that context
+   meet.  Texts that ask for a rare context meet it there; the weights of frequent
+   ones are few, and go to the texts.
 """
 
 from __future__ import annotations
@@ -158,24 +161,87 @@ def count_vocabulary(words: DataFrame) -> Vocabulary:
     return Vocabulary(tokens, texts, row.v, keep, unseen, codes[order], counts[order])
 
 
-def _send(vocabulary: Vocabulary, buckets: int):
-    """Blocks of bigrams for each bucket; the texts' ids travel with any of them."""
+def _pair(codes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return codes.astype(np.int64) << 16 | before
+
+
+class FrequentBigrams(NamedTuple):
+    """Bigrams, by the codes of word and context, that one bucket should not hold,
+    with their training counts."""
+
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    def count(self, codes: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """0 for all other bigrams."""
+        pairs = _pair(codes, before)
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(np.append(self.pairs, -1)[at] == pairs, np.append(self.counts, 0)[at], 0)
+
+
+def count_frequent_bigrams(rows: DataFrame, vocabulary: Vocabulary, least: int) -> FrequentBigrams:
+    """Those seen more than ``least`` times in training; both of their words are
+    at least as frequent, so few bigrams have to be counted."""
+    frequent = np.append(vocabulary.counts > least, False)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in _units(batches):
+            learnt = ~unit.held_out[unit.owners]
+            codes, before = vocabulary.code(unit.words[learnt]), vocabulary.code(unit.contexts[learnt])
+            both = frequent[codes.astype(np.int64) - 1] & frequent[before.astype(np.int64) - 1]
+            pairs, counts = np.unique(_pair(codes[both], before[both]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+
+    counted = rows.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") > least).toArrow().sort_by("pair")
+    return FrequentBigrams(found.column("pair").to_numpy(), found.column("n").to_numpy())
+
+
+def _sums(vocabulary: Vocabulary, owners, n: int, repeats, words, counts, own, r) -> list[np.ndarray]:
+    """For each of ``n`` texts, sums over its bigrams: how many were seen once,
+    twice and so on in training, known words, and both ratings.  The rating of a
+    bigram seen ``r`` times lacks only what ``r`` keeps."""
+    rating = np.log10(np.where(r == 0, own, r))
+    rating -= np.where((words != END) & (counts > 0), np.log10(np.maximum(counts, 1)), 0)
+    base = np.log10((counts + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.types + 1)))
+    grade = np.minimum(r, CUTOFF + 1)
+    sums = [np.bincount(owners, repeats * (grade == g), n).astype(np.uint32) for g in range(1, CUTOFF + 2)]
+    sums += [np.bincount(owners, repeats * (counts > 0), n).astype(np.uint32)]
+    return [*sums, np.bincount(owners, repeats * base, n), np.bincount(owners, repeats * rating, n).astype(np.float32)]
+
+
+def _send(vocabulary: Vocabulary, frequent: FrequentBigrams, buckets: int):
+    """Blocks of bigrams for each bucket, each bigram of a text once; the texts'
+    ids and the sums over their frequent bigrams travel with any of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, unit in enumerate(_units(batches)):
             name = (TaskContext.get().partitionId() << 24) + k
-            codes, before = vocabulary.code(unit.words), vocabulary.code(unit.contexts)
-            way = np.where(codes > 0, mix(unit.words * np.uint64(3) + unit.contexts), unit.words)
+            # Equal bigrams of a text as one, in the order of the texts.
+            same = mix(mix(unit.words * np.uint64(3)) + unit.contexts) + unit.owners.astype(np.uint64)
+            _, first, repeats = np.unique(same, return_index=True, return_counts=True)
+            order = np.argsort(first)
+            first, repeats = first[order], repeats[order].astype(np.uint32)
+            words, contexts, owners = unit.words[first], unit.contexts[first], unit.owners[first]
+            codes, before = vocabulary.code(words), vocabulary.code(contexts)
+            r = frequent.count(codes, before)
+            here = np.flatnonzero(r)
+            counts = vocabulary.counts[codes[here].astype(np.int64) - 1]
+            known = owners[here], len(unit.docs), repeats[here], words[here], counts, vocabulary.probability(counts), r[here]
+            texts = _pack(name, unit.docs, unit.held_out, unit.sizes, _sums(vocabulary, *known))
+            rows = [("texts", (TaskContext.get().partitionId() + k) % buckets, texts)]
+            way = np.where(codes > 0, mix(words * np.uint64(3) + contexts), words)
             bucket = (way >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.lexsort((unit.words, bucket))
+            order = np.lexsort((words, bucket))
+            order = order[r[order] == 0]
             filled, begins = np.unique(bucket[order], return_index=True)
             # The highest bit of an owner says that its text is held out.
-            owners = (unit.owners | np.where(unit.held_out[unit.owners], UNIT_TEXTS, 0)).astype(np.uint16)
-            rows = [("texts", (TaskContext.get().partitionId() + k) % buckets, _pack(name, unit.docs, unit.held_out, unit.sizes))]
-            for b, begin, end in zip(filled.tolist(), begins, [*begins[1:], len(order)], strict=True):
+            owners = (owners | np.where(unit.held_out[owners], UNIT_TEXTS, 0)).astype(np.uint16)
+            ends = np.append(begins[1:], len(order))[: len(begins)]
+            for b, begin, end in zip(filled.tolist(), begins, ends, strict=True):
                 own = order[begin:end]
                 rare, unknown = own[codes[own] == 0], own[before[own] == 0]
-                parts = codes[own], before[own], owners[own], unit.words[rare], unit.contexts[unknown]
+                parts = codes[own], before[own], owners[own], repeats[own], words[rare], contexts[unknown]
                 rows.append(("bigrams", b, _pack(name, *parts)))
             yield _rows(rows)
 
@@ -184,7 +250,7 @@ def _send(vocabulary: Vocabulary, buckets: int):
 
 def _rate(vocabulary: Vocabulary, buckets: int):
     """What one bucket knows: sums per text, counts per context, and the contexts
-    that texts ask to back off from."""
+    that texts ask to back off from: frequent ones stay with the text's sums."""
 
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         blocks = {"texts": [], "bigrams": []}
@@ -194,18 +260,21 @@ def _rate(vocabulary: Vocabulary, buckets: int):
         out += [("texts", _unpack(b.as_py())[0], b.as_py()) for b in blocks["texts"]]
         if not blocks["bigrams"]:
             return pa.Table.from_batches([_rows(out)])
-        words, contexts, codes, owners, units = [], [], [], [], []
+        words, contexts, codes, befores, owners, repeats, units = [], [], [], [], [], [], []
         for i, block in enumerate(blocks["bigrams"]):
-            name, code, before, owner, rare, unknown = _unpack(block.as_py())
+            name, code, before, owner, repeat, rare, unknown = _unpack(block.as_py())
             for short, long, into in ((code, rare, words), (before, unknown, contexts)):
                 full = vocabulary.words[np.maximum(short, 1) - 1]
                 full[short == 0] = long
                 into.append(full)
             codes.append(code)
+            befores.append(before)
+            repeats.append(repeat)
             owners.append(owner.astype(np.int64) + (i << 16))
             units.append(name)
-        words, contexts, codes, owners = map(np.concatenate, (words, contexts, codes, owners))
-        learnt = owners & UNIT_TEXTS == 0
+        words, contexts, codes, befores = map(np.concatenate, (words, contexts, codes, befores))
+        owners, repeats = np.concatenate(owners), np.concatenate(repeats)
+        learnt = repeats * (owners & UNIT_TEXTS == 0)
         texts, owners = np.unique(owners, return_inverse=True)
         n, unit_of = len(texts), texts >> 16
         texts %= UNIT_TEXTS
@@ -227,24 +296,22 @@ def _rate(vocabulary: Vocabulary, buckets: int):
         n_times = np.bincount(np.minimum(times, CUTOFF + 2), minlength=CUTOFF + 3)[: CUTOFF + 2]
         out.append(("times", 0, _pack(n_times)))
 
-        # Texts: the rating of a bigram seen r times lacks only what r keeps.
+        # Texts, with the frequent contexts that they ask for.
         r = together[which]
-        missed = r == 0
-        rating = np.log10(np.where(missed, own, r))
-        rating -= np.where((words != END) & (counts > 0), np.log10(np.maximum(counts, 1)), 0)
-        base = np.log10((counts + 0.5) / (vocabulary.tokens + 0.5 * (vocabulary.types + 1)))
-        grade = np.minimum(r, CUTOFF + 1)
-        sums = [np.bincount(owners[grade == g], minlength=n).astype(np.uint32) for g in range(1, CUTOFF + 2)]
-        sums += [np.bincount(owners, counts > 0, n).astype(np.uint32)]
-        sums += [np.bincount(owners, base, n), np.bincount(owners, rating, n).astype(np.float32)]
+        sums = _sums(vocabulary, owners, n, repeats, words, counts, own, r)
+        ask = np.flatnonzero((r == 0) & (befores > 0))
+        ask = ask[np.argsort(owners[ask], kind="stable")]
         edges = np.searchsorted(unit_of, np.arange(len(units) + 1))
-        for name, at, end in zip(units, edges, edges[1:], strict=False):
-            out.append(("sums", name, _pack(texts[at:end].astype(np.uint16), [x[at:end] for x in sums])))
-
-        # Contexts meet again by their own hash, with those who ask for them.
-        asked = contexts[missed]
-        order = np.argsort(asked, kind="stable")
-        asked, asking = asked[order], owners[missed][order]
+        cuts = np.searchsorted(owners[ask], edges)
+        for i, name in enumerate(units):
+            at, mine = slice(edges[i], edges[i + 1]), ask[cuts[i] : cuts[i + 1]]
+            asks = texts[owners[mine]].astype(np.uint16), befores[mine], repeats[mine]
+            out.append(("sums", name, _pack(texts[at].astype(np.uint16), [x[at] for x in sums], *asks)))
+
+        # Contexts meet again by their own hash, with those who ask for rare ones.
+        ask = np.flatnonzero((r == 0) & (befores == 0))
+        ask = ask[np.argsort(contexts[ask], kind="stable")]
+        asked, asking, repeats = contexts[ask], owners[ask], repeats[ask]
         places = max(1, buckets // 4)
         steps = np.array([b * 2**64 // places for b in range(1, places)], np.uint64)
         cuts = [[0, *np.searchsorted(k, steps), len(k)] for k in (names, asked)]
@@ -253,16 +320,22 @@ def _rate(vocabulary: Vocabulary, buckets: int):
             s, t = (slice(c[b], c[b + 1]) for c in cuts)
             who = asking[t]
             if s.start < s.stop or len(who):
-                texts_there = unit_names[unit_of[who]], texts[who].astype(np.uint16)
+                texts_there = unit_names[unit_of[who]], texts[who].astype(np.uint16), repeats[t]
                 out.append(("contexts", b, _pack(names[s], [x[s] for x in low], high[s], mass[s], asked[t], *texts_there)))
         return pa.Table.from_batches([_rows(out)])
 
     return run
 
 
-def _back_off(keep: np.ndarray):
-    """For the contexts of one bucket: the backoff weight of each, added up for the
-    texts that ask for it."""
+def _weight(lost: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """log10(count * backoff weight): the texts' ratings are already divided by the
+    count.  0 for contexts never seen."""
+    return np.log10(np.where(lost > 0, lost / np.maximum(1 - mass, 1e-12), 1))
+
+
+def _back_off(vocabulary: Vocabulary, keep: np.ndarray):
+    """For the contexts of one bucket: what frequent ones lose and to how much, and
+    the backoff weights of rare ones, added up for the texts that ask for them."""
 
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         blocks = [_unpack(b.as_py()) for b in table.column("block")]
@@ -270,36 +343,51 @@ def _back_off(keep: np.ndarray):
         low = [np.bincount(group, np.concatenate([b[1][i] for b in blocks]), len(names)) for i in range(CUTOFF)]
         high, mass = (np.bincount(group, np.concatenate([b[i] for b in blocks]), len(names)) for i in (2, 3))
         lost = sum((1 - keep[i + 1]) * (i + 1) * low[i] for i in range(CUTOFF)) + (1 - keep[-1]) * high
-        # log10(count * weight): the texts' ratings are already divided by the count.
-        weight = np.append(np.log10(lost / np.maximum(1 - mass, 1e-12)), 0.0)
-        asked, units, asking = (np.concatenate([b[i] for b in blocks]) for i in (4, 5, 6))
+        codes = vocabulary.code(names)
+        weight = np.append(_weight(lost, mass), 0.0)
+        asked, units, asking, repeats = (np.concatenate([b[i] for b in blocks]) for i in (4, 5, 6, 7))
         at = np.searchsorted(names, asked)
         at[np.append(names, np.uint64(0))[at] != asked] = len(names)
         texts, which = np.unique(units * UNIT_TEXTS + asking, return_inverse=True)
-        added = np.bincount(which, weight[at], len(texts))
+        added = np.bincount(which, repeats * weight[at], len(texts))
         unit, first = np.unique(texts // UNIT_TEXTS, return_index=True)
         ends = np.append(first[1:], len(texts))[: len(first)]
-        rows = [
+        rows = [("frequent", 0, _pack(codes[codes > 0], lost[codes > 0], mass[codes > 0]))]
+        rows += [
             ("added", int(u), _pack(texts[a:b] % UNIT_TEXTS, added[a:b])) for u, a, b in zip(unit, first, ends, strict=True)
         ]
-        return pa.Table.from_batches([_rows(rows)] if rows else [], schema=_rows([("", 0, b"")]).schema)
+        return pa.Table.from_batches([_rows(rows)])
 
     return run
 
 
-def _finish(vocabulary: Vocabulary, keep: np.ndarray):
+def _frequent_weights(backed: DataFrame, vocabulary: Vocabulary, frequent: FrequentBigrams, keep: np.ndarray) -> np.ndarray:
+    """Backoff weight of each context with a code, in the order of the codes."""
+    lost, mass = np.zeros(len(vocabulary.words)), np.zeros(len(vocabulary.words))
+    for row in backed.where("kind = 'frequent'").select("block").toLocalIterator():
+        codes, *parts = _unpack(bytes(row.block))
+        lost[codes.astype(np.int64) - 1], mass[codes.astype(np.int64) - 1] = parts
+    before = (frequent.pairs & MAX_CODES) - 1
+    np.add.at(lost, before, (1 - keep[-1]) * frequent.counts)
+    np.add.at(mass, before, vocabulary.probability(vocabulary.counts[(frequent.pairs >> 16) - 1]))
+    return _weight(lost, mass)
+
+
+def _finish(vocabulary: Vocabulary, keep: np.ndarray, weights: np.ndarray):
     """Scores of the texts of one unit."""
     log_keep = np.log10(keep[1:])
     log_texts = np.log10(max(vocabulary.texts, 1))
 
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         parts = [(k, _unpack(b.as_py())) for k, b in zip(table.column("kind").to_pylist(), table.column("block"), strict=True)]
-        _, docs, held_out, sizes = next(p for k, p in parts if k == "texts")
-        total, added = np.zeros((CUTOFF + 4, len(docs))), np.zeros(len(docs))
+        _, docs, held_out, sizes, known = next(p for k, p in parts if k == "texts")
+        total, added = np.array(known, dtype=np.float64), np.zeros(len(docs))
         for kind, part in parts:
             if kind == "sums":
                 for row, values in zip(total, part[1], strict=True):
                     row[part[0]] += values
+                asking, asked, repeats = part[2:]
+                added += np.bincount(asking, repeats * weights[asked.astype(np.int64) - 1], len(docs))
             elif kind == "added":
                 added[part[0]] += part[1]
         score = total[-1] - log_texts + log_keep @ total[: CUTOFF + 1] + added
@@ -335,17 +423,21 @@ def score_texts(docs: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     words = rows.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = count_vocabulary(stored(words, "word_counts"))
     n_buckets = max(1, round(vocabulary.tokens / bucket_words))
-    sent = rows.mapInArrow(_send(vocabulary, n_buckets), _BLOCKS)
+    # Above the cutoff a frequent bigram has no part in the count of counts.
+    frequent = count_frequent_bigrams(rows, vocabulary, max(CUTOFF + 1, bucket_words // 4))
+    sent = rows.mapInArrow(_send(vocabulary, frequent, n_buckets), _BLOCKS)
     rated = stored(sent.groupBy("place").applyInArrow(_rate(vocabulary, n_buckets), _BLOCKS), "bigram_ratings")
     times = sum(
         (_unpack(bytes(r.block))[0] for r in rated.where("kind = 'times'").select("block").toLocalIterator()),
         np.zeros(CUTOFF + 2, np.int64),
     )
     keep = good_turing(dict(enumerate(times.tolist())))
-    added = rated.where("kind = 'contexts'").groupBy("place").applyInArrow(_back_off(keep), _BLOCKS)
-    by_text = rated.where("kind in ('texts', 'sums')").union(added)
+    contexts = rated.where("kind = 'contexts'").groupBy("place")
+    backed = stored(contexts.applyInArrow(_back_off(vocabulary, keep), _BLOCKS), "backoff_weights")
+    weights = _frequent_weights(backed, vocabulary, frequent, keep)
+    by_text = rated.where("kind in ('texts', 'sums')").union(backed.where("kind = 'added'"))
     return by_text.groupBy("place").applyInArrow(
-        _finish(vocabulary, keep),
+        _finish(vocabulary, keep, weights),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 

@@ -112,12 +112,33 @@ def test_katz_probabilities(spark, odd_docs, no_docs):
 
     for v in ["<", "w0", "w59"]:
         assert math.isclose(sum(probability(v, w) for w in words) + probability(v, "new"), 1, abs_tol=1e-9)
-    got = {r.doc_id: r for r in katz.score_texts(docs, bucket_words=1000).collect()}
-    for i, w, h in texts:
-        want = sum(math.log10(probability(v, x)) for v, x in zip(["<"] + w, w + [">"], strict=True))
-        assert math.isclose(got[i].score, want, rel_tol=1e-5) and got[i].held_out == h
-        assert got[i].n_tokens == len(w) + 1 and got[i].train_tokens == total
+    for bucket_words in (1000, 40):  # the smaller one makes many bigrams too frequent for a bucket
+        got = {r.doc_id: r for r in katz.score_texts(docs, bucket_words=bucket_words).collect()}
+        for i, w, h in texts:
+            want = sum(math.log10(probability(v, x)) for v, x in zip(["<"] + w, w + [">"], strict=True))
+            assert math.isclose(got[i].score, want, rel_tol=1e-5) and got[i].held_out == h
+            assert got[i].n_tokens == len(w) + 1 and got[i].train_tokens == total
     folds = [F.lit(False), F.lit(True), F.col("doc_id") == 5]
     for fold in folds:
         assert katz.score_texts(odd_docs.withColumn("held_out", F.coalesce(fold, F.lit(False)))).count() == odd_docs.count()
     assert katz.score_texts(no_docs.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_no_bucket_holds_all_of_a_frequent_bigram(spark, monkeypatch):
+    rows = [(i, "the the the " * 20 + f"a{i} b{i} a{i} b{i}", i % 5 == 1) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    kept = {}
+
+    def stored(df, job):
+        kept[job] = df.localCheckpoint()
+        return kept[job]
+
+    monkeypatch.setattr(katz, "stored", stored)
+    sent = []
+    send = katz._send
+    monkeypatch.setattr(katz, "_send", lambda *given: sent.append(send(*given)) or sent[-1])
+    katz.score_texts(docs, bucket_words=400).count()
+    entries = collections.Counter()
+    for row in docs.mapInArrow(sent[0], katz._BLOCKS).where("kind = 'bigrams'").collect():
+        entries[row.place] += len(katz._unpack(bytes(row.block))[1])
+    assert max(entries.values()) < 400 and sum(entries.values()) <= 300 * 6
