@@ -3,8 +3,9 @@
 One automaton holds every run of words of all templates.  Streaming a text
 through it gives, at each word, the longest run ending there that some template
 contains.  Long matches that follow each other in a text and in a template are
-chained; a chain that covers enough of its template is a notice.  Short phrases
-are templates too, found wherever all their words stand consecutively.
+chained; a chain that covers enough of its template is a notice, if the words that
+tell licences apart (such as "Lesser" or the version) are the template's.  Short
+phrases are templates too, found wherever all their words stand consecutively.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.llm.storage import read
-from loglake.llm.words import ALPHANUMERIC, sliced, split_words
+from loglake.llm.words import ALPHANUMERIC, hash_word, sliced, split_words
 
 #: Phrases that name a licence wherever they stand.
 PHRASES = {
@@ -38,16 +39,56 @@ NOTICES = {
     "licensed under the GNU General Public License, version 2": "gpl-2",
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2",
     "licensed under the GNU Lesser General Public License": "lgpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation": "lgpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+    "General Public License as published by the Free Software Foundation": "lgpl",
+    "licensed under the GNU Affero General Public License": "agpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+    "General Public License as published by the Free Software Foundation": "agpl",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met": "bsd",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
     "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd",
+    "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
     "This is free and unencumbered software released into the public domain": "unlicense",
 }
 
 
+#: Words that make a licence another one, by what they say.
+_DECIDING = {
+    hash_word(word): term
+    for term, words in {
+        "lesser": ["lesser"],
+        "affero": ["affero"],
+        "noncommercial": ["noncommercial", "commercial"],
+        "sharealike": ["sharealike", "alike"],
+        "noderivatives": ["noderivatives", "noderivs", "derivatives", "derivs"],
+    }.items()
+    for word in words
+}
+_GNU, _LIBRARY, _VERSION = map(hash_word, ["gnu", "library", "version"])
+_NUMBERS = {hash_word(str(n)) for n in range(1, 10)}
+
+
+def _terms(words: list[int]) -> set[str]:
+    """What the deciding words among these say; the Lesser licence was once
+    called the GNU Library General Public License."""
+    terms = {_DECIDING[w] for w in words if w in _DECIDING}
+    return terms | {"lesser"} if (_GNU, _LIBRARY) in zip(words, words[1:], strict=False) else terms
+
+
+def _versions(words: list[int]) -> set[int]:
+    return {b for a, b in zip(words, words[1:], strict=False) if a == _VERSION and b in _NUMBERS}
+
+
 class Span(NamedTuple):
     label: str
     first_word: int
@@ -56,6 +97,9 @@ class Span(NamedTuple):
     phrase: bool
 
 
+_NO_WORDS = np.zeros(0, np.uint64)
+
+
 class NoticeAutomaton:
     """Generalised suffix automaton over the words of phrases and notices."""
 
@@ -68,6 +112,8 @@ class NoticeAutomaton:
         ids = np.searchsorted(self.vocabulary, words.hashes).tolist()
         self.templates = [ids[a:b] for a, b in zip(words.first, words.first[1:], strict=False)]
         self.labels = [*phrases.values(), *notices.values()]
+        own = [words.hashes[a:b].tolist() for a, b in zip(words.first, words.first[1:], strict=False)]
+        self.terms, self.versions = [_terms(w) for w in own], [_versions(w) for w in own]
         self.n_phrases, self.coverage, self.min_match, self.max_gap = len(phrases), coverage, min_match, max_gap
         self.shortest = min([min_match, *map(len, self.templates[: self.n_phrases])])
         self.next: list[dict[int, int]] = [{}]
@@ -135,15 +181,24 @@ class NoticeAutomaton:
                 state, length = self.next[state][word], length + 1
             yield state, length
 
-    def find(self, runs: list[tuple[int, list[int]]]) -> list[Span]:
+    def _decides(self, t: int, text: np.ndarray, first: int, last: int) -> bool:
+        """Whether the deciding words from ``first`` to ``last`` are the template's.
+        The version may also follow shortly after."""
+        words = text[first:last].tolist()
+        if self.terms[t] != _terms(words):
+            return False
+        stated = _versions(text[first : last + 1].tolist()) or _versions(text[first : last + self.max_gap].tolist())
+        return not self.versions[t] or not self.versions[t].isdisjoint(stated or words)
+
+    def find(self, runs: list[tuple[int, list[int]]], text: np.ndarray = _NO_WORDS) -> list[Span]:
         """Phrases and notices in a text, given its runs of known words as
-        (position, words)."""
+        (position, words) and the hashes of all its words."""
         spans, chains = [], {}
 
         def close(t: int) -> None:
             first, last, covered, _ = chains.pop(t)
             share = covered / len(self.templates[t])
-            if share >= self.coverage:
+            if share >= self.coverage and self._decides(t, text, first, last):
                 spans.append(Span(self.labels[t], first, last - first, share, False))
 
         for begin, words in runs:
@@ -161,7 +216,8 @@ class NoticeAutomaton:
                         continue
                     first, stop, covered, reached = chains.get(t, (0, 0, 0, 0))
                     new = min(length, end - reached)
-                    if covered and new > 0 and last - new - stop <= self.max_gap:
+                    # A match that covers as much alone starts anew: what stood before is another notice's.
+                    if covered and new > 0 and last - new - stop <= self.max_gap and length < covered + new:
                         chains[t] = (first, last, covered + new, end)
                     elif not covered or last > stop:
                         if covered:
@@ -200,9 +256,9 @@ def find_notices(
             bounds = np.searchsorted(begins, words.first)
             found: list[list[dict]] = []
             for doc, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-                first = words.first[doc]
+                first, text = words.first[doc], words.hashes[words.first[doc] : words.first[doc + 1]]
                 runs = [(int(s - first), ids[s:e].tolist()) for s, e in zip(begins[a:b], ends[a:b], strict=True)]
-                found.append([s._asdict() for s in automaton.find(runs)] if runs else [])
+                found.append([s._asdict() for s in automaton.find(runs, text)] if runs else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(found, _SPANS)],
                 ["doc_id", "n_words", "spans"],

@@ -34,6 +34,36 @@ def test_notices_in_texts(spark, odd_docs, no_docs):
     assert licenses.find_notices(no_docs).count() == 0
 
 
+def test_deciding_words_tell_licences_apart(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or any later version."
+    )
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    cases = [
+        (header.format("program", "", "2"), {"gpl-2"}),
+        (header.format("program", "", "3"), {"gpl-3"}),
+        (header.format("library", "", "2"), {"gpl-2"}),
+        (header.format("library", "Lesser ", "2.1"), {"lgpl"}),
+        (header.format("library", "Library ", "2"), {"lgpl"}),
+        (header.format("program", "Affero ", "3"), {"agpl"}),
+        (commons.format(""), {"cc-by"}),
+        (commons.format("-ShareAlike"), {"cc-by-sa"}),
+        (commons.format("-NonCommercial"), {"cc-by-nc"}),
+        (commons.format("-Non-Commercial"), {"cc-by-nc"}),
+        (commons.format("-NoDerivatives"), {"cc-by-nd"}),
+        (commons.format("-NonCommercial-ShareAlike"), {"cc-by-nc-sa"}),
+        (commons.format("-NonCommercial-NoDerivatives"), {"cc-by-nc-nd"}),
+        (commons.format("-NonCommercial") + " " + commons.format(""), {"cc-by-nc", "cc-by"}),
+        ("Licensed under the GNU Lesser General Public License, version 3", {"lgpl"}),
+        (next(n for n, label in licenses.NOTICES.items() if label == "apache-2").replace("Version ", ""), {"apache-2"}),
+        *((notice, {label}) for notice, label in licenses.NOTICES.items()),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: {s.label for s in r.spans} for r in licenses.find_notices(docs).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
+
+
 def test_leaks_are_found_whole_and_edited(spark, odd_docs, no_docs):
     rng = random.Random(2)
     noise = [f"n{rng.randrange(500)}" for _ in range(5000)]
