@@ -6,7 +6,8 @@ insult after characters were inserted or left out.  A support vector machine
 separates words of toxic texts from words of others, on Nyström features: the
 kernel against a set of landmark words.  Kernel and machine are linear in the
 subsequences, so the trained model is one weight per subsequence.  A text is as
-toxic as its worst words.
+toxic as its worst words; letters that stand alone, as in "w o r d" or "w.o.r.d",
+are rated as one word too.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from loglake.llm.storage import fold_of, labelled_sample, read
 from loglake.llm.words import hash_runs, sliced, split_words
 
-#: Characters of a subsequence and the most that it may skip in between.
-ORDER, SKIPS, DECAY = 4, 2, 0.6
+#: Characters of a subsequence and the most that it may skip in between: enough for
+#: one between any two.
+ORDER, SKIPS, DECAY = 4, 3, 0.6
 _PATTERNS = [(0, *p) for p in combinations(range(1, ORDER + SKIPS), ORDER - 1)]
 _WEIGHTS = [DECAY ** (p[-1] - ORDER + 1) for p in _PATTERNS]
 
@@ -34,6 +36,23 @@ _SYMBOL[ord("a") : ord("z") + 1] = _SYMBOL[ord("A") : ord("Z") + 1] = np.arange(
 _SYMBOL[0x80:] = 26 + np.arange(0x80) % 4
 _EDGE = 31
 N_CODES = 32**ORDER
+_LETTERS = _SYMBOL < 30
+
+
+def spelled_words(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of at least three letters that each stand alone, joined: their bytes,
+    where each run starts and ends there, and its text."""
+    words = split_words(texts, _LETTERS)
+    characters = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
+    alone = np.flatnonzero(characters[words.ends] - characters[words.starts] == 1)
+    text = np.searchsorted(words.first, alone, side="right") - 1
+    sizes = (words.ends - words.starts)[alone]
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    data = words.data[np.repeat(words.starts[alone] - edges[:-1], sizes) + np.arange(edges[-1])]
+    begins = np.flatnonzero((np.diff(alone, prepend=-2) != 1) | (np.diff(text, prepend=-1) != 0))
+    ends = np.append(begins[1:], len(alone))[: len(begins)]
+    long = ends - begins >= 3
+    return data, edges[begins[long]], edges[ends[long]], text[begins[long]]
 
 
 class Strings:
@@ -130,13 +149,15 @@ class ToxicityModel:
     def ratings(self, texts) -> np.ndarray:
         """Per text the highest rating of its words; -2 at least."""
         words = split_words(texts)
-        keys = hash_runs(words.data, words.starts, words.ends, fold_case=True)
-        _, example, which = np.unique(keys, return_index=True, return_inverse=True)
-        rated = Strings(words.data, words.starts[example], words.ends[example]).weigh(self.table) + self.offset
         worst = np.full(len(words.first) - 1, -2.0)
-        full = np.flatnonzero(np.diff(words.first))
-        if len(full):
-            worst[full] = np.maximum(np.maximum.reduceat(rated[which], words.first[:-1][full]), -2.0)
+        owners = np.repeat(np.arange(len(worst)), np.diff(words.first))
+        for data, starts, ends, text in ((words.data, words.starts, words.ends, owners), spelled_words(texts)):
+            keys = hash_runs(data, starts, ends, fold_case=True)
+            _, example, which = np.unique(keys, return_index=True, return_inverse=True)
+            rated = Strings(data, starts[example], ends[example]).weigh(self.table) + self.offset
+            full, first = np.unique(text, return_index=True)
+            if len(full):
+                worst[full] = np.maximum(worst[full], np.maximum.reduceat(rated[which], first))
         return worst
 
     def probability(self, texts) -> np.ndarray:

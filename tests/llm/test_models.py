@@ -66,6 +66,20 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(odd_docs, blank).count() == odd_docs.count()
 
 
+def test_insults_with_a_character_after_every_letter(spark):
+    """The insults are spelled so for the test."""
+    model = toxicity.fit_toxicity(_documents(spark, "toxic"))
+    for word in ["nitwit", "halfwit"]:
+        texts = [f"ba ne {x} lo" for x in [word, ".".join(word), " ".join(word), "-".join(word.upper()), "1".join(word)]]
+        assert model.probability(texts).min() > 0.3
+    assert model.probability(["ba ne t i l o lo", "", None]).max() < 0.3
+    data, starts, ends, text = toxicity.spelled_words(["a b", "c d é, f gh i", None, "x.y.z"])
+    assert [data[a:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)] == ["cdéf", "xyz"] and text.tolist() == [1, 3]
+    whole, gaps = ({int(c) for _, codes, _ in toxicity.Strings.of([w]).subsequences() for c in codes} for w in (b"idio", b"ixdxixo"))
+    letters = sum((b - ord("a")) << 5 * (3 - i) for i, b in enumerate(b"idio"))
+    assert letters in whole and letters in gaps
+
+
 def test_quality_on_held_out_texts(spark, odd_docs, no_docs):
     docs = _documents(spark, "quality")
     model = quality.fit_quality(docs.where("doc_id < 300"))
