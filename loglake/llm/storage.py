@@ -3,6 +3,8 @@ numbering rows, splitting labelled data."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,21 @@ def numbered(df: DataFrame, *groups: str, name: str = "slot") -> DataFrame:
     )
 
 
+def text_blocks(items: DataFrame, size: int) -> Iterator[list[tuple[int | None, str]]]:
+    """The items (``item_id``, ``text``) in lists of about ``size`` characters, at least
+    one list.  Different texts of one ``item_id`` are joined by line ends."""
+    texts = F.array_join(F.array_sort(F.collect_set(F.col("text").cast("string"))), "\n")
+    block, held, given = [], 0, False
+    for row in items.groupBy(F.col("item_id").cast("long")).agg(texts).toLocalIterator():
+        block.append(tuple(row))
+        held += len(row[1])
+        if held >= size:
+            yield block
+            block, held, given = [], 0, True
+    if block or not given:
+        yield block
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """Fold of a row, from the CRC-32 of its key as text (null: empty text)."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
