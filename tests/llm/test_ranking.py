@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from loglake.llm import ranking
 from loglake.llm.storage import text_blocks
 
@@ -37,8 +39,18 @@ def by_hand(docs, items, top):
     return out
 
 
-def test_equal_to_plain_scoring(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SCORES", 64)  # also cut the work within a task
+def test_scores_do_not_depend_on_how_the_work_is_cut(monkeypatch):
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(9))) for _ in range(90)]
+    index = ranking.QueryIndex([" ".join(rng.choices("abcdef", k=5)) for _ in range(7)])
+    stats = ranking.Statistics(80, 400, np.arange(len(index.terms)) + 5)
+    whole = np.concatenate([scores for _, scores in ranking._scores(index, stats, texts)])
+    monkeypatch.setattr(ranking, "SCORES", 40)
+    parts = list(ranking._scores(index, stats, texts))
+    assert len(parts) == 18 and (np.concatenate([scores for _, scores in parts]) == whole).all()
+
+
+def test_equal_to_plain_scoring(spark):
     rng = random.Random(3)
     words = ["The", "the", "É", "x1", "don't", "rare", *[f"w{i}" for i in range(60)]]
     docs = [(i, " ".join(rng.choices(words, range(66, 0, -1), k=rng.randrange(40)))) for i in range(300)]
