@@ -183,6 +183,13 @@ def hour_columns(compact: Column) -> list[Column]:
     ]
 
 
+def stored_hour_columns() -> list[Column]:
+    """The hour columns as read back from directory names.  Those hold no empty text,
+    which a too short time gives: it reads as null beside a year."""
+    later = [F.when(F.col("year").isNotNull(), F.coalesce(F.col(c), F.lit(""))).alias(c) for c in ("month", "day", "hour")]
+    return [F.col("year"), *later]
+
+
 def restore_time(compact: Column) -> Column:
     """ISO text rebuilt by position with century 20, without validation."""
     def piece(start: int, length: int) -> Column:

@@ -85,6 +85,23 @@ def plain_list_text(text: Column) -> Column:
     return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$") & ~text.rlike(_PYTHON_ONLY), plain)
 
 
+# A character without a meaning of its own (private use), set around numbers.
+_MARK = "\ue000"
+_NUMBER = r"-?[0-9]++(?:[.eE+-][0-9.eE+-]*+)?+"
+
+
+def marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers are marked strings: ``from_json`` writes numbers anew
+    (1.10 as 1.1), but leaves strings alone.  See :func:`as_written`."""
+    marked = F.regexp_replace(text, rf'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)({_NUMBER})', f'$1"{_MARK}$2{_MARK}"')
+    return F.when(text.contains(_MARK), text).otherwise(marked)
+
+
+def as_written(value: Column) -> Column:
+    """A text read from :func:`marked_numbers`, with its numbers as they were."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1")).otherwise(value)
+
+
 def python_list_text(text: Column) -> Column:
     """JSON text of a list read by Python itself; null when it cannot."""
     return _list_literal_to_json(text)

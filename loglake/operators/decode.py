@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglake import schemas
 from loglake.functions import fields
 from loglake.functions.fernet import open_bytes, token_bytes, token_time
-from loglake.functions.literal import json_object_text
+from loglake.functions.literal import as_written, json_object_text, marked_numbers
 
 # Quarantine reasons, in the order the checks are applied.
 REASONS = ["token", "payload", "user_id", "url", "inDate"]
@@ -55,10 +55,13 @@ def parse_payloads(df: DataFrame, text_col: str = "plaintext") -> DataFrame:
     """Add ``payload_json`` (normalised JSON text), ``readable`` and
     ``payload``, a struct of the eight known keys read as text."""
     with_json = df.withColumn("payload_json", json_object_text(F.col(text_col)))
+    parsed = F.from_json(marked_numbers(F.col("payload_json")), schemas.PAYLOAD_TEXT)
+    # The lambda binds the parsed payload once for its eight fields.
+    payload = F.transform(F.array(parsed), lambda p: F.struct(*[as_written(p[k]).alias(k) for k in schemas.PAYLOAD_KEYS]))
     return materialise(
         with_json,
         F.col("payload_json").isNotNull().alias("readable"),
-        F.from_json(F.col("payload_json"), schemas.PAYLOAD_TEXT).alias("payload"),
+        payload[0].alias("payload"),
     )
 
 

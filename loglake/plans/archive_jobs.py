@@ -167,34 +167,26 @@ def restore_stored_archives(
 ) -> DataFrame:
     """Restore archives written by :func:`loglake.plans.lake_jobs.write_archives`.
 
-    Each name's first ten characters give its hour directory.  A list of
-    names becomes partition filters on ``year=/month=/day=/hour=``, so only
-    the named hours are listed and read; a DataFrame of names (column
-    ``archive_name``) is joined on the hour columns and the name, which
-    dynamic partition pruning turns into the same directory pruning.
+    Each name's first ten characters give its hour directory, and only the named
+    directories are listed and read.  ``names`` is a list, or a DataFrame with a column
+    ``archive_name``, of which only the distinct hours reach the driver.
     """
     from loglake.plans import lake_jobs
 
-    lines = lake_jobs.read_archives(spark, archive_root)
     if isinstance(names, DataFrame):
-        name = bare_name(F.col("archive_name"))
-        wanted = names.select(
-            name.alias("archive_name"),
-            F.substring(name, 1, 4).alias("year"),
-            F.substring(name, 5, 2).alias("month"),
-            F.substring(name, 7, 2).alias("day"),
-            F.substring(name, 9, 2).alias("hour"),
-        ).distinct()
-        lines = lines.join(wanted, ["year", "month", "day", "hour", "archive_name"], "left_semi")
+        wanted = names.select(bare_name(F.col("archive_name")).alias("archive_name")).distinct()
+        hours = wanted.select(F.substring("archive_name", 1, 10)).distinct().collect()
+        hours = [h for (h,) in hours if h]
     else:
         bare = sorted({n[:-3] if n.endswith(".gz") else n for n in names})
         if not bare:
             raise ValueError("no archive names given")
-        in_hours = None
-        for y, m, d, h in sorted({(n[0:4], n[4:6], n[6:8], n[8:10]) for n in bare}):
-            cond = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & (F.col("hour") == h)
-            in_hours = cond if in_hours is None else in_hours | cond
-        lines = lines.where(in_hours).where(F.col("archive_name").isin(bare))
+        hours = [n[:10] for n in bare]
+    lines = lake_jobs.read_archives(spark, archive_root, [f"{h[:4]}/{h[4:6]}/{h[6:8]}/{h[8:10]}" for h in hours])
+    if isinstance(names, DataFrame):
+        lines = lines.join(wanted, "archive_name", "left_semi")
+    else:
+        lines = lines.where(F.col("archive_name").isin(bare))
     decoded = decode.decode_envelopes(lines.drop("archive_path"), keys)
     return restored_archive_rows(decoded)
 
@@ -280,7 +272,8 @@ def backfill_lake(decoded: DataFrame, lake_path: str, quarantine_path: str) -> N
 def read_backfilled(spark: SparkSession, lake_path: str) -> DataFrame:
     """The lake rows written by :func:`backfill_lake`."""
     back = read_units(spark, lake_path, BACKFILL_SCHEMA, "archive_name")
-    return back.select(*BACKFILL_SCHEMA.fieldNames()[:-1])
+    others = [c for c in BACKFILL_SCHEMA.fieldNames()[2:-1] if c not in schemas.HOUR_COLUMNS]
+    return back.select("archive_name", "pos", *fields.stored_hour_columns(), *others)
 
 
 def lake_backfill_from_archives(spark: SparkSession, root: str) -> DataFrame:

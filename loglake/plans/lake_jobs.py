@@ -20,11 +20,13 @@ from pyspark.sql import types as T
 from loglake import schemas
 from loglake.functions import fields
 from loglake.functions.fernet import seal_token
+from loglake.functions.literal import as_written, marked_numbers
 from loglake.operators import batching, decode
 from loglake.plans import envelope_reports, inputs, lake_reports
 from loglake.session import run_folder
-from loglake.sinks.units import read_all_versions, read_units, write_units
-from loglake.sinks.writers import write_parquet
+from loglake.sinks.gzip_files import write_gzip_lines
+from loglake.sinks.units import commit_units, current_rows, new_version, read_all_versions, read_units, write_units
+from loglake.sinks.writers import path_exists, write_parquet
 
 HOURS = schemas.HOUR_COLUMNS
 COMPACT_COLUMNS = ["batch_id", "pos", *schemas.COMPACT_FIELDS, *HOURS]
@@ -172,7 +174,8 @@ def publish_lake(staged: DataFrame, lake_path: str) -> None:
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """The published lake with its directory values as text columns."""
-    return read_units(spark, lake_path, LAKE_TABLE, "range_name").select(*PUBLISHED_COLUMNS)
+    rows = read_units(spark, lake_path, LAKE_TABLE, "range_name")
+    return rows.select("range_name", *fields.stored_hour_columns(), *schemas.COMPACT_FIELDS)
 
 
 def lake_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +192,7 @@ def lake_dedup_records(spark: SparkSession, root: str) -> DataFrame:
     columns = best.columns
     write_parquet(best, f"{out}/records", HOURS)
     back = spark.read.schema(best.schema).parquet(f"{out}/records")
-    return back.select(*columns)
+    return back.select(*[c for c in columns if c not in HOURS], *fields.stored_hour_columns()).select(*columns)
 
 
 # -- raw landing ---------------------------------------------------------------
@@ -260,7 +263,7 @@ def with_payload_maps(df: DataFrame) -> DataFrame:
     keys in their order) and typed (``_typed``), each parsed once per row."""
     return decode.materialise(
         df,
-        F.from_json(F.col("payload_json"), "map<string,string>").alias("_texts"),
+        F.from_json(marked_numbers(F.col("payload_json")), "map<string,string>").alias("_texts"),
         F.from_json(F.col("payload_json"), "map<string,variant>").alias("_typed"),
     )
 
@@ -285,7 +288,7 @@ def compact_payload_json() -> F.Column:
         original = (
             F.when(text.isNull(), F.lit("null"))
             .when(kind == "STRING", json_string(text))
-            .otherwise(text)
+            .otherwise(as_written(text))
         )
         expr = original
         for name in reversed(ARCHIVE_REWRITES):
@@ -318,7 +321,6 @@ def sealed_segments(classified: DataFrame, keys: Sequence[bytes]) -> DataFrame:
     return sealed.select(*ARCHIVE_COLUMNS)
 
 
-ARCHIVE_PARTITIONS = [*HOURS, "archive"]
 ARCHIVE_LINE = T.StructType(
     [
         T.StructField("archive_name", T.StringType()),
@@ -328,35 +330,51 @@ ARCHIVE_LINE = T.StructType(
         T.StructField("recordId", T.LongType()),
         T.StructField("ArrivalTimeStamp", T.DoubleType()),
         T.StructField("data", T.StringType()),
-        *_string_fields(ARCHIVE_PARTITIONS),
     ]
 )
 
 
+def hour_directory(name: F.Column) -> F.Column:
+    """``data/YYYY/MM/DD/HH`` from the first ten characters of an archive name."""
+    parts = [F.substring(name, start, length) for start, length in ((1, 4), (5, 2), (7, 2), (9, 2))]
+    return F.concat_ws("/", F.lit("data"), *parts)
+
+
 def write_archives(rows: DataFrame, archive_path: str, batches: DataFrame | None = None) -> None:
-    """One gzip JSON Lines file per ``(batch_id, segment_no)``, lines in ``pos``
-    order, under ``year=/month=/day=/hour=`` from the archive name.  The
-    directory below names the archive and its batch and segment, so archives of
-    different batches never meet.  Writing a batch again replaces its archives;
-    ``batches`` lists the batches written when some may have no archive left."""
-    name = F.col("archive_name")
+    """One gzip JSON Lines file per ``(batch_id, segment_no)``, lines in ``pos`` order,
+    in the plain hour directory ``data/YYYY/MM/DD/HH`` of the archive name.
+
+    The file is named after the archive, its batch and segment, so archives of different
+    batches never meet, and after the version of this write.  Writing a batch again
+    replaces its archives; ``batches`` lists the batches written when some may have no
+    archive left."""
+    spark = rows.sparkSession
+    version = new_version()
+    name = F.concat_ws("_", "archive_name", F.col("batch_id").cast("string"), F.col("segment_no").cast("string"),
+                       F.lit(str(version)))
     lines = rows.select(
-        "archive_name", "batch_id", "segment_no", "pos", "recordId", "ArrivalTimeStamp", "data",
-        F.substring(name, 1, 4).alias("year"),
-        F.substring(name, 5, 2).alias("month"),
-        F.substring(name, 7, 2).alias("day"),
-        F.substring(name, 9, 2).alias("hour"),
-        F.concat_ws("_", name, F.col("batch_id").cast("string"), F.col("segment_no").cast("string")).alias("archive"),
+        F.concat(hour_directory(F.col("archive_name")), F.lit("/"), name, F.lit(".gz")).alias("path"),
+        "pos",
+        F.to_json(F.struct(*ARCHIVE_LINE.fieldNames())).alias("line"),
     )
-    write_units(lines, archive_path, ARCHIVE_PARTITIONS, "batch_id", batches, fmt="json",
-                one_file_per_partition=True, order_within=["pos"], compression="gzip")
-
-
-def read_archives(spark: SparkSession, archive_path: str) -> DataFrame:
-    """Archive lines with ``archive_path``, the file's path below the archives' folder."""
-    rows = read_units(spark, archive_path, ARCHIVE_LINE, "batch_id", "json")
-    relative = F.regexp_extract("file_path", r"(year=[^?]*)$", 1)
-    return rows.withColumn("archive_path", relative).drop("file_path")
+    write_gzip_lines(lines, archive_path).write.mode("append").parquet(f"{archive_path}/files")
+    covered = (rows if batches is None else batches).select("batch_id").distinct()
+    commit_units(spark, archive_path, covered, version)
+
+
+def read_archives(spark: SparkSession, archive_path: str, hours: Sequence[str] | None = None) -> DataFrame:
+    """Archive lines with ``archive_path``, the file's path below the archives' folder.
+
+    ``hours`` names hour directories (``YYYY/MM/DD/HH``): only these are listed and read."""
+    wanted = [f"{archive_path}/data"] if hours is None else [f"{archive_path}/data/{h}" for h in sorted(set(hours))]
+    found = [folder for folder in wanted if path_exists(spark, folder)]
+    if not found:
+        return spark.createDataFrame([], T.StructType([*ARCHIVE_LINE.fields, T.StructField("archive_path", T.StringType())]))
+    lines = spark.read.schema(ARCHIVE_LINE).option("recursiveFileLookup", "true").json(found)
+    file = F.regexp_extract(F.col("_metadata.file_path"), r"(data/[^?]*)$", 1)
+    lines = lines.select("*", file.alias("archive_path"))
+    lines = lines.withColumn("version", F.regexp_extract("archive_path", r"_([0-9]+)\.gz$", 1).cast("long"))
+    return current_rows(spark, archive_path, lines, ARCHIVE_LINE, "batch_id").drop("version")
 
 
 ARCHIVE_ROWS = T.StructType(

@@ -32,6 +32,11 @@ from loglake.sinks.writers import path_exists
 VERSION = T.StructField("version", T.LongType())
 
 
+def new_version() -> int:
+    """A version later than all that this machine gave before."""
+    return time.time_ns()
+
+
 def write_units(
     rows: DataFrame,
     path: str,
@@ -39,8 +44,6 @@ def write_units(
     unit: str | Sequence[str],
     units: DataFrame | None = None,
     fmt: str = "parquet",
-    one_file_per_partition: bool = False,
-    order_within: Sequence[str] = (),
     **options: str,
 ) -> int:
     """Make ``rows`` the only rows of their units and return the new version.
@@ -50,23 +53,25 @@ def write_units(
     """
     spark = rows.sparkSession
     keys = [unit] if isinstance(unit, str) else list(unit)
-    version = time.time_ns()
-    if one_file_per_partition:
-        out = rows.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *order_within)
-    else:
-        out = rows.hint("rebalance", *partition_cols) if partition_cols else rows
+    version = new_version()
+    out = rows.hint("rebalance", *partition_cols) if partition_cols else rows
     out = out.withColumn("version", F.lit(version))
     writer = out.write.mode("append").partitionBy(*partition_cols, "version")
     writer.format(fmt).options(**options).save(f"{path}/rows")
 
-    covered = (rows if units is None else units).select(*keys).distinct()
+    commit_units(spark, path, (rows if units is None else units).select(*keys).distinct(), version)
+    return version
+
+
+def commit_units(spark: SparkSession, path: str, covered: DataFrame, version: int) -> None:
+    """Make the rows of ``version`` the only ones of the ``covered`` units."""
+    keys = covered.columns
     if path_exists(spark, f"{path}/units"):
         known = spark.read.schema(covered.schema).parquet(f"{path}/units")
         again = covered.join(known, _same(covered, known, keys), "left_semi")
         again.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{path}/replaced")
     covered.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{path}/units")
     spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/commits")
-    return version
 
 
 def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -103,10 +108,17 @@ def read_units(
     ``file_path`` of each; no rows when nothing was written yet."""
     if not path_exists(spark, f"{path}/commits"):
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("file_path", T.StringType())]))
+    rows = read_all_versions(spark, path, schema, fmt).select("*", F.col("_metadata.file_path").alias("file_path"))
+    return current_rows(spark, path, rows, schema, unit)
+
+
+def current_rows(
+    spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType, unit: str | Sequence[str]
+) -> DataFrame:
+    """``rows`` (with their ``version``) without those of unfinished or replaced versions."""
     keys = [unit] if isinstance(unit, str) else list(unit)
     commits = spark.read.schema(T.StructType([VERSION])).parquet(f"{path}/commits")
-    rows = read_all_versions(spark, path, schema, fmt)
-    rows = rows.select("*", F.col("_metadata.file_path").alias("file_path")).join(commits, "version", "left_semi")
+    rows = rows.join(commits, "version", "left_semi")
     if path_exists(spark, f"{path}/replaced"):
         newer = replaced_units(spark, path, schema, keys).join(commits, "version", "left_semi")
         rows = rows.join(newer, _same(rows, newer, keys) & (rows["version"] < newer["version"]), "left_anti")

@@ -1,5 +1,8 @@
 """Replay safety of the partitioned writers."""
 
+import gzip
+import json
+
 from pyspark.sql import functions as F
 
 from loglake.plans import lake_jobs
@@ -32,11 +35,11 @@ def test_each_archive_is_one_gzip_file_in_its_hour(spark, data_dir, scratch_dir)
     per_segment = back.groupBy("batch_id", "segment_no").agg(F.countDistinct("archive_path").alias("n"))
     assert per_segment.where("n != 1").count() == 0
     assert back.count() == rows.count()
-    assert back.where(~F.col("archive_path").endswith(".json.gz")).count() == 0
-    hour_dir = F.concat(F.lit("year="), F.substring("archive_name", 1, 4), F.lit("/month="),
-                        F.substring("archive_name", 5, 2), F.lit("/day="), F.substring("archive_name", 7, 2),
-                        F.lit("/hour="), F.substring("archive_name", 9, 2), F.lit("/"))
-    assert back.where(~F.col("archive_path").startswith(hour_dir)).count() == 0
+    for path, name in back.select("archive_path", "archive_name").distinct().collect():
+        assert path.startswith(f"data/{name[:4]}/{name[4:6]}/{name[6:8]}/{name[8:10]}/{name}_") and path.endswith(".gz")
+        with gzip.open(f"{out}/{path}", "rt", encoding="utf-8") as lines:
+            positions = [json.loads(line)["pos"] for line in lines]
+        assert positions and positions == sorted(positions)
 
 
 def test_stored_archives_restore_by_name_from_their_hours_only(spark, data_dir, scratch_dir):
@@ -50,8 +53,9 @@ def test_stored_archives_restore_by_name_from_their_hours_only(spark, data_dir,
     lake_jobs.write_archives(rows, out)
     names = [r.archive_name for r in rows.select("archive_name").distinct().orderBy("archive_name").limit(2).collect()]
     restored = archive_jobs.restore_stored_archives(spark, out, [names[0] + ".gz", names[1]], keys)
-    plan = restored._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+    hours = {f"/data/{n[:4]}/{n[4:6]}/{n[6:8]}/{n[8:10]}/" for n in names}
+    archives = [f for f in restored.inputFiles() if f.endswith(".gz")]
+    assert archives and all(any(h in f for h in hours) for f in archives)
     got = sorted((r.archive_name, r.pos, r.user_id, r.url, r.method, r.inDate) for r in restored.collect())
     want = sorted(
         (r.archive_name, r.pos, r.u, r.p, r.m, r.t)
@@ -88,7 +92,6 @@ def test_store_restore_by_name_frame_matches_the_archived_rows(spark, data_dir):
 
     root = f"{data_dir}/sf0.001"
     restored = archive_jobs.archive_store_restore(spark, root)
-    plan = restored._jdf.queryExecution().executedPlan().toString()
     got = sorted((r.archive_name, r.pos, r.user_id, r.url, r.method, r.inDate) for r in restored.collect())
     archived = lake_jobs.archive_logs(spark, root)
     want = sorted(
@@ -102,4 +105,15 @@ def test_store_restore_by_name_frame_matches_the_archived_rows(spark, data_dir):
         ).collect()
     )
     assert got == want and got
-    assert "PartitionFilters" in plan
+
+
+def test_published_hours_keep_the_empty_texts_of_short_times(spark, scratch_dir):
+    staged = spark.createDataFrame(
+        [("a~b", "u", "1", "view", "0", 1, None, t, None) for t in ("2603", "260301", "", "260301051500")],
+        "range_name string, user_id string, record_id string, activity string, url string, method int, name string, "
+        "inDate string, detail string",
+    )
+    lake_jobs.publish_lake(staged, scratch_dir)
+    got = {r.inDate: (r.year, r.month, r.day, r.hour) for r in lake_jobs.read_lake(spark, scratch_dir).collect()}
+    assert got == {"2603": ("2026", "03", "", ""), "260301": ("2026", "03", "01", ""), "": ("20", "", "", ""),
+                   "260301051500": ("2026", "03", "01", "05")}
