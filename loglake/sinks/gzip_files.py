@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Executors run this without the package installed: it travels with the task, pickled by value.
@@ -32,6 +32,13 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def path_below(folder: str, file_path: Column | None = None) -> Column:
+    """The path of a row's file from ``folder`` on, as its store knows it: Spark gives
+    addresses, in which some characters are encoded."""
+    address = F.col("_metadata.file_path") if file_path is None else file_path
+    return F.regexp_extract(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), rf".*/({folder}.*)$", 1)
+
+
 class _OpenFile:
     """A file that appears under its path only when it is complete."""
 
@@ -74,3 +81,18 @@ def write_gzip_lines(lines: DataFrame, root: str, order: str = "pos") -> DataFra
 
     together = lines.select("path", F.col(order).alias("order"), "line").repartition("path")
     return together.sortWithinPartitions("path", "order").select("path", "line").mapInArrow(write, "path string")
+
+
+def remove_own_files(paths: DataFrame, root: str) -> int:
+    """Remove the files ``path`` below ``root``, which the calling job created earlier in the
+    same run; return how many there were.  A file that is already gone counts too."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                if store.get_file_info(f"{base}/{path}").type != fs.FileType.NotFound:
+                    store.delete_file(f"{base}/{path}")
+            yield batch
+
+    return paths.select("path").mapInArrow(remove, "path string").count()
