@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,16 +46,28 @@ def bare_name(name):
     return F.regexp_replace(name, r"\.gz$", "")
 
 
+def _without_others(archives: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+    """``archives`` without superseded versions and, if ``paths`` (``archive_path``) are
+    given, without all others.
+
+    What to leave out is worked out from narrow columns and stored, so Spark knows its
+    size: while that is small, no body is shuffled.
+    """
+    spark = archives.sparkSession
+    stored = archives.select("object_id", "archive_path", "stored_at")
+    newest_first = Window.partitionBy("archive_path").orderBy(F.desc("stored_at"), F.desc("object_id"))
+    ranked = stored.withColumn("version", F.row_number().over(newest_first))
+    others = ranked.where("version > 1").select("object_id")
+    if paths is not None:
+        others = others.union(stored.join(paths, "archive_path", "left_anti").select("object_id"))
+    folder = run_folder(spark, "superseded_archives")
+    others.write.parquet(folder)
+    return archives.join(spark.read.schema(others.schema).parquet(folder), "object_id", "left_anti")
+
+
 def latest_versions(archives: DataFrame) -> DataFrame:
     """The current version of every archive path."""
-    latest = F.max(F.struct("stored_at", "object_id", "archive_name", "body")).alias("_v")
-    return archives.groupBy("archive_path").agg(latest).select(
-        F.col("_v.object_id").alias("object_id"),
-        "archive_path",
-        F.col("_v.archive_name").alias("archive_name"),
-        F.col("_v.stored_at").alias("stored_at"),
-        F.col("_v.body").alias("body"),
-    )
+    return _without_others(archives).select("object_id", "archive_path", "archive_name", "stored_at", "body")
 
 
 def lookup_archives(archives: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
@@ -64,27 +76,16 @@ def lookup_archives(archives: DataFrame, names: Sequence[str] | DataFrame) -> Da
     ``names`` is a list of names (each may end in ``.gz``) or a DataFrame
     with a ``name`` column.  A list becomes an ``IN`` filter on
     ``archive_path`` that reaches the Parquet scan, so only row groups that
-    can hold the named paths are read; a DataFrame of names is joined.
+    can hold the named paths are read.
     """
     if isinstance(names, DataFrame):
-        wanted = names.select(bare_name(F.col("name")).alias("name")).distinct()
-        wanted = wanted.select("name", archive_path_of(F.col("name")).alias("archive_path"))
-        candidates = archives.join(wanted, "archive_path", "inner")
+        found = _without_others(archives, names.select(archive_path_of(bare_name(F.col("name"))).alias("archive_path")))
     else:
         bare = sorted({n[:-3] if n.endswith(".gz") else n for n in names})
         paths = [f"data/{n[0:4]}/{n[4:6]}/{n[6:8]}/{n[8:10]}/{n}.gz" for n in bare]
-        candidates = archives.where(F.col("archive_path").isin(paths)).withColumn(
-            "name", F.regexp_extract("archive_path", r"([^/]*)\.gz$", 1)
-        )
-    latest = F.max(F.struct("stored_at", "object_id", "body")).alias("_v")
-    found = candidates.groupBy("name", "archive_path").agg(latest)
-    return found.select(
-        F.col("name").alias("archive_name"),
-        "archive_path",
-        F.col("_v.object_id").alias("object_id"),
-        F.col("_v.stored_at").alias("stored_at"),
-        F.col("_v.body").alias("body"),
-    )
+        found = _without_others(archives.where(F.col("archive_path").isin(paths)))
+    name = F.regexp_extract("archive_path", r"([^/]*)\.gz$", 1).alias("archive_name")
+    return found.select(name, "archive_path", "object_id", "stored_at", "body")
 
 
 def archive_lookup(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:

@@ -145,7 +145,8 @@ def read_staged(spark: SparkSession, stage_path: str) -> DataFrame:
 def parquet_range_sink(spark: SparkSession, root: str) -> DataFrame:
     """Stage every batch's head and rest slices as datasets and read them back."""
     out = run_folder(spark, "parquet_range_sink")
-    stage_ranges(envelope_reports.compact_table(spark, root, by_batch=True), f"{out}/stage")
+    batches = inputs.table(spark, root, "envelopes").select("batch_id")
+    stage_ranges(envelope_reports.compact_table(spark, root, by_batch=True), f"{out}/stage", batches)
     return read_staged(spark, f"{out}/stage")
 
 
@@ -442,8 +443,8 @@ SINK_COLUMNS = ["archive_path", "archive_name", "batch_id", "segment_no", "pos",
 def gzip_archive_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the archives of every batch and read the stored lines back."""
     out = run_folder(spark, "gzip_archive_sink")
-    rows = archive_rows(inputs.table(spark, root, "envelopes"), inputs.keys(spark, root))
-    write_archives(rows, f"{out}/archives")
+    envelopes = inputs.table(spark, root, "envelopes")
+    write_archives(archive_rows(envelopes, inputs.keys(spark, root)), f"{out}/archives", envelopes.select("batch_id"))
     return read_archives(spark, f"{out}/archives").select(*SINK_COLUMNS)
 
 

@@ -1,91 +1,64 @@
-"""Fetching log endpoints in parallel with a Python data source.
-
-Each endpoint URL is one input partition, so a cluster fetches many
-endpoints at once.  A partition yields the raw response only -- URL,
-request number, status and body text -- and the JSON arrays are exploded in
-the JVM by :func:`fetched_envelopes`, the same code that reads landed
-files.  A failed request yields its status (null on a timeout or a refused
-connection) and no body, so it is logged instead of lost.
+"""Fetching log endpoints in parallel.
+
+Requests are rows of a DataFrame, so their number is bounded by no machine: every task
+takes a share of them and keeps a few under way at a time.  Tasks return the raw response
+only -- endpoint, request, status and body text -- and the JSON arrays are exploded in the
+JVM by :func:`fetched_envelopes`, the same code that reads landed files.  A failed request
+gives its status (null on a timeout or a refused connection) and no body, so it is logged
+instead of lost.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 import urllib.error
 import urllib.request
-from collections.abc import Sequence
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from loglake.sources.envelope_arrays import json_arrays
 
-# Executors run the reader without the package installed: it travels with
-# the task, pickled by value.
+# Executors run this without the package installed: it travels with the
+# task, pickled by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SOURCE_NAME = "loglake_http"
-RESPONSE_SCHEMA = "endpoint STRING, request_no INT, status INT, body STRING"
-
-
-class _Endpoint(InputPartition):
-    def __init__(self, request_no: int, url: str):
-        super().__init__(request_no)
-        self.request_no = request_no
-        self.url = url
-
-
-class _Reader(DataSourceReader):
-    def __init__(self, urls: list[str], timeout: float):
-        self.urls = urls
-        self.timeout = timeout
-
-    def partitions(self):
-        return [_Endpoint(i, u) for i, u in enumerate(self.urls)]
-
-    def read(self, partition: _Endpoint):
-        if not isinstance(partition, _Endpoint):
-            return
-        try:
-            with urllib.request.urlopen(partition.url, timeout=self.timeout) as resp:
-                status = getattr(resp, "status", None) or 200
-                body = resp.read().decode("utf-8", errors="replace")
-            yield (partition.url, partition.request_no, status, body)
-        except urllib.error.HTTPError as err:
-            yield (partition.url, partition.request_no, err.code, None)
-        except (urllib.error.URLError, TimeoutError, OSError):
-            yield (partition.url, partition.request_no, None, None)
-
-
-class HttpLogSource(DataSource):
-    """``spark.read.format("loglake_http").option("urls", json_list).load()``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self) -> str:
-        return RESPONSE_SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        urls = json.loads(self.options.get("urls", "[]"))
-        return _Reader(list(urls), float(self.options.get("timeout", "30")))
-
-
-def read_endpoints(spark: SparkSession, urls: Sequence[str], timeout: float = 30.0) -> DataFrame:
-    """One row per request: endpoint, request number, status and body."""
-    if not urls:
-        return spark.createDataFrame([], RESPONSE_SCHEMA)
-    spark.dataSource.register(HttpLogSource)
-    return (
-        spark.read.format(SOURCE_NAME)
-        .option("urls", json.dumps(list(urls)))
-        .option("timeout", str(timeout))
-        .load()
-    )
+RESPONSE_SCHEMA = "endpoint string, request_no long, status int, body string"
+#: Requests that a task has under way, and so responses that it holds.
+AT_ONCE = 8
+
+
+def _fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            status = getattr(resp, "status", None) or 200
+            return status, resp.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as err:
+        return err.code, None
+    except (OSError, ValueError):
+        return None, None
+
+
+def fetch_endpoints(requests: DataFrame, timeout: float = 30.0) -> DataFrame:
+    """One row per row of ``requests`` (``endpoint``, ``request_no``) with the response's
+    ``status`` and ``body``.  Whoever computes the result sends the requests."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            for batch in batches:
+                for at in range(0, len(batch), AT_ONCE):
+                    part = batch.slice(at, AT_ONCE)
+                    found = list(pool.map(lambda url: _fetch(url, timeout), part.column("endpoint").to_pylist()))
+                    status, body = zip(*found, strict=True)
+                    columns = [*part.columns, pa.array(status, pa.int32()), pa.array(body, pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, ["endpoint", "request_no", "status", "body"])
+
+    asked = requests.select("endpoint", F.col("request_no").cast("long").alias("request_no"))
+    return asked.where("endpoint IS NOT NULL").mapInArrow(run, RESPONSE_SCHEMA)
 
 
 def fetched_envelopes(responses: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from loglake.plans.archive_jobs import latest_versions, lookup_archives
+from loglake.sources.tables import read_table
 
 T0 = dt.datetime(2026, 2, 10, 20, 0)
 
@@ -35,3 +36,12 @@ def test_versions(spark):
     latest = {r.archive_path: r.object_id for r in latest_versions(archives).collect()}
     assert latest["data/2026/02/04/02/20260204023625679.gz"] == 3
     assert len(latest) == 3
+
+
+def test_no_body_is_shuffled(spark, data_dir):
+    archives = read_table(spark, f"{data_dir}/sf0.01", "archives")
+    names = archives.select(archives.archive_name.alias("name"))
+    for found in (latest_versions(archives), lookup_archives(archives, names)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert found.count() == archives.select("archive_path").distinct().count()
