@@ -56,20 +56,26 @@ def read_objects(spark: SparkSession, store_path: str) -> DataFrame:
     return literal_or_json_arrays(objects, "body").select(*ELEMENT_COLUMNS, "path")
 
 
-def erase_from_lake(spark: SparkSession, lake_path: str, user_id: str) -> DataFrame:
-    """Write the datasets that hold the compact ``user_id`` again without them.
+def drop_rows(rows: DataFrame, lake_path: str) -> DataFrame:
+    """Write the datasets that have rows marked ``dropped`` again without these.
 
-    Returns the ``path`` below ``lake_path`` of the files replaced.  They still hold the
-    user and no reader uses them: remove them."""
-    rows = read_datasets(spark, lake_path)
-    held = rows.where(F.col("user_id") == user_id).select("range_name").distinct().checkpoint()
+    ``rows`` are all rows of :func:`read_datasets` with that mark.  Returns the ``path`` below
+    ``lake_path`` of the files replaced.  No reader uses them any more, but they still hold
+    the dropped rows: remove them."""
+    held = rows.where("dropped").select("range_name").distinct().checkpoint()
     datasets = rows.join(held, "range_name", "left_semi")
     replaced = datasets.select(path_below("rows/", F.col("file_path")).alias("path")).distinct().checkpoint()
-    rest = datasets.where(~F.col("user_id").eqNullSafe(user_id)).select(*LAKE_COLUMNS)
+    rest = datasets.where("NOT dropped").select(*LAKE_COLUMNS)
     write_units(rest, lake_path, lake_jobs.LAKE_PARTITIONS, "range_name", held)
     return replaced
 
 
+def erase_from_lake(spark: SparkSession, lake_path: str, user_id: str) -> DataFrame:
+    """Remove the rows of the compact ``user_id``; see :func:`drop_rows` for the result."""
+    owned = F.col("user_id").eqNullSafe(user_id)
+    return drop_rows(read_datasets(spark, lake_path).withColumn("dropped", owned), lake_path)
+
+
 def erase_from_archives(
     spark: SparkSession, store_path: str, keys: Sequence[bytes], user_id: str, unreadable_path: str
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def landed_stream(spark: SparkSession, path: str, schema=schemas.ENVELOPES, fmt:
     return reader.load(path)
 
 
-def _run(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+def run_stream(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -56,7 +56,7 @@ def start_log_ingest(stream: DataFrame, keys: Sequence[bytes], table_path: str,
     def each(batch: DataFrame, _epoch: int) -> None:
         lake_jobs.compact_log(batch, keys, table_path, quarantine_path)
 
-    return _run(stream, each, checkpoint, available_now, processing_time)
+    return run_stream(stream, each, checkpoint, available_now, processing_time)
 
 
 def recount_hours(spark: SparkSession, table_path: str, counts_path: str, version: int) -> None:
@@ -94,7 +94,7 @@ def start_hourly_counts(stream: DataFrame, keys: Sequence[bytes], table_path: st
         version = lake_jobs.compact_log(batch, keys, table_path, quarantine_path)
         recount_hours(batch.sparkSession, table_path, counts_path, version)
 
-    return _run(stream, each, checkpoint, available_now, processing_time)
+    return run_stream(stream, each, checkpoint, available_now, processing_time)
 
 
 COUNTS_COLUMNS = ["event_hour", "activity", "method", "n_records", "n_users"]
@@ -126,7 +126,7 @@ def start_archive_ingest(stream: DataFrame, keys: Sequence[bytes], archive_path:
     def each(batch: DataFrame, _epoch: int) -> None:
         lake_jobs.archive_envelopes(batch, keys, rows_path, archive_path, quarantine_path)
 
-    return _run(stream, each, checkpoint, available_now, processing_time)
+    return run_stream(stream, each, checkpoint, available_now, processing_time)
 
 
 def start_fetch_landing(stream: DataFrame, landing_path: str, failures_path: str, checkpoint: str,
@@ -136,4 +136,4 @@ def start_fetch_landing(stream: DataFrame, landing_path: str, failures_path: str
     def each(batch: DataFrame, _epoch: int) -> None:
         fetch_jobs.land_fetches(batch, landing_path, failures_path)
 
-    return _run(stream, each, checkpoint, available_now, processing_time)
+    return run_stream(stream, each, checkpoint, available_now, processing_time)

@@ -14,7 +14,7 @@ from loglake import schemas
 from loglake.plans import fetch_jobs, inputs, lake_jobs
 from loglake.session import run_folder
 from loglake.sources.tables import table_path
-from loglake.streaming import ingest
+from loglake.streaming import ingest, sessions
 
 
 def _envelope_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +55,17 @@ def stream_hourly_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_counts(spark, f"{out}/counts")
 
 
+def live_user_sessions(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Every user's sessions as kept current by the stream, late records included."""
+    out = run_folder(spark, "live_user_sessions")
+    query = sessions.start_user_sessions(
+        _envelope_stream(spark, root), inputs.keys(spark, root), f"{out}/table", f"{out}/quarantine",
+        f"{out}/sessions", f"{out}/checkpoint", gap_minutes,
+    )
+    query.awaitTermination()
+    return sessions.read_sessions(spark, f"{out}/sessions")
+
+
 def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Archived rows as produced by the streaming archive job."""
     out = run_folder(spark, "incremental_archive_ingest")

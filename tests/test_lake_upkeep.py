@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loglake import schemas
 from loglake.functions import fields
 from loglake.functions.fernet import seal_token
-from loglake.plans import archive_jobs, erasure, inputs, lake_archiving, lake_merge, lake_reports, recovery
+from loglake.plans import archive_jobs, erasure, expiry, inputs, lake_archiving, lake_merge, lake_reports, recovery
 from loglake.sinks.gzip_files import remove_own_files
 from loglake.sources.tables import read_table
 from tests.envelopes import USER
@@ -195,3 +195,31 @@ def test_nothing_to_archive(spark, scratch_dir):
     empty = spark.createDataFrame([], schemas.LAKE_ROWS)
     sealed = lake_archiving.seal_lake(empty, bytes(32), f"{scratch_dir}/r", f"{scratch_dir}/a", f"{scratch_dir}/u")
     assert sealed.count() == 0
+
+
+def test_only_archived_old_rows_expire(spark, scratch_dir):
+    def row(name, record, time, detail='{"a":1,"b":2}', user="u"):
+        return (name, "2026", "03", "01", "05", user, record, "view", "0", 1, None, time, detail)
+
+    lake = [
+        row("old", "1", "260201000000"), row("old", "1", "260201000000"), row("old", "2", "260201000000"),
+        row("old", "3", "260201000000", None), row("old", None, "260201000000"), row("old", "4", "260201000000", "x"),
+        row("edge", "5", "260301120000"), row("edge", "6", "260301115959"), row("new", "1", "260308120000"),
+        row("odd", "1", "26"),
+    ]
+    archived = [row("", "1", "260201000000", '{"b":2, "a":1}'), row("", "2", "260201000000", user="v"),
+                row("", "3", "260201000000", None), row("", None, "260201000000"), row("", "4", "260201000000", "y"),
+                row("", "5", "260301120000"), row("", "6", "260301115959"), row("", "6", "260301115959")]
+    lake, archived = (spark.createDataFrame(r, schemas.LAKE_ROWS) for r in (lake, archived))
+    erasure.store_datasets(lake, f"{scratch_dir}/lake")
+    before = files_of(f"{scratch_dir}/lake/rows")
+    remove_own_files(expiry.expire_lake(spark, f"{scratch_dir}/lake", archived, 7, f"{scratch_dir}/kept"), f"{scratch_dir}/lake")
+    left = erasure.read_datasets(spark, f"{scratch_dir}/lake").drop("file_path")
+    reasons = sorted((r.range_name, r.record_id or "", r.reason) for r in expiry.judged_rows(left, archived, 7).collect())
+    assert reasons == [("edge", "5", "recent"), ("new", "1", "recent"), ("odd", "1", "no time"),
+                       ("old", "", "not archived"), ("old", "2", "not archived"), ("old", "4", "not archived")]
+    assert spark.read.parquet(f"{scratch_dir}/kept").count() == 3
+    after = files_of(f"{scratch_dir}/lake/rows")
+    assert all((path in after) == ("range_name=new" in path or "range_name=odd" in path) for path in before)
+    expiry.expire_lake(spark, f"{scratch_dir}/lake", archived, 7, f"{scratch_dir}/again")
+    assert files_of(f"{scratch_dir}/lake/rows") == after
