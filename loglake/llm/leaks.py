@@ -6,6 +6,10 @@ overlapping windows about as long as its items: whatever passage holds an item
 lies inside one window and is a good part of it.  A window and an item that agree
 in any MinHash value are a candidate; the share of the item's shingles that the
 whole document contains then decides.
+
+The MinHash values of a set come from one hash of each shingle: its first bits name
+one of ``BINS``, and each bin keeps its least hash.  Items of few shingles would fill
+too few bins, so their windows are single shingles, which always agree.
 """
 
 from __future__ import annotations
@@ -22,71 +26,105 @@ from loglake.llm.words import ALPHANUMERIC, Words, mix, sequences, sliced, split
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: A window shares at least a fifth of its shingles with an item it holds, so all
-#: of these values differ with a probability below 1e-11.
-HASHES = 128
+BINS = 128
+#: Items of fewer shingles are looked up by each of them.  Of an item with more, at least 13
+#: shingles are in a window of at most 64, where each is the least of its bin with a
+#: probability over 3/4: all of them fail in fewer than one of ten million cases.
+FEW_SHINGLES = 16
+#: Windows whose bins a task fills at a time.
+WINDOWS_TOGETHER = 1 << 14
 #: Bytes of items that are searched for in one pass over the documents.
 ITEM_BLOCK = 1 << 25
 
-_SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))[:, None]
+_BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
+_NONE = np.uint64(2**64 - 1)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    return mix(shingles[None, :] ^ _SEEDS).min(axis=1)
+def _words(texts) -> Words:
+    return split_words(texts, ALPHANUMERIC, fold_case=True, single_characters=True)
 
 
-def _shingle_texts(words: Words, i: int) -> set[bytes]:
+def _shingle_texts(words: Words, i: int, size: int) -> set[bytes]:
     raw = words.data[words.offsets[i] : words.offsets[i + 1]].tobytes().lower()
     first, last = words.first[i], words.first[i + 1]
     spans = zip(words.starts[first:last] - words.offsets[i], words.ends[first:last] - words.offsets[i], strict=True)
     own = [raw[a:b] for a, b in spans]
-    return {b" ".join(own[k : k + SHINGLE_WORDS]) for k in range(len(own) - SHINGLE_WORDS + 1)}
+    return {b" ".join(own[k : k + size]) for k in range(len(own) - size + 1)}
+
+
+def _least(windows: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The MinHash values of numbered windows (in order), as (window, value)."""
+    bins = (shingles >> _BIN_SHIFT).astype(np.int64)
+    names, row = np.unique(windows, return_inverse=True)
+    found = []
+    for at in range(0, len(names), WINDOWS_TOGETHER):
+        lo, hi = np.searchsorted(row, [at, at + WINDOWS_TOGETHER])
+        table = np.full(min(WINDOWS_TOGETHER, len(names) - at) * BINS, _NONE)
+        np.minimum.at(table, (row[lo:hi] - at) * BINS + bins[lo:hi], shingles[lo:hi])
+        filled = np.flatnonzero(table != _NONE)
+        found.append((names[filled // BINS + at], table[filled]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 class LeakFinder:
     """Finds the given items in texts."""
 
     def __init__(self, items: list[str | None]):
-        words = split_words(items, ALPHANUMERIC, fold_case=True)
-        self.texts = [_shingle_texts(words, i) for i in range(len(items))]
-        self.classes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        own, by_class = {}, {}
-        for i in range(len(items)):
-            shingles = np.unique(sequences(words.hashes[words.first[i] : words.first[i + 1]], SHINGLE_WORDS))
-            if len(shingles):
-                own[i] = shingles
-                by_class.setdefault(len(shingles).bit_length(), []).append(i)
-        self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *own.values()]))
-        for c, members in by_class.items():
-            self.classes[c] = np.array(members), np.array([_signature(own[i]) for i in members])
+        words = _words(items)
+        self.texts: list[set[bytes]] = []
+        self.sizes = np.minimum(np.diff(words.first), SHINGLE_WORDS)
+        # For each shingle length and size class: the values to look for, and their items.
+        values: dict[tuple[int, int], list[tuple[np.ndarray, int]]] = {}
+        for i, size in enumerate(self.sizes.tolist()):
+            self.texts.append(_shingle_texts(words, i, size) if size else set())
+            if size:
+                own = np.unique(mix(sequences(words.hashes[words.first[i] : words.first[i + 1]], size)))
+                few = len(own) < FEW_SHINGLES
+                found = own if few else _least(np.zeros(len(own), np.int64), own)[1]
+                values.setdefault((size, 0 if few else len(own).bit_length()), []).append((found, i))
+        self.classes = {}
+        for key, members in values.items():
+            value, owner = np.concatenate([v for v, _ in members]), np.repeat([i for _, i in members], [len(v) for v, _ in members])
+            order = np.argsort(value, kind="stable")
+            self.classes[key] = value[order], owner[order]
+
+    def _candidates(self, words: Words) -> set[tuple[int, int]]:
+        """(text, item) of every window that agrees with an item."""
+        found = set()
+        lengths = np.diff(words.first)
+        for (size, bits), (values, owners) in self.classes.items():
+            shingles = mix(sequences(words.hashes, size))
+            text = np.repeat(np.arange(len(lengths)), lengths)[: len(shingles)]
+            inside = np.flatnonzero(np.arange(len(shingles)) + size <= words.first[text + 1])
+            shingles, text = shingles[inside], text[inside]
+            if not len(shingles):
+                continue
+            if bits:
+                # Windows begin anew in each text.  Two rows of them, half a window apart.
+                width = 2 << bits
+                place = inside - words.first[text]
+                room = lengths // width + 2
+                base = (np.cumsum(room) - room)[text]
+                rows = [_least(base + (place + shift) // width, shingles) for shift in (0, width // 2)]
+                window, least = (np.concatenate(x) for x in zip(*rows, strict=True))
+                text, shingles = np.searchsorted(np.cumsum(room), window, side="right"), least
+            lo, hi = (np.searchsorted(values, shingles, side=s) for s in ("left", "right"))
+            for k in np.flatnonzero(hi > lo):
+                found.update((int(text[k]), int(i)) for i in owners[lo[k] : hi[k]])
+        return found
 
     def find(self, texts) -> list[tuple[int, int, float]]:
         """(text, item, containment) of every item of which a text contains at
         least ``CONTAINMENT``."""
-        words = split_words(texts, ALPHANUMERIC, fold_case=True)
-        shingles = sequences(words.hashes, SHINGLE_WORDS)
-        if not len(shingles) or not len(self.shingles):
-            return []
-        # A window without any shingle of an item cannot agree with one: skip it.
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        hits = np.flatnonzero(self.shingles[at] == shingles)
-        doc = np.searchsorted(words.first, hits, side="right") - 1
-        inside = hits + SHINGLE_WORDS <= words.first[doc + 1]
-        hits, doc = hits[inside], doc[inside]
-        found = []
-        for d in np.unique(doc):
-            first, last = words.first[d], words.first[d + 1] - SHINGLE_WORDS + 1
-            own, candidates = hits[doc == d] - first, set()
-            for c, (members, signatures) in self.classes.items():
-                step = 1 << c  # more than any item of the class has
-                for window in np.unique(np.concatenate([own // step, np.maximum(own // step - 1, 0)])):
-                    start = first + window * step
-                    signature = _signature(shingles[start : min(last, start + 2 * step)])
-                    candidates.update(members[(signatures == signature).any(axis=1)].tolist())
-            if candidates:
-                text = _shingle_texts(words, d)
-                shares = {i: len(self.texts[i] & text) / len(self.texts[i]) for i in sorted(candidates)}
-                found += [(int(d), i, s) for i, s in shares.items() if s >= CONTAINMENT]
+        words = _words(texts)
+        found, held = [], (None, None, set())
+        for text, item in sorted(self._candidates(words), key=lambda c: (c[0], self.sizes[c[1]], c[1])):
+            size = int(self.sizes[item])
+            if held[:2] != (text, size):
+                held = text, size, _shingle_texts(words, text, size)
+            share = len(self.texts[item] & held[2]) / len(self.texts[item])
+            if share >= CONTAINMENT:
+                found.append((text, item, share))
         return found
 
 
@@ -105,8 +143,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for every document and item of
     ``benchmark`` (``item_id``, ``text``) that it contains.
 
-    Words are compared without case and punctuation.  Items of fewer than five
-    words, null ones included, have no shingle and are never found.
+    Words are compared without case and punctuation; in scripts without blanks each
+    character is a word.  An item of fewer than five words is found where all of them stand
+    in order.  Items without any word, null ones included, are never found.  Repeated
+    items and documents are found each.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 

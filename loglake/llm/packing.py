@@ -8,11 +8,17 @@ a bucket, pieces fill batches that stay within a token budget.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.llm.storage import numbered, read, stored
+from loglake.llm.tokens import encoder
+from loglake.llm.words import sliced
 
 
 def best_boundaries(counts: dict[int, int], buckets: int) -> list[int]:
@@ -75,13 +81,28 @@ def pack(docs: DataFrame, length: Column, max_length: int, buckets: int, token_b
     )
 
 
-def pack_bytes(docs: DataFrame) -> DataFrame:
-    """Documents packed for a byte-level model: a token for each UTF-8 byte and
-    one for the end, pieces of up to 8,192 tokens, 16 buckets, batches of up to
-    65,536 tokens."""
-    return pack(docs, F.octet_length("text") + 1, 8192, 16, 65536)
+def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and ``tokens`` of every row: those of its whole text (null: none) in the
+    vocabulary stored at ``tokenizer``, which every executor can open, and one for the end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer)
+        for batch in sliced(batches):
+            _, upto = encode.encode(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(upto))], ["doc_id", "tokens"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(count, "doc_id long, tokens long")
+
+
+def pack_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Documents packed by their tokens: pieces of up to 8,192 tokens, 16 buckets and batches
+    of up to 65,536 tokens.  The default vocabulary is the byte-level one in the folder that
+    ``TOKENIZER_DIR`` names."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack(count_tokens(docs, path), F.col("tokens"), 8192, 16, 65536)
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed by :func:`pack_bytes`."""
-    return pack_bytes(read(spark, root, "documents"))
+    """All documents packed by :func:`pack_texts`."""
+    return pack_texts(read(spark, root, "documents"))

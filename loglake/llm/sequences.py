@@ -26,6 +26,7 @@ from loglake.llm.storage import read, stored
 from loglake.llm.tokens import encoder
 from loglake.llm.words import sliced
 from loglake.session import run_folder
+from loglake.sinks.gzip_files import open_store
 
 ROWS_PER_BATCH = 64
 
@@ -56,7 +57,8 @@ class _RowWriter:
         self.ids.append(ids)
         self.waiting += len(ids)
         if self.waiting >= self.length * ROWS_PER_BATCH:
-            self._write(self.waiting // self.length)
+            # Full batches alone, so that the place of a row follows from its number.
+            self._write(self.waiting // (self.length * ROWS_PER_BATCH) * ROWS_PER_BATCH)
 
     def close(self) -> int:
         """Write what is left; the tokens of the file."""
@@ -101,7 +103,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         path = f"{base}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         encode = encoder(tokenizer, end)
         writer = None
@@ -123,13 +125,24 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, length: int =
     return stored(ordered.mapInArrow(write, "part long, path string, n_tokens long"), "sequence_files")
 
 
+def read_sequence(path: str, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids and mask of one row of a local file, found by its number.  The ids are a view
+    of the mapped file: nothing else of it is read."""
+    reader = pa.ipc.open_file(pa.memory_map(path))
+    batch = reader.get_batch(row // ROWS_PER_BATCH)
+    length = batch.schema.field("input_ids").type.list_size
+    at = row % ROWS_PER_BATCH * length
+    mask = batch.column("attention_mask").flatten().slice(at, length)
+    return batch.column("input_ids").flatten().slice(at, length).to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def read_documents(files: DataFrame, folder: str) -> DataFrame:
     """The documents in the listed files: ``doc_id``, ``start`` (tokens of all
     documents before it), ``n_tokens`` and ``ids_crc32`` (CRC-32 of its ids as
     little-endian 32-bit integers)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_store(folder)
         for batch in batches:
             for path, begin in zip(*(batch.column(c).to_pylist() for c in ("path", "begin")), strict=True):
                 local = isinstance(store, fs.LocalFileSystem)

@@ -86,15 +86,32 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE) -> Iterator[pa.
             at = end
 
 
-def split_words(texts, word_bytes: np.ndarray = NOT_BLANK, fold_case: bool = False) -> Words:
-    """The words of every text; ``fold_case`` treats A-Z as a-z."""
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where a character begins, or has just ended, that stands for itself: Chinese and
+    Japanese ones, and those of Thai, Lao, Burmese and Khmer, are written without blanks.
+    All take three bytes."""
+    second = np.append(data[1:], np.uint8(0))
+    single = (data >= 0xE4) & (data <= 0xE9)  # U+4000 to U+9FFF
+    single |= (data == 0xE3) & (second >= 0x81)  # U+3040 to U+3FFF
+    single |= (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)  # U+0E00 to U+0EFF
+    single |= (data == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))  # U+1000 to U+10BF, U+1780 to U+17FF
+    found = np.flatnonzero(single)
+    return np.union1d(found, found + 3)
+
+
+def split_words(
+    texts, word_bytes: np.ndarray = NOT_BLANK, fold_case: bool = False, single_characters: bool = False
+) -> Words:
+    """The words of every text; ``fold_case`` treats A-Z as a-z, and ``single_characters``
+    makes each :func:`unspaced` character a word of its own."""
     data, offsets = text_bytes(texts)
     inside = word_bytes[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes = inside.copy()
     finishes[:-1] &= ~inside[1:]
-    edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
+    edges = np.union1d(offsets[1:-1], unspaced(data)) if single_characters else offsets[1:-1]
+    edges = edges[(edges > 0) & (edges < len(data))]
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,7 +54,16 @@ def test_packing_keeps_every_token_within_the_budget(odd_docs, no_docs):
         assert r.n_tokens <= r.padded_tokens
         batches.setdefault((r.bucket, r.batch), []).append(r.padded_tokens)
     assert max(map(sum, batches.values())) <= 256
-    assert packing.pack_bytes(no_docs).count() == 0
+    assert packing.pack_texts(no_docs).count() == 0
+
+
+def test_packed_lengths_are_those_of_the_encoded_texts(odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = encoder(path).tokenizer
+    want = sorted(((r.doc_id, len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1) for r in odd_docs.collect()), key=repr)
+    assert sorted(map(tuple, packing.count_tokens(odd_docs, path).collect()), key=repr) == want
+    packed = packing.pack_texts(odd_docs, path).groupBy().sum("n_tokens").first()[0]
+    assert packed == sum(n for _, n in want)
 
 
 def test_sequences_round_trip(odd_docs, no_docs, tmp_path):
@@ -66,6 +76,13 @@ def test_sequences_round_trip(odd_docs, no_docs, tmp_path):
         ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4")
         want.append((r.doc_id, len(ids), zlib.crc32(ids.tobytes())))
     assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in got), key=repr) == sorted(want, key=repr)
+    rows = []
+    for file in sorted((tmp_path / "odd").iterdir()):
+        n_rows = sum(pa.ipc.open_file(pa.memory_map(str(file))).get_batch(i).num_rows
+                     for i in range(pa.ipc.open_file(pa.memory_map(str(file))).num_record_batches))
+        rows.append(np.concatenate([ids[mask] for ids, mask in (sequences.read_sequence(str(file), i) for i in range(n_rows))]))
+    rows = np.concatenate(rows).astype("<u4")
+    assert all(zlib.crc32(rows[r.start : r.start + r.n_tokens].tobytes()) == r.ids_crc32 for r in got)
     at = 0
     for r in sorted(got, key=lambda r: r.start):
         assert r.start == at

@@ -77,11 +77,48 @@ def test_leaks_are_found_whole_and_edited(spark, odd_docs, no_docs):
     bench = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short"), (None, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in leaks.find_leaks(docs, bench).collect()}
     assert got == {(0, 7): 1.0, (1, 7): 34 / 36}
+    # Items made up for the test: short ones, and one in a script without blanks.
+    texts = ["So: what IS it? Nobody", "what it is", "昨日、日本の首都はどこですかと聞いた。", "日本の首都", None]
+    short = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "What is it?"), (2, "日本の首都はどこですか"), (3, "首都"), (4, "it"), (4, "it")], bench.schema)
+    found = sorted((r.doc_id, r.item_id) for r in leaks.find_leaks(short, asked).collect())
+    assert found == [(0, 1), (0, 4), (0, 4), (1, 4), (1, 4), (2, 2), (2, 3), (3, 3)]
     assert sorted(r.doc_id for r in leaks.drop_leaks(docs, bench).collect()) == [2, 3]
     assert leaks.drop_leaks(odd_docs, bench).count() == odd_docs.count()
     assert leaks.find_leaks(docs, no_docs.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_every_contained_item_is_found():
+    rng = random.Random(11)
+
+    def words_of(n):
+        return [rng.choice("abcdefghijkl") + str(rng.randrange(40)) for _ in range(n)]
+
+    def shingles(words, n):
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    items = [words_of(rng.choice([1, 2, 4, 5, 6, 12, 20, 21, 40, 90, 300])) for _ in range(120)]
+    docs = []
+    for _ in range(80):
+        doc = words_of(rng.randrange(2000))
+        for item in rng.sample(items, 4):
+            part = list(item)
+            for _ in range(rng.randrange(3)):
+                part[rng.randrange(len(part))] = "edited"
+            at = rng.randrange(len(doc) + 1)
+            doc[at:at] = part
+        docs.append(doc)
+    want = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            n = min(5, len(item))
+            share = len(shingles(item, n) & shingles(doc, n)) / len(shingles(item, n))
+            if share >= 0.8:
+                want[d, i] = share
+    got = leaks.LeakFinder([" ".join(i) for i in items]).find([" ".join(d) for d in docs])
+    assert {(d, i): share for d, i, share in got} == want and len(want) > 300
+
+
 def test_fingerprint_is_the_majority():
     text = "The quick\tBROWN fox jumps  over it"
     words = text.lower().split()
