@@ -35,7 +35,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Length buckets and batches of what is left."""
-    return packing.pack_bytes(docs)
+    return packing.pack_texts(docs)
 
 
 STAGES = [
