@@ -61,7 +61,7 @@ def parse_payloads(df: DataFrame, text_col: str = "plaintext") -> DataFrame:
     return materialise(
         with_json,
         F.col("payload_json").isNotNull().alias("readable"),
-        payload[0].alias("payload"),
+        F.when(F.col("payload_json").isNotNull(), payload[0]).alias("payload"),
     )
 
 
