@@ -59,8 +59,41 @@ NOTICES = {
     "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
     "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
     "This is free and unencumbered software released into the public domain": "unlicense",
+    "licensed under the terms of the MIT license": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+    "work": "cc0",
 }
 
+#: Identifiers that follow "SPDX-License-Identifier:" in source files.
+IDENTIFIERS = {
+    "MIT": "mit",
+    "ISC": "isc",
+    "Unlicense": "unlicense",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "MPL-2.0": "mpl-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "AGPL-3.0": "agpl",
+    "CC0-1.0": "cc0",
+}
+NOTICES |= {f"SPDX-License-Identifier: {name}": label for name, label in IDENTIFIERS.items()}
+
+#: Creative Commons licences by the conditions in their names.
+CONDITIONS = {
+    "Attribution": "cc-by",
+    "Attribution-ShareAlike": "cc-by-sa",
+    "Attribution-NonCommercial": "cc-by-nc",
+    "Attribution-NoDerivatives": "cc-by-nd",
+    "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+}
+NOTICES |= {f"Creative Commons {name} {v}": label for name, label in CONDITIONS.items() for v in ("2.0", "2.5", "3.0", "4.0")}
+
 
 #: Words that make a licence another one, by what they say.
 _DECIDING = {

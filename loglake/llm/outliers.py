@@ -5,6 +5,9 @@ compared with their peers: for every (language, source) group the minimum
 covariance determinant estimate gives the centre and covariance of the most
 concentrated three quarters of the group, and a document too far from that
 centre in Mahalanobis distance is rejected.
+
+The estimate is searched from several starts.  Each step takes the rows nearest to
+the last estimate; it goes on while the determinant falls, and the smallest one wins.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 BINS_PER_UNIT = 16
+#: A determinant that falls by less than this share has stopped falling.
+LEAST_GAIN = 1e-6
+ESTIMATE = ["lang", "source", "start", "centre", "inverse", "wide_inverse", "spread", "moving"]
+_ESTIMATE_TYPES = ["string", "string", "int", *["array<double>"] * 3, "double", "boolean"]
 
 
 def text_counts(text: str, hashes: np.ndarray) -> tuple[int, ...]:
@@ -78,8 +85,10 @@ def chi_square_quantile(p: float, degrees: int) -> float:
 
 
 def _estimate(share: float):
-    """Centre and inverse covariance of a group from its moments by distance:
-    the nearest distances that hold ``share`` of its rows count."""
+    """Next estimate of a group from its moments by distance: the nearest distances
+    that hold ``share`` of its rows count.  ``moving`` tells whether the determinant,
+    as its logarithm ``spread``, fell.  The least deviations widen the estimate that
+    judges, ``wide_inverse``; in the search they would hide which rows lie closest."""
     size = len(STATISTICS)
     upper = np.triu_indices(size)
     floor = np.array(list(STATISTICS.values())) ** 2
@@ -97,11 +106,11 @@ def _estimate(share: float):
         # The nearest rows of a normal sample spread less than the whole of it.
         cut = chi_square_quantile(share, size)
         cov = cov * (share / chi_square_share(cut, size + 2)) + np.diag(floor) * 0.1
-        short = np.maximum(floor - np.diag(cov), 0)
-        inverse = np.linalg.inv(cov + np.diag(short))
-        return pd.DataFrame(
-            {"lang": [near.lang.iloc[0]], "source": [near.source.iloc[0]], "centre": [centre], "inverse": [inverse[upper]]}
-        )
+        wide = cov + np.diag(np.maximum(floor - np.diag(cov), 0))
+        spread = np.linalg.slogdet(cov)[1]
+        inverses = [np.linalg.inv(m)[upper] for m in (cov, wide)]
+        row = [*near.iloc[0][["lang", "source", "start"]], centre, *inverses, spread]
+        return pd.DataFrame([[*row, bool(spread < near.spread.iloc[0] - LEAST_GAIN)]], columns=ESTIMATE)
 
     return update
 
@@ -126,7 +135,6 @@ def _distance():
 def judge(
     docs: DataFrame,
     share: float = 0.75,
-    steps: int = 6,
     confidence: float = 1 - 1e-7,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -135,8 +143,9 @@ def judge(
     ``distance`` from its peers (null if the base rules rejected it) and ``kept``.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; a null text is
-    empty, and null languages or sources form groups of their own.  ``steps``
-    concentration steps start from each group's medians.
+    empty, and null languages or sources form groups of their own.  The estimate of
+    each group starts from its medians, with least and with own deviations, and from
+    its means.
     """
     schema = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
     columns = docs.select(
@@ -150,33 +159,45 @@ def judge(
     peers = counts.where("not base_failed").select("lang", "source", *[c.alias(n) for n, c in parts.items()])
     same_group = ["lang", "source"]
 
-    def joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    def joined(rows: DataFrame, groups: DataFrame, how: str = "left") -> DataFrame:
         groups = groups.withColumnsRenamed({"lang": "peer_lang", "source": "peer_source"})
         same = F.col("lang").eqNullSafe(F.col("peer_lang")) & F.col("source").eqNullSafe(F.col("peer_source"))
-        return rows.join(groups, same, "left").drop("peer_lang", "peer_source")
+        return rows.join(groups, same, how).drop("peer_lang", "peer_source")
 
     size = len(STATISTICS)
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
-    first = F.array(*[F.lit(1 / s**2 if i == j else 0.0) for i, s in enumerate(STATISTICS.values()) for j in range(i, size)])
-    groups = stored(
-        peers.groupBy(*same_group).agg(
-            F.array(*[F.percentile_approx(f"x{i}", 0.5, 1000) for i in range(size)]).alias("centre")
-        ).withColumn("inverse", first),
-        "peer_medians",
-    )
+    values = [F.col(f"x{i}") for i in range(size)]
+    quartiles = [F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in values]
+
+    def start(number: int, centres: list, deviations: list):
+        wide = [F.greatest(d, F.lit(least)) for d, least in zip(deviations, STATISTICS.values(), strict=True)]
+        inverse = F.array(*[1 / wide[i] ** 2 if i == j else F.lit(0.0) for i, j in pairs])
+        return F.struct(F.lit(number).alias("start"), F.array(*centres).alias("centre"), inverse.alias("inverse"))
+
+    medians, none = [q[1] for q in quartiles], [F.lit(0.0)] * size
+    starts = [
+        start(0, medians, none),
+        start(1, medians, [(q[2] - q[0]) / 1.349 for q in quartiles]),
+        start(2, [F.avg(x) for x in values], [F.stddev_pop(x) for x in values]),
+    ]
+    first = peers.groupBy(*same_group).agg(F.array(*starts).alias("starts")).select(*same_group, F.inline("starts"))
+    first = first.withColumns({"wide_inverse": F.col("inverse"), "spread": F.lit(float("inf")), "moving": F.lit(True)})
+    groups = stored(first, "peer_starts")
     moments = [F.count("*").alias("n")]
     moments += [F.sum(f"x{i}").alias(f"s{i}") for i in range(size)]
     moments += [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in pairs]
-    for _ in range(steps):
+    schema = ", ".join(map(" ".join, zip(ESTIMATE, _ESTIMATE_TYPES, strict=True)))
+    found = None
+    while not groups.where("moving").isEmpty():
         bins = F.floor(F.log1p(_distance()) * BINS_PER_UNIT).alias("bin")
-        by_distance = joined(peers, groups).groupBy(*same_group, bins).agg(*moments)
-        # One row per group and distance bin: a few hundred rows a group at most.
-        groups = stored(
-            by_distance.groupBy(*same_group).applyInPandas(
-                _estimate(share), "lang string, source string, centre array<double>, inverse array<double>"
-            ),
-            "peer_estimates",
-        )
+        near = joined(peers, groups.where("moving"), "inner")
+        by_distance = near.groupBy(*same_group, "start", "spread", bins).agg(*moments)
+        # One row per start and distance bin: a few hundred rows a start at most.
+        groups = stored(by_distance.groupBy(*same_group, "start").applyInPandas(_estimate(share), schema), "peer_estimates")
+        found = groups if found is None else found.union(groups)
+    found = groups if found is None else found
+    best = F.min(F.struct("spread", "start", "centre", "wide_inverse")).alias("best")
+    groups = found.groupBy(*same_group).agg(best).select(*same_group, "best.centre", F.col("best.wide_inverse").alias("inverse"))
     far = F.when(~F.col("base_failed"), _distance())
     judged = joined(counts.withColumns(parts), groups).withColumn("distance", far)
     limit = chi_square_quantile(confidence, size)

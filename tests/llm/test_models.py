@@ -102,6 +102,37 @@ def test_outliers(spark, odd_docs, no_docs):
     assert outliers.judge(no_docs).count() == 0
 
 
+def test_outliers_equal_a_search_from_many_starts(spark):
+    """Peers of two kinds, where the estimate could settle on the wrong one, and odd ones."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        usual = i % 10 < 8
+        size, pool = (rng.randrange(80, 200), 300) if usual else (rng.randrange(1500, 2500), 900)
+        words = [f"{'w' if usual else 'longer'}{rng.randrange(pool)}" for _ in range(size)]
+        rows.append((i, " ".join(words) + (" ###" * rng.randrange(60, 90) if i % 50 == 9 else ""), "en", "web"))
+    judged = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    judged = [r for r in judged if not r.base_failed]
+    n = [np.array([r[c] for r in judged], float) for c in outliers.COUNTS]
+    x = np.stack([np.log(n[0]), np.log(n[1] / n[0]), np.log(n[5] / n[0]), np.log1p(n[2] / n[0]), (n[3] / n[0]) ** 0.5, (n[4] / n[0]) ** 0.5], 1)
+    least = np.array(list(outliers.STATISTICS.values())) ** 2
+    draw, half, best = np.random.default_rng(1), int(0.75 * len(x)) + 1, (np.inf, None)
+    for _ in range(60):
+        near = draw.choice(len(x), 12, replace=False)
+        for _ in range(60):
+            cov = np.cov(x[near].T, bias=True) * 0.75 / outliers.chi_square_share(outliers.chi_square_quantile(0.75, 6), 8)
+            cov += np.diag(0.1 * least)
+            wide = cov + np.diag(np.maximum(least - np.diag(cov), 0))
+            off = x - x[near].mean(0)
+            search, judge = (np.einsum("ni,ij,nj->n", off, np.linalg.inv(m), off) for m in (cov, wide))
+            if len(near) == half:
+                best = min(best, (np.linalg.slogdet(cov)[1], judge.tolist()))
+            near = np.argsort(search)[:half]
+    limit = outliers.chi_square_quantile(1 - 1e-7, 6)
+    assert [r.kept for r in judged] == [d <= limit for d in best[1]]
+    assert np.allclose([r.distance for r in judged], best[1], rtol=0.02, atol=0.02)
+
+
 def test_katz_probabilities(spark, odd_docs, no_docs):
     rng = random.Random(8)
     rows = [(i, " ".join(f"w{min(int(rng.expovariate(0.2)), 60)}" for _ in range(30)), i % 5 == 1) for i in range(200)]

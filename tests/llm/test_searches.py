@@ -158,3 +158,20 @@ def test_one_of_each_group_stays(odd_docs, no_docs):
     texts = [r.text for r in kept.collect()]
     assert texts.count("one") == 1 and sum(t is None or not t.strip() for t in texts) == 1
     assert simhash.drop_near_copies(no_docs).count() == 0
+
+
+def test_identifiers_and_short_notices(spark):
+    texts = {
+        "# SPDX-License-Identifier: MIT": {"mit"},
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main;": {"gpl-2"},
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": {"lgpl"},
+        "It is licensed under the terms of the MIT license, see below.": {"mit"},
+        "Text under Creative Commons Attribution-ShareAlike 3.0, unless noted.": {"cc-by-sa"},
+        "Photos: Creative Commons Attribution 2.0": {"cc-by"},
+        "SPDX-License-Identifier: names a licence": set(),
+        "licensed under the terms of the contract": set(),
+        "Creative Commons Attribution is a family of licences": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {s.label for s in r.spans} for r in licenses.find_notices(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
