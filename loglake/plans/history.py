@@ -31,11 +31,16 @@ def merged_history(lake: DataFrame, landed: DataFrame, archive: DataFrame) -> Da
         part = df.select(F.lit(order).alias("_order"), "record_id", *kept)
         rows = part if rows is None else rows.unionByName(part)
     counts = [F.count_if(F.col("_order") == i).alias(f"n_{name}") for i, name in enumerate(SOURCES)]
-    named = rows.where("record_id IS NOT NULL").groupBy("record_id")
-    named = named.agg(F.min(F.struct("_order", *kept)).alias("_first"), *counts)
-    named = named.select("record_id", "_first.*", *[f"n_{name}" for name in SOURCES])
-    alone = [(F.col("_order") == i).cast("bigint").alias(f"n_{name}") for i, name in enumerate(SOURCES)]
-    every = named.unionByName(rows.where("record_id IS NULL").select("record_id", "_order", *kept, *alone))
+    # Rows without a record id are grouped by all they hold, and come out as often as they
+    # went in: each source is read once.
+    row = F.struct("_order", *kept)
+    groups = rows.groupBy("record_id", F.when(F.col("record_id").isNull(), row).alias("_alone"))
+    groups = groups.agg(F.min(row).alias("_first"), *counts)
+    alone = F.col("record_id").isNull()
+    total = sum((F.col(f"n_{name}") for name in SOURCES), F.lit(0))
+    each = F.explode(F.sequence(F.lit(1), F.when(alone, total).otherwise(1)))
+    found = [F.when(alone, F.least(f"n_{name}", F.lit(1))).otherwise(F.col(f"n_{name}")).alias(f"n_{name}") for name in SOURCES]
+    every = groups.select("record_id", "_first.*", *found, each.alias("_copy"))
     source = F.element_at(F.array(*[F.lit(name) for name in SOURCES]), F.col("_order") + 1)
     columns = [c for c in schemas.COMPACT_FIELDS if c == "record_id" or c in kept]
     return every.select(source.alias("source"), *columns, *[f"n_{name}" for name in SOURCES])
