@@ -100,11 +100,20 @@ def _sources(spark: SparkSession, root: str) -> list[DataFrame]:
 # -- revenue by referral -----------------------------------------------------------
 
 
-def timed_history(spark: SparkSession, root: str) -> DataFrame:
+def timed_history(spark: SparkSession, root: str, detail: bool = True) -> DataFrame:
     """The whole history, one row per record, with its event time ``t``; rows without one
-    are left out."""
-    rows = history.merged_history(*_sources(spark, root)).withColumn("t", lake_steps.event_time())
-    return rows.where("t IS NOT NULL").withColumn("activity", lake_steps.normalised_activity())
+    are left out.
+
+    It is stored, so that reports that look at it several times decode the logs once.
+    ``detail`` is long and, as the last tie-breaker, changes no other column: leave it out
+    where it is not needed."""
+    lake, *others = _sources(spark, root)
+    rows = history.merged_history(lake if detail else lake.drop("detail"), *others)
+    rows = rows.withColumn("t", lake_steps.event_time())
+    rows = rows.where("t IS NOT NULL").withColumn("activity", lake_steps.normalised_activity())
+    folder = run_folder(spark, "timed_history")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _detail(key: str, kinds: Sequence[str], as_type: str) -> Column:
