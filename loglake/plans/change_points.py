@@ -90,4 +90,4 @@ def lasting_changes(rows: DataFrame) -> DataFrame:
 
 def activity_change_points(spark: SparkSession, root: str) -> DataFrame:
     """When each activity of the whole history changed its volume, such as after a release."""
-    return lasting_changes(insights.timed_history(spark, root))
+    return lasting_changes(insights.timed_history(spark, root, detail=False))
