@@ -341,10 +341,10 @@ def archive_lake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(backfill_rows(decoded), inputs.table(spark, root, "lake_rows"))
 
 
-def rekeyed_rows(decoded: DataFrame, new_key: bytes) -> DataFrame:
+def rekeyed_rows(opened: DataFrame, new_key: bytes) -> DataFrame:
     """Every current archive element; valid tokens sealed again under ``new_key``."""
     ok = F.coalesce(F.col("valid"), F.lit(False))
-    return decoded.where("pos IS NOT NULL").select(
+    return opened.where("pos IS NOT NULL").select(
         "archive_path",
         "archive_name",
         "pos",
@@ -381,11 +381,12 @@ def rekey_archives(spark: SparkSession, root: str, new_key: bytes | None = None)
     key = os.urandom(32) if new_key is None else new_key
     redact_keys(spark, [key])
     archives = _archives(spark, root)
-    decoded = decoded_archive_rows(archives, inputs.keys(spark, root))
+    # The plaintexts are sealed again as they are, so they need not be parsed.
+    opened = decode.open_envelopes(archived_envelopes(archives), inputs.keys(spark, root))
     out = run_folder(spark, "rekey_archives")
     # New tokens are random: write them once and build the stored versions
     # from the written elements, so both agree even if executors are lost.
-    rows = rekeyed_rows(decoded, key)
+    rows = rekeyed_rows(opened, key)
     rows.write.parquet(f"{out}/elements")
     elements = spark.read.schema(rows.schema).parquet(f"{out}/elements")
     first_id = archives.agg(F.max("object_id") + 1).scalar()
