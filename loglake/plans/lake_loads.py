@@ -14,6 +14,7 @@ from loglake.functions import fields
 from loglake.operators import decode
 from loglake.plans import envelope_reports, inputs, lake_jobs
 from loglake.session import run_folder
+from loglake.sinks.dataset_files import remove_own_datasets
 from loglake.sinks.units import covered_units, read_units, write_units
 from loglake.sinks.writers import remove_own_folder
 
@@ -41,8 +42,9 @@ def load_lake(
     """
     rows = lake_jobs.classified_positions(envelopes, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batches = rows.select("batch_id")
-        rejected = rows.where("reason IS NOT NULL").select(*decode.QUARANTINE_COLUMNS)
+        batches = envelopes.select("batch_id")
+        # Few rows are rejected: they need few files.
+        rejected = rows.where("reason IS NOT NULL").select(*decode.QUARANTINE_COLUMNS).hint("rebalance")
         write_units(rejected, quarantine_path, [], "batch_id", batches)
         lake_jobs.stage_ranges(rows.where("reason IS NULL"), stage_path, batches)
     finally:
@@ -65,6 +67,7 @@ def staged_lake_load(spark: SparkSession, root: str, lake_path: str | None = Non
     lake = lake_path or f"{out}/lake"
     load_lake(inputs.table(spark, root, "envelopes"), inputs.keys(spark, root), f"{out}/stage", lake,
               f"{out}/quarantine")
+    remove_own_datasets(lake_jobs.staged_datasets(spark, f"{out}/stage"), f"{out}/stage/rows")
     remove_own_folder(spark, f"{out}/stage")
     return read_loaded(spark, lake)
 
